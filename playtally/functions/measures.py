@@ -5,21 +5,30 @@ There are two kinds of total, and they treat nulls differently. `row_sum` is nul
 """
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from playtally.functions.predicates import all_of
+
 
 def row_sum(parts: Iterable[Column | str]) -> Column:
     """Add columns within a row; null if any is null."""
     return reduce(operator.add, (F.col(part) if isinstance(part, str) else part for part in parts))
 
 
-def group_total(parts: Iterable[str]) -> Column:
+def known_sum(parts: Iterable[Column | str]) -> Column:
+    """Add columns within a row, skipping nulls."""
+    zero = F.lit(0)
+    return row_sum(F.coalesce(part, zero) for part in parts)
+
+
+def group_total(parts: Sequence[Column | str]) -> Column:
     """Aggregate: sum each part, skipping nulls, and add the sums; null if a part has no value at all."""
-    return row_sum(F.sum(part) for part in parts)
+    # Decimal sums are dear and counts are cheap, so there is one sum for all the parts.
+    return F.when(all_of(F.count(part) > 0 for part in parts), F.sum(known_sum(parts)))
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from playtally.functions.measures import row_sum
 from playtally.functions.years import since_year
 from playtally.operators.joins import left_join
-from playtally.operators.reshaping import by_dimension
+from playtally.operators.reshaping import by_dimension, filter_late
 from playtally.sources.scratch import materialize
 
 FEATURES = ("platform", "genre", "publisher")
@@ -64,4 +64,4 @@ def backtest(sales: DataFrame, split_year: int, hit_sales: float = 1) -> DataFra
     """Learn from the releases before ``split_year`` which ones reach ``hit_sales``, and score the later ones."""
     releases = sales.select("name", *FEATURES, "year", (F.col("global_sales") >= hit_sales).alias("is_hit"))
     is_recent = since_year(F.col("year"), split_year)
-    return fit(releases.where(~is_recent)).predict(releases.where(is_recent).dropna(subset=["is_hit"]))
+    return fit(releases.where(~is_recent)).predict(filter_late(releases.where(is_recent), F.isnotnull("is_hit")))

@@ -7,7 +7,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.measures import row_sum
+from playtally.functions.predicates import present
 from playtally.functions.years import since_year
+from playtally.operators.reshaping import filter_late
 from playtally.schema import REGIONS
 
 # Keeps the weight of a release with next to no sales finite; in millions.
@@ -46,5 +48,5 @@ def backtest(sales: DataFrame, target: str, split_year: int) -> DataFrame:
     """Learn from the complete releases before ``split_year`` and estimate those from then on."""
     is_recent = since_year(F.col("year"), split_year)
     estimated = estimate(fit(sales.where(~is_recent), target)).alias(f"estimated_{target}")
-    recent = sales.where(is_recent).dropna(subset=list(REGIONS))
+    recent = filter_late(sales.where(is_recent), present(*REGIONS))
     return recent.select("name", "platform", "year", target, estimated)

@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from playtally.sources.sizing import shuffle_partitions
+
 
 def one_edit_links(texts: DataFrame, column: str) -> DataFrame:
     """Links, ``text`` and ``partner``, that connect all distinct texts within one edit of each other.
@@ -13,7 +15,9 @@ def one_edit_links(texts: DataFrame, column: str) -> DataFrame:
     grow with the texts and not with their pairs. A remainder can be met in only one way per position and
     letter of the alphabet, which bounds every group.
     """
-    texts = texts.select(F.col(column).alias("text"), F.xxhash64(column).alias("id"))
+    # A fixed number of partitions, because Spark would size them for the texts and not for their remainders.
+    partitions = shuffle_partitions(texts.sparkSession)
+    texts = texts.select(F.col(column).alias("text"), F.xxhash64(column).alias("id")).repartition(partitions, "id")
     text, position = F.col("text"), F.col("position")
 
     # Hashes keep the big shuffle narrow. A collision only lets a false candidate through to the exact step.

@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -13,6 +13,28 @@ def by_dimension(rows: DataFrame, dimensions: Sequence[str], keep: Sequence[str]
     return rows.unpivot(list(keep), list(dimensions), "dimension", "label")
 
 
+def at_every_level(rows: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    """Each row once per subset of the dimensions, with the others null. The partitioning is kept.
+
+    ``level`` has one bit per dimension, the first one highest, which is set where that one is rolled up.
+    """
+    levels = F.explode(F.sequence(F.lit(0), F.lit(2 ** len(dimensions) - 1)))
+    kept = {
+        dimension: F.when(F.getbit("level", F.lit(bit)) == 0, F.col(dimension))
+        for bit, dimension in enumerate(reversed(dimensions))
+    }
+    return rows.withColumn("level", levels).withColumns(kept)
+
+
+def filter_late(rows: DataFrame, condition: Column) -> DataFrame:
+    """``rows.where(condition)`` for a condition on columns that are dear to compute, such as parsed sales.
+
+    Spark would move a plain filter below the step that computes them, and so compute them twice. It leaves
+    one that involves the partition id where it is.
+    """
+    return rows.withColumn("_keep", F.when(F.spark_partition_id() >= 0, condition)).where("_keep").drop("_keep")
+
+
 def stack_tables(tables: Mapping[str, DataFrame], out: str) -> DataFrame:
     """The rows of several like tables, with the name of each row's table in the first column, ``out``."""
     named = (table.select(F.lit(name).alias(out), "*") for name, table in tables.items())

@@ -6,12 +6,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
-from playtally.functions.measures import row_sum
+from playtally.functions.measures import known_sum, row_sum
 from playtally.functions.parsing import to_date, to_decimal, to_int
 from playtally.functions.predicates import present
 from playtally.functions.years import truncate_to_year
 from playtally.operators.joins import left_join
-from playtally.schema import COLUMNS, MEASURES, REGIONS, SALES_TYPE
+from playtally.operators.ordering import highest
+from playtally.operators.reshaping import filter_late
+from playtally.operators.top import top_k_per_group
+from playtally.schema import COLUMNS, MEASURES, REGIONS, RELEASE_KEY, SALES_TYPE
 
 
 @cache
@@ -35,7 +38,7 @@ def apply_types(landed: DataFrame, sales_type: DecimalType = SALES_TYPE) -> Data
 
 def drop_incomplete(typed: DataFrame) -> DataFrame:
     """Keep the rows that have all eleven values."""
-    return typed.dropna(subset=list(COLUMNS))
+    return filter_late(typed, present(*COLUMNS))
 
 
 def repair(typed: DataFrame) -> DataFrame:
@@ -48,13 +51,24 @@ def clean(landed: DataFrame) -> DataFrame:
     return repair(apply_types(landed))
 
 
+def one_row_per_release(repaired: DataFrame) -> DataFrame:
+    """Keep each release's row with the highest total: lifetime sales grow, so that is the freshest.
+
+    Ties go by the columns in order. Rows that name no release cannot be told to repeat one, and all stay.
+    """
+    is_release = present(*RELEASE_KEY)
+    freshest_first = highest("global_sales", "rank", "year", "genre", "publisher", *REGIONS)
+    kept = top_k_per_group(repaired.where(is_release), RELEASE_KEY, freshest_first, 1, "_place")
+    return kept.drop("_place").unionByName(repaired.where(~is_release))
+
+
 def fill_missing_regions(typed: DataFrame) -> DataFrame:
     """Work out a row's only missing region from its supplied total, unless that comes out negative.
 
     Adds the flag ``region_filled``.
     """
     missing = row_sum(F.isnull(region).cast("int") for region in REGIONS)
-    rest = F.col("global_sales") - row_sum(F.coalesce(region, F.lit(0)) for region in REGIONS)
+    rest = F.col("global_sales") - known_sum(REGIONS)
     derived = typed.withColumn("_rest", F.when((missing == 1) & (rest >= 0), rest))
     filled = {region: F.coalesce(region, "_rest") for region in REGIONS}
     return derived.withColumns(filled | {"region_filled": F.isnotnull("_rest")}).drop("_rest")

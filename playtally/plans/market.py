@@ -1,16 +1,17 @@
-"""How sales divide over titles, platforms, genres and years. All functions take repaired rows."""
+"""How sales divide over titles, platforms, genres and years. ``sales`` are repaired rows."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from playtally.functions.measures import group_total, ratio
+from playtally.functions.measures import group_total, ratio, row_sum
 from playtally.functions.predicates import present
+from playtally.functions.years import date_contains, format_year
 from playtally.operators.ordering import highest
 from playtally.operators.overlap import category_overlap
 from playtally.operators.ranking import running_total
-from playtally.operators.reshaping import by_dimension
+from playtally.operators.reshaping import at_every_level, by_dimension
 from playtally.operators.totals import attach_totals, sum_by, total_by
 from playtally.schema import LABELS, MEASURES, REGIONS
 
@@ -44,6 +45,12 @@ def yearly_totals(sales: DataFrame) -> DataFrame:
     return sales.groupBy("year").agg(F.count("*").alias("row_count"), F.sum("global_sales").alias("total_sales"))
 
 
+def totals_by_date_text(typed: DataFrame, text: str) -> DataFrame:
+    """Per four-digit year, the rows and sales whose full release date contains ``text``, such as ``-12-``."""
+    releases = typed.where(date_contains(F.col("year"), text))
+    return yearly_totals(releases.withColumns({"year": format_year(F.col("year")), "global_sales": row_sum(REGIONS)}))
+
+
 def platform_shares(sales: DataFrame) -> DataFrame:
     """Each platform's sales in each release year, with its ``share`` of that year and its ``place`` in it."""
     keys = ["year", "platform"]
@@ -56,15 +63,19 @@ def platform_shares(sales: DataFrame) -> DataFrame:
 def sales_cube(sales: DataFrame, dimensions: Sequence[str] = ("year", "platform", "genre")) -> DataFrame:
     """Rows, distinct titles and sales for every subset of the dimensions.
 
-    ``level`` has one bit per dimension, the first one highest, which is set where that one is rolled up.
+    A plain ``cube`` with a distinct count would shuffle every row once per subset. Here rows are multiplied
+    only after they have been shuffled.
     """
-    cube = sales.cube(*dimensions).agg(
-        F.grouping_id().cast("int").alias("level"),
-        F.count("*").alias("row_count"),
-        F.count_distinct("name").alias("title_count"),
-        F.sum("global_sales").alias("total_sales"),
+    cells = sales.groupBy(*dimensions).agg(F.count("*").alias("rows"), F.sum("global_sales").alias("sales"))
+    # Once a title's few distinct cells sit in one partition, no level needs a shuffle to count it once.
+    titles = sales.select("name", *dimensions).distinct().repartition("name")
+    return (
+        at_every_level(titles, dimensions)
+        .distinct()
+        .unionByName(at_every_level(cells, dimensions), allowMissingColumns=True)
+        .groupBy("level", *dimensions)
+        .agg(F.sum("rows").alias("row_count"), F.count("name").alias("title_count"), F.sum("sales").alias("total_sales"))
     )
-    return cube.select("level", *dimensions, "row_count", "title_count", "total_sales")
 
 
 def release_shares(sales: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from playtally.functions.measures import ratio
 from playtally.functions.predicates import present
 from playtally.operators.quantiles import weighted_median
+from playtally.operators.reshaping import filter_late
 from playtally.operators.totals import sum_by
 
 
@@ -70,7 +71,7 @@ def scorecard(sales: DataFrame) -> DataFrame:
         F.count("*").alias("title_count"), F.min(contender)["name"].alias("best_title")
     )
 
-    histogram = rows.where(present("global_sales")).groupBy("publisher", "global_sales").count()
+    histogram = filter_late(rows.groupBy("publisher", "global_sales").count(), present("global_sales"))
     total = F.sum(F.col("global_sales") * F.col("count")).alias("total_sales")
     figures = weighted_median(histogram, ["publisher"], "global_sales", "count", "median_sales", total)
 

@@ -6,11 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.labels import fold
-from playtally.functions.measures import row_sum
+from playtally.functions.measures import group_total, known_sum, row_sum
 from playtally.functions.predicates import present
 from playtally.operators.joins import left_join
-from playtally.operators.reshaping import by_dimension
-from playtally.operators.totals import sum_by
+from playtally.operators.reshaping import by_dimension, filter_late
 from playtally.plans.cleaning import clean, column_parsers
 from playtally.schema import COLUMNS, LABELS, MEASURES, PUBLISHED_SCHEMA, REGIONS, RELEASE_KEY
 
@@ -49,7 +48,8 @@ def total_mismatches(typed: DataFrame, tolerance: float = 0) -> DataFrame:
         F.col("global_sales").alias("supplied_total"),
         row_sum(REGIONS).alias("recomputed_total"),
     ).withColumn("difference", supplied - recomputed)
-    return compared.where(F.coalesce(F.abs("difference") > tolerance, F.isnull(supplied) != F.isnull(recomputed)))
+    only_one_known = F.isnull(supplied) != F.isnull(recomputed)
+    return filter_late(compared, F.coalesce(F.abs("difference") > tolerance, only_one_known))
 
 
 def multi_valued_keys(rows: DataFrame, key: str, attribute: str) -> DataFrame:
@@ -109,12 +109,19 @@ def reconcile_totals(sales: DataFrame, dimensions: Sequence[str] = LABELS) -> Da
     Sales are *unlabelled* if their label is null, and *voided* if some region has no value in their whole
     group. ``complete_row_sales`` is what the reports that add up row totals see.
     """
-    groups = sum_by(by_dimension(sales, dimensions, MEASURES), ["dimension", "label"], {m: m for m in MEASURES})
+    groups = (
+        by_dimension(sales, dimensions, MEASURES)
+        .groupBy("dimension", "label")
+        .agg(
+            F.sum(known_sum(REGIONS)).alias("readable"),
+            F.isnotnull(group_total(REGIONS)).alias("has_total"),
+            F.sum("global_sales").alias("global_sales"),
+        )
+    )
     # These rows add nothing, but give every dimension its line even if the table is empty.
     blanks = sales.sparkSession.range(1).select(F.explode(F.lit(list(dimensions))).alias("dimension"))
 
-    readable = row_sum(F.coalesce(region, F.lit(0)) for region in REGIONS)
-    labelled, has_total = F.isnotnull("label"), present(*REGIONS)
+    readable, labelled, has_total = F.col("readable"), F.isnotnull("label"), F.col("has_total")
 
     def amount(figure: Column, out: str) -> Column:
         return F.coalesce(F.sum(figure), F.lit(0)).alias(out)

@@ -26,7 +26,10 @@ def top_by_source_rank(typed: DataFrame, k: int = TOP, genre_contains: str | Non
     """The best-placed rows by supplied rank. Unranked rows come first, where they get noticed."""
     if genre_contains is not None:
         typed = typed.where(F.col("genre").contains(genre_contains))
-    return top_k(typed, [SortKey("rank", nulls_first=True), *ascending(*COLUMNS[1:])], k)
+    order = [SortKey("rank", nulls_first=True), *ascending(*COLUMNS[1:])]
+    # A first look at the ranks alone means that the other columns are parsed for a handful of rows only.
+    last_rank = top_k(typed.select("rank"), order[:1], k).agg(F.max("rank")).scalar()
+    return top_k(typed.where(F.coalesce(F.col("rank") <= last_rank, F.isnull("rank"))), order, k)
 
 
 def leaderboard(sales: DataFrame, dimension: str, k: int | None = TOP, out: str = "total_sales") -> DataFrame:

@@ -7,7 +7,7 @@ A revision gives a release's whole lifetime figures, so only the latest one coun
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtally.functions.measures import row_sum
+from playtally.functions.measures import group_total
 from playtally.functions.predicates import present
 from playtally.operators.joins import anti_join, left_join
 from playtally.operators.ordering import SortKey, ascending
@@ -77,7 +77,7 @@ def changed_totals(landed: DataFrame, revisions: DataFrame) -> DataFrame:
     )
 
     def total(side: str) -> Column:
-        return row_sum(F.sum(F.when(F.col(side), F.col(region))) for region in REGIONS).alias(f"{side}_total")
+        return group_total([F.when(F.col(side), F.col(region)) for region in REGIONS]).alias(f"{side}_total")
 
     return (
         by_dimension(apply_types(rows), LABELS, [*REGIONS, "old", "new"])

@@ -8,7 +8,7 @@ from playtally.functions.labels import fold
 from playtally.functions.measures import group_total, row_sum
 from playtally.functions.predicates import present
 from playtally.operators.components import connected_components
-from playtally.operators.joins import attach_aggregates, left_join
+from playtally.operators.joins import left_join
 from playtally.operators.near_matches import one_edit_links
 from playtally.operators.ordering import highest
 from playtally.operators.ranking import global_rank
@@ -26,12 +26,25 @@ def variant_clusters(rows: DataFrame) -> DataFrame:
     names = materialize(counted.withColumn("node", fold(F.col("name"))), "names")
     roots = connected_components(one_edit_links(names.select("node").distinct(), "node"), "text", "partner")
     members = left_join(names, roots, ["node"]).select("name", "count", F.coalesce("root", "node").alias("root"))
-    summary = {
-        "cluster_name": F.min(F.struct(-F.col("count"), "name"))["name"],
-        "cluster_size": F.count("*"),
-        "cluster_rows": F.sum("count"),
-    }
-    return attach_aggregates(members, ["root"], summary).select("name", *summary)
+    clusters = members.groupBy("root").agg(
+        F.min(F.struct(-F.col("count"), "name"))["name"].alias("cluster_name"),
+        F.count("*").alias("cluster_size"),
+        F.sum("count").alias("cluster_rows"),
+    )
+    # Most names stand alone, and those have nothing to look up.
+    return left_join(members, clusters.where(F.col("cluster_size") > 1), ["root"], "cluster_size").select(
+        "name",
+        F.coalesce("cluster_name", "name").alias("cluster_name"),
+        F.coalesce("cluster_size", F.lit(1)).alias("cluster_size"),
+        F.coalesce("cluster_rows", "count").alias("cluster_rows"),
+    )
+
+
+def merge_spellings(rows: DataFrame) -> DataFrame:
+    """The same rows, with every name replaced by the commonest name of its `variant_clusters` cluster."""
+    corrections = variant_clusters(rows).where(F.col("name") != F.col("cluster_name")).select("name", "cluster_name")
+    corrected = left_join(rows, corrections, ["name"])
+    return corrected.withColumn("name", F.coalesce("cluster_name", "name")).drop("cluster_name")
 
 
 def franchise_leaderboard(sales: DataFrame) -> DataFrame:

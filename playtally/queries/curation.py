@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from playtally.operators.reshaping import with_doubles
-from playtally.plans.cleaning import drop_incomplete, fill_missing_regions, fill_missing_years
+from playtally.plans import cleaning
 from playtally.plans.curation import curate, rank_shifts
 from playtally.queries.inputs import repaired_sales, typed_sales
 from playtally.schema import REGIONS, RELEASE_KEY
@@ -21,7 +21,12 @@ def curate_sales_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def curate_complete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The curated table of only those rows whose eleven values are all there and readable."""
-    return with_doubles(curate(drop_incomplete(typed_sales(spark, data_dir))))
+    return with_doubles(curate(cleaning.drop_incomplete(typed_sales(spark, data_dir))))
+
+
+def deduplicate_releases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per title and platform, the one with the highest total, so that no release counts twice."""
+    return with_doubles(cleaning.one_row_per_release(repaired_sales(spark, data_dir)))
 
 
 def rerank_with_shift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,6 +36,6 @@ def rerank_with_shift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill in a missing year from the title's other rows, and a missing region from the supplied total."""
-    regions_filled = fill_missing_regions(typed_sales(spark, data_dir))
-    filled = fill_missing_years(regions_filled.select(*RELEASE_KEY, "year", *REGIONS, "region_filled"))
+    regions_filled = cleaning.fill_missing_regions(typed_sales(spark, data_dir))
+    filled = cleaning.fill_missing_years(regions_filled.select(*RELEASE_KEY, "year", *REGIONS, "region_filled"))
     return with_doubles(filled.select(*RELEASE_KEY, "year", *REGIONS, "year_filled", "region_filled"))

@@ -1,6 +1,6 @@
 """The typed and the curated table in DuckDB SQL."""
 
-from playtally.queries.inputs_sql import curated, doubles, over
+from playtally.queries.inputs_sql import ALL_COLUMNS, curated, doubles, over
 from playtally.schema import MEASURES
 
 TYPE_SALES_COLUMNS = over(f"SELECT {doubles(*MEASURES)} FROM typed")
@@ -9,6 +9,14 @@ CURATE_SALES_TABLE = curated()
 
 CURATE_COMPLETE_ROWS = curated(condition="COLUMNS(*) IS NOT NULL")
 
+DEDUPLICATE_RELEASES = over(f"""
+SELECT {doubles(*MEASURES)} FROM (
+    SELECT * FROM sales
+    QUALIFY name IS NULL OR platform IS NULL
+         OR row_number() OVER (PARTITION BY name, platform ORDER BY global_sales DESC, {ALL_COLUMNS}) = 1
+)
+""")
+
 RERANK_WITH_SHIFT = over("""
 SELECT place AS rank, rank AS supplied_rank, name, platform, global_sales::DOUBLE AS global_sales,
        placed.rank - place AS places_gained

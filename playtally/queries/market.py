@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playtally.operators.reshaping import with_doubles
 from playtally.plans import market, publishers, rankings
-from playtally.queries.inputs import repaired_sales
+from playtally.queries.inputs import repaired_sales, typed_sales
 from playtally.sources.dataset import landed_sales
 
 
@@ -44,6 +44,11 @@ def platform_share_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_doubles(market.platform_shares(repaired_sales(spark, data_dir)))
 
 
+def december_release_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year by year, the number and the sales of the releases that are dated in December."""
+    return with_doubles(market.totals_by_date_text(typed_sales(spark, data_dir), "-12-"))
+
+
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, titles and sales by release year, platform and genre, with all subtotals."""
     return with_doubles(market.sales_cube(repaired_sales(spark, data_dir)))

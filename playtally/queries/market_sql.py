@@ -1,6 +1,6 @@
 """The market-wide totals, shares, charts and trends in DuckDB SQL."""
 
-from playtally.queries.inputs_sql import GROUP_TOTAL, curated, over, per_dimension
+from playtally.queries.inputs_sql import GROUP_TOTAL, ROW_TOTAL, curated, over, per_dimension
 from playtally.schema import MEASURES
 
 _SUMS = ", ".join(f"sum({measure})::DOUBLE AS total_{measure}" for measure in MEASURES)
@@ -69,6 +69,11 @@ FROM (
 )
 """)
 
+DECEMBER_RELEASE_TOTALS = over(f"""
+SELECT printf('%04d', year(year)) AS year, count(*) AS row_count, sum({ROW_TOTAL})::DOUBLE AS total_sales
+FROM typed WHERE month(year) = 12 GROUP BY 1
+""")
+
 SALES_CUBE = over("""
 SELECT grouping(year, platform, genre)::INTEGER AS level, year, platform, genre, count(*) AS row_count,
        count(DISTINCT name) AS title_count, sum(global_sales)::DOUBLE AS total_sales

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from playtally.operators.reshaping import with_doubles
-from playtally.plans import titles
+from playtally.plans import reports, titles
 from playtally.queries.inputs import repaired_sales
 from playtally.sources.dataset import landed_sales
 
@@ -13,6 +13,11 @@ def title_variant_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return titles.variant_clusters(landed_sales(spark, data_dir))
 
 
+def top_titles_merged_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best-selling titles once the sales under variant and misspelt names are added to them."""
+    return with_doubles(reports.leaderboard(titles.merge_spellings(repaired_sales(spark, data_dir)), "name"))
+
+
 def franchise_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Game series by all-time sales, with their sequels, editions, bundles and translated names joined."""
     return with_doubles(titles.franchise_leaderboard(repaired_sales(spark, data_dir)))

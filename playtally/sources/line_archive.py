@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from playtally.schema import COLUMNS, LANDED_SCHEMA
 from playtally.sources.csv_files import split_lines
-from playtally.sources.sizing import collect_if_small
+from playtally.sources.sizing import collect_if_small, shuffle_partitions
 
 # Header ids are 8 bytes each, so this bounds their broadcast at 8 MB.
 MAX_BROADCAST_HEADERS = 1_000_000
-# About 100 MB of CSV text.
-LINES_PER_PART = 1_000_000
-# Any file that is not among this many largest ones holds less than this fraction of the lines.
+# A part holds about 1 to 100 MB of CSV text.
+_MIN_PART_LINES, _MAX_PART_LINES = 10_000, 1_000_000
+# Bounds a broadcast. Any further file holds less than one in this many lines, and is written whole.
 _MAX_DIVIDED_FILES = 100_000
 
 
@@ -52,8 +52,14 @@ def restore_files(lines: DataFrame, folder: str) -> None:
     _write_in_order(lines, ["file_id"], folder)
 
 
-def restore_parts(lines: DataFrame, folder: str, lines_per_part: int = LINES_PER_PART) -> None:
-    """Write each archived file to ``folder/file_id=<id>``, a large one in parts that each have its header."""
+def restore_parts(lines: DataFrame, folder: str, lines_per_part: int | None = None) -> None:
+    """Write each archived file to ``folder/file_id=<id>``, a large one in parts that each have its header.
+
+    By default a file is large if it has more than one task's fair share of the lines.
+    """
+    if lines_per_part is None:
+        fair_share = lines.count() // shuffle_partitions(lines.sparkSession)
+        lines_per_part = min(max(fair_share, _MIN_PART_LINES), _MAX_PART_LINES)
     large_files = (
         lines.groupBy("file_id")
         .agg(F.ceil(F.count("*") / lines_per_part).alias("parts"), _header_id().alias("header_id"))

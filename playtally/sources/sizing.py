@@ -3,7 +3,12 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -15,7 +20,9 @@ def fits_broadcast(rows: DataFrame) -> bool:
 def collect_if_small(rows: DataFrame, max_rows: int) -> DataFrame | None:
     """``rows`` as a local table, computed once, or None if there are more than ``max_rows``."""
     head = rows.limit(max_rows + 1).toArrow()
-    return rows.sparkSession.createDataFrame(head, rows.schema) if head.num_rows <= max_rows else None
+    if head.num_rows > max_rows:
+        return None
+    return rows.sparkSession.createDataFrame(head, rows.schema).coalesce(1)
 
 
 @contextmanager

@@ -41,7 +41,7 @@ class VersionedTable:
     def read(self) -> DataFrame:
         """The table as it is now; empty if nothing has been written."""
         versions = self._live_versions()
-        rows = self._scan(versions)
+        rows = self._scan([version.path for version in versions])
         return rows if all(version.is_snapshot for version in versions) else self.combine(rows)
 
     def replace(self, rows: DataFrame) -> None:
@@ -49,21 +49,23 @@ class VersionedTable:
         newest = max((version.number for version in self._live_versions()), default=-1)
         self._write(rows, newest + 1, "snapshot")
 
-    def add(self, changes: DataFrame, batch_id: int) -> None:
-        """Store one batch's changes, now and then folded into a snapshot to keep reading cheap."""
-        if (batch_id + 1) % self.snapshot_every:
-            self._write(changes, batch_id, "changes")
-        else:
-            earlier = self._scan(self._live_versions(before=batch_id))
-            self._write(self.combine(changes.unionByName(earlier)), batch_id, "snapshot")
+    def add(self, changes: DataFrame, batch_id: int) -> DataFrame:
+        """Store one batch's changes and return them as stored. A snapshot now and then keeps reading cheap."""
+        stored = self._scan([self._write(changes, batch_id, "changes")])
+        if (batch_id + 1) % self.snapshot_every == 0:
+            self._write(self.read(), batch_id, "snapshot")
+        return stored
 
     def live_folders(self) -> list[str]:
         """The folders that `read` uses. Those with lower numbers may be expired once no reader needs them."""
         return [version.path for version in self._live_versions()]
 
-    def _live_versions(self, before: float = float("inf")) -> list[_Version]:
-        """One complete attempt per version, from the newest back to the last snapshot."""
-        live = []
+    def _live_versions(self) -> list[_Version]:
+        """One complete attempt per version, from the newest back to the last snapshot.
+
+        A batch's snapshot sorts after its changes, so it is found first and stands in for them.
+        """
+        live, before = [], float("inf")
         for name in reversed(storage.children(self.spark, self.root)):
             match, path = _FOLDER_NAME.fullmatch(name), f"{self.root}/{name}"
             if match and int(match[1]) < before and storage.is_complete(self.spark, path):
@@ -73,9 +75,10 @@ class VersionedTable:
                     break
         return live
 
-    def _scan(self, versions: list[_Version]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*(version.path for version in versions))
+    def _scan(self, folders: list[str]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
-    def _write(self, rows: DataFrame, number: int, kind: str) -> None:
+    def _write(self, rows: DataFrame, number: int, kind: str) -> str:
         folder = f"{self.root}/{number:010d}-{kind}-{uuid.uuid4().hex[:12]}"
         rows.write.options(**storage.MARK_SUCCESS).parquet(folder)
+        return folder

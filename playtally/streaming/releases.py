@@ -10,13 +10,12 @@ from pyspark.sql import functions as F
 from playtally.functions.measures import group_total
 from playtally.functions.predicates import present
 from playtally.operators.ordering import highest
-from playtally.operators.top import top_k_numbered
+from playtally.operators.top import top_k, top_k_numbered
 from playtally.operators.totals import sum_by, total_by
 from playtally.plans.cleaning import apply_types, clean
 from playtally.plans.reports import TOP
 from playtally.plans.revisions import is_delete, keyed, latest_revisions
 from playtally.schema import REGIONS, RELEASE_KEY, REVISION_SCHEMA
-from playtally.sources.sizing import measured
 from playtally.sources.versioned import VersionedTable
 from playtally.streaming.job import StreamJob
 
@@ -48,8 +47,9 @@ class CurrentReleases(StreamJob):
 class TopTitles(StreamJob):
     """The all-time top titles of a landed table, published anew after each batch of revisions.
 
-    The landed titles' totals are stored once. A batch recomputes only the titles that it names. Since
-    figures can fall, any title may move up, so the top is then picked from all stored totals.
+    The landed titles' totals are stored once. A batch recomputes only the titles that it names, and as
+    long as it can be broadcast, the landed rows are scanned but not shuffled. Since figures can fall, any
+    title may move up, so the top is then picked anew from all stored totals.
     """
 
     output_mode = "append"
@@ -77,14 +77,10 @@ class TopTitles(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if not self._landed_titles.live_folders():
             self._landed_titles.replace(self._landed_totals())
-        self._releases.add(latest_revisions(batch), batch_id)
-        with measured(batch.select("name").distinct()) as names:
-            totals = self._current_totals(names).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            self._revised_titles.add(totals, batch_id)
-
-        revised = self._revised_titles.read()
-        untouched = self._landed_titles.read().join(revised, "name", "left_anti")
-        self._top.replace(self._best(untouched.union(revised.where("has_rows").select("name", "total_sales"))))
+        names = self._releases.add(latest_revisions(batch), batch_id).select("name")
+        totals = self._current_totals(names).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        self._revised_titles.add(totals, batch_id)
+        self._top.replace(self._best(self._contenders()))
 
     def result(self) -> DataFrame:
         return self._top.read() if self._top.live_folders() else self._best(self._landed_totals())
@@ -110,6 +106,15 @@ class TopTitles(StreamJob):
             )
         )
 
+    def _contenders(self) -> DataFrame:
+        """The revised titles, and those others that are not already beaten by ``k`` revised ones."""
+        revised = self._revised_titles.read()
+        total = F.col("total_sales")
+        leaders = top_k(revised, highest("total_sales"), self._k)
+        bar = leaders.agg(F.when(F.count(total) == self._k, F.min(total))).scalar()
+        untouched = self._landed_titles.read().where(F.isnull(bar) | (total >= bar)).join(revised, "name", "left_anti")
+        return untouched.union(revised.where("has_rows").select("name", "total_sales"))
+
     def _best(self, titles: DataFrame) -> DataFrame:
         top = top_k_numbered(titles, highest("total_sales", "name"), self._k, "position")
         return top.select("position", "name", "total_sales")
