@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from playtally.functions.predicates import all_of, present
 from playtally.sources.scratch import materialize
-from playtally.sources.sizing import fits_broadcast
+from playtally.sources.sizing import collect_if_small, fits_broadcast
 
 # At most this many keys are broadcast. Every other key holds less than one in this many rows.
 MAX_HOT_KEYS = 10_000
@@ -64,11 +64,14 @@ def busiest(counted: DataFrame, count: str, least: float) -> DataFrame:
 
 
 def _hot_entries(rows: DataFrame, lookup: DataFrame, keys: list[str], rows_per_key: str | None) -> DataFrame:
+    """One row per busy key, with nulls for a key that ``lookup`` lacks."""
     if rows_per_key:
         return busiest(lookup, rows_per_key, MIN_HOT_ROWS)
     sampled = rows.select(*keys).sample(_SAMPLE_FRACTION, seed=1).groupBy(*keys).count()
-    hot_keys = busiest(sampled, "count", MIN_HOT_ROWS * _SAMPLE_FRACTION)
-    return lookup.join(F.broadcast(hot_keys), keys, "left_semi")
+    # Collected, so that both joins see the same keys.
+    hot_keys = collect_if_small(busiest(sampled, "count", MIN_HOT_ROWS * _SAMPLE_FRACTION).select(*keys), MAX_HOT_KEYS)
+    listed = lookup.join(F.broadcast(hot_keys), keys, "left_semi")
+    return hot_keys.join(F.broadcast(listed), keys, "left")
 
 
 def _join_around(
