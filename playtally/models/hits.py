@@ -4,6 +4,7 @@ The model is naive Bayes. Each label moves the overall odds of a hit by as much
 from them. A short record is pulled towards the overall rate, and a null or unseen label moves nothing.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -12,8 +13,8 @@ from pyspark.sql import functions as F
 from playtally.functions.measures import row_sum
 from playtally.functions.years import since_year
 from playtally.operators.joins import left_join
-from playtally.operators.reshaping import by_dimension, filter_late
-from playtally.sources.scratch import materialize
+from playtally.operators.reshaping import filter_late
+from playtally.operators.totals import summarise_dimensions
 
 FEATURES = ("platform", "genre", "publisher")
 # A label's own record outweighs the overall rate once it has this many releases.
@@ -26,38 +27,32 @@ def _log_odds(rate: Column) -> Column:
 
 @dataclass(frozen=True)
 class HitModel:
-    """The overall hit rate, and a table of each ``dimension`` and ``label``'s ``shift`` in log odds.
+    """The overall hit rate, and for each feature a stored table of its labels' ``hits`` and ``releases``.
 
-    The table stays distributed, because the number of publishers grows with the data.
+    The tables stay distributed, because the number of publishers grows with the data.
     """
 
     base_rate: float
-    shifts: DataFrame
+    records: Mapping[str, DataFrame]
 
     def predict(self, releases: DataFrame) -> DataFrame:
         """Add ``hit_probability``."""
+        base = _log_odds(F.lit(self.base_rate))
+        rate = (F.col("hits") + _PRIOR_RELEASES * self.base_rate) / (F.col("releases") + _PRIOR_RELEASES)
         scored = releases
-        for feature in FEATURES:
-            shifts = self.shifts.where(F.col("dimension") == feature).select("label", "shift")
-            scored = left_join(scored, shifts.toDF(feature, f"_{feature}_shift"), [feature])
-        shift = row_sum(F.coalesce(f"_{feature}_shift", F.lit(0.0)) for feature in FEATURES)
-        probability = 1 / (1 + F.exp(-(_log_odds(F.lit(self.base_rate)) + shift)))
-        return scored.select(*releases.columns, probability.alias("hit_probability"))
+        for feature, record in self.records.items():
+            shifts = record.select(feature, (_log_odds(rate) - base).alias(f"_{feature}_shift"))
+            scored = left_join(scored, shifts, [feature], stored=True)
+        log_odds = base + row_sum(F.coalesce(f"_{feature}_shift", F.lit(0.0)) for feature in self.records)
+        return scored.select(*releases.columns, (1 / (1 + F.exp(-log_odds))).alias("hit_probability"))
 
 
 def fit(history: DataFrame) -> HitModel:
     """Learn from the rows whose ``is_hit`` is known, in one scan."""
-    counts = (
-        by_dimension(history, FEATURES, ["is_hit"])
-        .groupBy("dimension", "label")
-        .agg(F.count_if("is_hit").alias("hits"), F.count("is_hit").alias("releases"))
-    )
-    records = materialize(counts, "hit_records")
-    hits, releases = records.where(F.col("dimension") == FEATURES[0]).agg(F.sum("hits"), F.sum("releases")).first()
-    base_rate = ((hits or 0) + 1) / ((releases or 0) + 2)
-    rate = (F.col("hits") + _PRIOR_RELEASES * base_rate) / (F.col("releases") + _PRIOR_RELEASES)
-    shift = _log_odds(rate) - _log_odds(F.lit(base_rate))
-    return HitModel(base_rate, records.select("dimension", "label", shift.alias("shift")))
+    counts = F.count_if("is_hit").alias("hits"), F.count("is_hit").alias("releases")
+    records = summarise_dimensions(history, FEATURES, ["is_hit"], *counts)
+    hits, releases = records["genre"].agg(F.sum("hits"), F.sum("releases")).first()
+    return HitModel(((hits or 0) + 1) / ((releases or 0) + 2), records)
 
 
 def backtest(sales: DataFrame, split_year: int, hit_sales: float = 1) -> DataFrame:

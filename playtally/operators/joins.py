@@ -17,7 +17,7 @@ _SAMPLE_FRACTION = 0.01
 
 
 def left_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], rows_per_key: str | None = None
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], rows_per_key: str | None = None, stored: bool = False
 ) -> DataFrame:
     """Add the other columns of ``lookup``, which has one row per key, to ``rows``. Null keys match nothing.
 
@@ -27,13 +27,15 @@ def left_join(
 
     ``rows_per_key`` names a column of ``lookup`` that counts each key's rows. Without it, a sample of
     ``rows`` finds the busy keys. Either way they only affect the balance, never the result.
+
+    Spark can only guess the size of a computed lookup, so one that seems large is written first to learn its
+    true size. ``stored`` says that the lookup is read straight from files and needs no such copy.
     """
     keys = list(keys)
     added = [column for column in lookup.columns if column not in keys]
     lookup = lookup.where(present(*keys))
     if not (fits_broadcast(lookup) or fits_broadcast(rows)):
-        # Spark guesses an aggregate's size from its input. Once written, its true size is known.
-        lookup = materialize(lookup, "lookup")
+        lookup = lookup if stored else materialize(lookup, "lookup")
         if not fits_broadcast(lookup):
             return _join_around(rows, lookup, _hot_entries(rows, lookup, keys, rows_per_key), keys, added)
     return rows.join(lookup, keys, "left").select(*rows.columns, *added)
@@ -51,7 +53,7 @@ def attach_aggregates(
     """Add to each row the ``aggregates`` of its group; null where a key is null.
 
     A window would put each group in one task. This aggregates before the shuffle and joins the results
-    back. ``source`` is the table to aggregate if that is not ``rows``, such as the one before earlier joins.
+    back. ``source`` is the table to aggregate if that is not ``rows``.
     """
     columns = [aggregate.alias(name) for name, aggregate in aggregates.items()]
     groups = (rows if source is None else source).groupBy(*keys).agg(*columns, F.count("*").alias("_rows"))

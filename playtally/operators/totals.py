@@ -2,11 +2,13 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.measures import group_total
-from playtally.operators.joins import attach_aggregates
+from playtally.operators.joins import left_join
+from playtally.operators.reshaping import by_dimension
+from playtally.sources.scratch import materialize_each
 
 
 def sum_by(rows: DataFrame, keys: Sequence[str], sums: Mapping[str, str]) -> DataFrame:
@@ -24,10 +26,19 @@ def count_distinct_by(rows: DataFrame, keys: Sequence[str], column: str, out: st
     return rows.groupBy(*keys).agg(F.count_distinct(column).alias(out))
 
 
+def summarise_dimensions(
+    rows: DataFrame, dimensions: Sequence[str], inputs: Sequence[str], *aggregates: Column
+) -> dict[str, DataFrame]:
+    """From one scan, a stored table per dimension: its labels with their ``aggregates`` of the ``inputs``."""
+    groups = by_dimension(rows, dimensions, inputs).groupBy("dimension", "label").agg(*aggregates)
+    tables = materialize_each(groups, "summaries", "dimension", dimensions)
+    return {dimension: table.withColumnRenamed("label", dimension) for dimension, table in tables.items()}
+
+
 def attach_totals(rows: DataFrame, outputs: Mapping[str, str], parts: Sequence[str]) -> DataFrame:
     """For each key in ``outputs``, add the `group_total` of the row's group; null where the key is null."""
-    total = group_total(parts)
-    enriched = rows
-    for key, out in outputs.items():
-        enriched = attach_aggregates(enriched, [key], {out: total}, source=rows)
-    return enriched
+    aggregates = group_total(parts).alias("_total"), F.count("*").alias("_rows")
+    for key, totals in summarise_dimensions(rows, list(outputs), parts, *aggregates).items():
+        lookup = totals.withColumnRenamed("_total", outputs[key])
+        rows = left_join(rows, lookup, [key], rows_per_key="_rows", stored=True).drop("_rows")
+    return rows

@@ -74,7 +74,11 @@ def sales_cube(sales: DataFrame, dimensions: Sequence[str] = ("year", "platform"
         .distinct()
         .unionByName(at_every_level(cells, dimensions), allowMissingColumns=True)
         .groupBy("level", *dimensions)
-        .agg(F.sum("rows").alias("row_count"), F.count("name").alias("title_count"), F.sum("sales").alias("total_sales"))
+        .agg(
+            F.sum("rows").alias("row_count"),
+            F.count("name").alias("title_count"),
+            F.sum("sales").alias("total_sales"),
+        )
     )
 
 

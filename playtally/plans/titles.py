@@ -25,7 +25,7 @@ def variant_clusters(rows: DataFrame) -> DataFrame:
     counted = rows.where(present("name")).groupBy("name").count()
     names = materialize(counted.withColumn("node", fold(F.col("name"))), "names")
     roots = connected_components(one_edit_links(names.select("node").distinct(), "node"), "text", "partner")
-    members = left_join(names, roots, ["node"]).select("name", "count", F.coalesce("root", "node").alias("root"))
+    members = left_join(names, roots, ["node"], stored=True).withColumn("root", F.coalesce("root", "node")).drop("node")
     clusters = members.groupBy("root").agg(
         F.min(F.struct(-F.col("count"), "name"))["name"].alias("cluster_name"),
         F.count("*").alias("cluster_size"),

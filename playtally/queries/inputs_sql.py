@@ -1,4 +1,4 @@
-"""DuckDB SQL that the reference statements share. The data folder's tables are views under their names."""
+"""Pieces of DuckDB SQL that the statements share. The data folder's tables are views under their names."""
 
 from playtally.schema import COLUMNS, GROUP_TOTALS, LABELS, MEASURES
 

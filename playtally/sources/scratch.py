@@ -6,9 +6,12 @@ it, because the DataFrames that it returns still read from there; let the folder
 
 import tempfile
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playtally.sources import storage
+
 
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
@@ -41,3 +44,14 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     folder = new_folder(spark, purpose)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def materialize_each(rows: DataFrame, purpose: str, column: str, names: Sequence[str]) -> dict[str, DataFrame]:
+    """`materialize` in one write, but as a table of its own for each of the plain ``names`` in ``column``."""
+    spark = rows.sparkSession
+    folder = new_folder(spark, purpose)
+    rows.write.partitionBy(column).parquet(folder)
+    written, reader = storage.children(spark, folder), spark.read.schema(rows.drop(column).schema)
+    return {
+        name: reader.parquet(*(f"{folder}/{part}" for part in written if part == f"{column}={name}")) for name in names
+    }

@@ -82,7 +82,7 @@ def write_dataset(
     return str(folder)
 
 
-_ODD_LABELS = [None, "", " ", "N/A", 'a "b", c', "back\\", "é", "é", "～", "\U0001f3b2", "x ", "\tx"]
+_ODD_LABELS = [None, "", " ", "N/A", 'a "b", c', "back\\", "é", "e\u0301", "\uff5e", "\U0001f3b2", "x ", "\tx"]
 _ODD_FIGURES = [None, "", "-", "NaN", "0,25", " .5 ", "+0.10", "1.3E-01", "0.005", "-0.045", "1e16", "1d", "7e8"]
 _VALUES = {
     "rank": ([str(rank) for rank in range(1, 40)], [None, "1.0", "-3", " 7\t", "2147483647", "2147483648"]),
@@ -113,7 +113,8 @@ def _messy_line(rng: random.Random, row: dict) -> str:
     quoting = rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
     csv.writer(text, quoting=quoting, lineterminator="").writerow(row[column] for column in COLUMNS)
     line = text.getvalue()
-    damaged = [line[: rng.randrange(len(line))], line + ",extra", "#" + line.replace('"', ""), HEADER, "", "  ", "," * 10]
+    cut_off = line[: rng.randrange(len(line))]
+    damaged = [cut_off, line + ",extra", "#" + line.replace('"', ""), HEADER, "", "  ", "," * 10]
     return rng.choices([line, *damaged], weights=[30, 8, 1, 1, 1, 1, 1, 1])[0]
 
 

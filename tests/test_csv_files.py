@@ -64,7 +64,7 @@ def test_without_a_schema_the_header_names_the_columns(spark, sheet_dir, sheet):
 
 
 def test_an_export_keeps_everything_but_outer_white_space(spark, tmp_path):
-    kept = ['a,"b"', '"', '""', "\\", '\\"', "#x", "a\nb", "a\r\nb\rc", "\x01a\x00", "\xa0é🎲", "﻿x", "null", None]
+    kept = ['a,"b"', '"', '""', "\\", '\\"', "#x", "a\nb", "a\r\nb\rc", "\x01a\x00", "\xa0é🎲", "\ufeffx", "null", None]
     changed = {" a\t": "a", "": None, " \n": None}
     labels = {label: label for label in kept} | changed
     day = date(1, 1, 1)

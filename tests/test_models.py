@@ -41,7 +41,8 @@ def lifts(result):
 @pytest.mark.parametrize("folder", ["data_dir", "messy_dir"])
 def test_platform_lift_is_the_least_squares_solution(spark, request, folder):
     folder = request.getfixturevalue(folder)
-    assert lifts(models.platform_sales_lift(spark, folder)) == lifts_by_dense_least_squares(repaired_sales(spark, folder))
+    expected = lifts_by_dense_least_squares(repaired_sales(spark, folder))
+    assert lifts(models.platform_sales_lift(spark, folder)) == expected
 
 
 @pytest.mark.parametrize("max_direct_platforms", [100, 0], ids=["direct", "iterative"])
@@ -49,7 +50,8 @@ def test_platform_lift_with_chains_and_separate_sets(spark, max_direct_platforms
     rng = random.Random(4)
     line_ups = ["AB"] * 30 + ["BC", "CD", "DDE", "XY", "XXY", "Z", "ZZ"]
     rows = [sale(f"Title {n}", code, rng.randint(1, 900) / 100) for n, codes in enumerate(line_ups) for code in codes]
-    sales = repaired(spark, [*rows, sale("Title 0", "Z", 0), sale("Title 1", "X", -1), sale(None, "A"), sale("T", None)])
+    unfit = [sale("Title 0", "Z", 0), sale("Title 1", "X", -1), sale(None, "A"), sale("Title 2", None)]
+    sales = repaired(spark, rows + unfit)
     assert lifts(platform_lift(sales, max_direct_platforms)) == lifts_by_dense_least_squares(sales)
 
 
@@ -83,7 +85,8 @@ def test_estimated_eu_sales_beat_the_median_on_later_releases(spark, larger_data
 def test_an_exact_relation_is_recovered_from_the_older_releases_alone(spark):
     older = [sale("Old", total=na, jp_sales=jp, eu_sales=na / 2 + 2 * jp) for na in (1, 2, 7) for jp in (0, 3)]
     later = [sale("New", total=4, jp_sales=1, eu_sales=99, year=2010), sale("Refunds", total=-4, year=2011)]
-    unused = [sale("Gap", jp_sales=None, eu_sales=50, year=year) for year in (2000, 2010)] + [sale("Undated", year=None)]
+    unused = [sale("Gap", jp_sales=None, eu_sales=50, year=year) for year in (2000, 2010)]
+    unused.append(sale("Undated", year=None))
     result = regional_sales.backtest(repaired(spark, older + later + unused), "eu_sales", 2010)
     assert_same_rows(result.select("name", "estimated_eu_sales"), [("New", 4.0), ("Refunds", 0.0)])
 
@@ -99,7 +102,8 @@ def test_estimated_years_beat_the_median_on_held_out_rows(spark, larger_data_dir
 def test_year_estimates_fall_back_on_wider_groups(spark):
     dated = [sale("Dated", "P1", year=year, genre=genre) for year, genre in [(1990, "A"), (1992, "A"), (2000, "B")]]
     dated += [sale("Dated", "P2", year=2010)] * 4
-    undated = [sale(f"{p} {g}", p, year=None, genre=g) for p, g in [("P1", "A"), ("P1", "B"), ("P9", "A"), (None, None)]]
+    labels = [("P1", "A"), ("P1", "B"), ("P9", "A"), (None, None)]
+    undated = [sale(f"{platform} {genre}", platform, year=None, genre=genre) for platform, genre in labels]
     estimates = estimate_years(repaired(spark, dated + undated), min_peers=2).where("known_year IS NULL")
     expected = [("P1 A", 1991), ("P1 B", 1992), ("P9 A", 2010), ("None None", 2010)]
     assert_same_rows(estimates.select("name", "estimated_year"), expected)

@@ -19,7 +19,7 @@ from tests.samples import frame
 SCHEMA = "score int, label string"
 ORDER = highest("score", "label")
 # The last two are in code-point order, which UTF-16 would reverse.
-LABELS = [None, "", "B", "a", "～", "\U0001f3b2"]
+LABELS = [None, "", "B", "a", "\uff5e", "\U0001f3b2"]
 
 
 def in_order(rows):

@@ -126,5 +126,9 @@ def test_each_alert_is_raised_once(spark, run):
     )
     assert_same_rows(
         alerts,
-        [(1, "A", "P1", "decrease", 4.0, 5.0), (4, "A", None, "no_key", None, None), (5, "A", "P1", "no_total", None, 5.0)],
+        [
+            (1, "A", "P1", "decrease", 4.0, 5.0),
+            (4, "A", None, "no_key", None, None),
+            (5, "A", "P1", "no_total", None, 5.0),
+        ],
     )

@@ -5,6 +5,7 @@ import re
 from collections import Counter
 from datetime import date
 from itertools import combinations
+from os.path import commonprefix
 
 import pytest
 from pyspark.sql import functions as F
@@ -30,7 +31,7 @@ def components_of(nodes, links):
 def within_one_edit(left, right):
     if abs(len(left) - len(right)) > 1:
         return False
-    same = next((index for index, pair in enumerate(zip(left, right)) if pair[0] != pair[1]), min(len(left), len(right)))
+    same = len(commonprefix([left, right]))
     left, right = left[same:], right[same:]
     return left[1:] == right[1:] or left[1:] == right or left == right[1:]
 
@@ -39,7 +40,8 @@ def clusters_by_brute_force(names):
     rows = Counter(name for name in names if name is not None)
     folded = {name: re.sub("[A-Z]", lambda match: match[0].lower(), name).replace(" ", "") for name in rows}
     digits = {name: re.findall("[0-9]", name) for name in rows}
-    links = [(a, b) for a, b in combinations(rows, 2) if digits[a] == digits[b] and within_one_edit(folded[a], folded[b])]
+    pairs = combinations(rows, 2)
+    links = [(a, b) for a, b in pairs if digits[a] == digits[b] and within_one_edit(folded[a], folded[b])]
     return [
         (name, min(members, key=lambda member: (-rows[member], member)), len(members), sum(map(rows.get, members)))
         for name, members in components_of(rows, links).items()
@@ -51,7 +53,8 @@ def test_components_of_long_chains_stars_and_loops(spark):
     chain = rng.sample(range(200), 200)
     links = [*zip(chain, chain[1:]), *((300, leaf) for leaf in range(250, 350)), (400, 400), (401, 402), (402, 401)]
     links += [(rng.randrange(500, 700), rng.randrange(500, 700)) for _ in range(120)]
-    expected = [(node, min(members)) for node, members in components_of(range(700), links).items() if node != min(members)]
+    roots = {node: min(members) for node, members in components_of(range(700), links).items()}
+    expected = [(node, root) for node, root in roots.items() if node != root]
     assert_same_rows(connected_components(frame(spark, links, "a bigint, b bigint"), "a", "b"), expected)
 
 
@@ -101,7 +104,7 @@ def test_franchises_are_ranked_by_their_joint_sales(spark):
     sales = [
         sale("Café Rush", "P1", 1, year=1999),
         sale("Café Rush", "P2", 1, year=None),
-        sale("CAFÉ-RUSH 2", total=3, year=2005),
+        sale("CAFE\u0301-RUSH 2", total=3, year=2005),
         sale("Cafe Rush: Late Shift", total=4, jp_sales=None),
         sale("Solo", total=5),
         sale("Unknown Figures", total=None),
@@ -111,7 +114,7 @@ def test_franchises_are_ranked_by_their_joint_sales(spark):
     assert_same_rows(
         with_doubles(franchise_leaderboard(repaired(spark, sales))),
         [
-            (1, "Café Rush", 3, 4, date(1999, 1, 1), date(2005, 1, 1), 9.0, "CAFÉ-RUSH 2"),
+            (1, "Café Rush", 3, 4, date(1999, 1, 1), date(2005, 1, 1), 9.0, "CAFE\u0301-RUSH 2"),
             (2, "Solo", 1, 1, year, year, 5.0, "Solo"),
             (3, "Unknown Figures", 1, 1, year, year, None, "Unknown Figures"),
         ],
