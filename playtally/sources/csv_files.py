@@ -17,6 +17,9 @@ _DIALECT = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    # By default, a NUL character within quotes is swallowed and a line of 20,000 commas fails the job.
+    "charToEscapeQuoteEscaping": '"',
+    "maxColumns": "100000",
 }
 _DELIVERY = _DIALECT | {"header": "true", "recursiveFileLookup": "true"}
 _EXPORT = _DIALECT | {"header": "true", "lineSep": "\n", "multiLine": "true"}

@@ -28,6 +28,8 @@ LINES = {
     '1,"': (2, "1", None, None),
     '1,"""",c': (3, "1", '"', "c"),
     '5" disc,b,c': (3, '5" disc', "b", "c"),
+    '"\0,",b,c': (3, "\0,", "b", "c"),
+    "wide" + "," * 30_000: (30_001, "wide", None, None),
     "A,B,C": (3, "A", "B", "C"),
 }
 
@@ -64,7 +66,7 @@ def test_without_a_schema_the_header_names_the_columns(spark, sheet_dir, sheet):
 
 
 def test_an_export_keeps_everything_but_outer_white_space(spark, tmp_path):
-    kept = ['a,"b"', '"', '""', "\\", '\\"', "#x", "a\nb", "a\r\nb\rc", "\x01a\x00", "\xa0é🎲", "\ufeffx", "null", None]
+    kept = ['a,"b"', '"', '""', "\\", '\\"', "#x", "a\nb", "a\r\nb\rc", "\x01,\x00", "\xa0é🎲", "\ufeffx", "null", None]
     changed = {" a\t": "a", "": None, " \n": None}
     labels = {label: label for label in kept} | changed
     day = date(1, 1, 1)
