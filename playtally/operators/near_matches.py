@@ -1,34 +1,33 @@
-"""Link texts that are one typing error apart, without comparing pairs."""
+"""Link texts that are one typing error apart, without comparing pairs.
+
+What is left of a text when one position is deleted is called a remainder here, and position 0 stands for
+deleting nothing. Two texts differ by a replacement if the same position leaves the same remainder, and by an
+insertion if one is a remainder of the other. A remainder can be reached in only one way per position and
+letter of the alphabet, so no group that meets on one is ever large.
+"""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.sources.sizing import shuffle_partitions
 
+_BLOCK = 64
+
 
 def one_edit_links(texts: DataFrame, column: str) -> DataFrame:
     """Links, ``text`` and ``partner``, that connect all distinct texts within one edit of each other.
 
-    An edit inserts, deletes or replaces one code point and never touches an ASCII digit. Two texts differ
-    by a replacement if deleting the same position leaves the same remainder, and by an insertion if one is
-    a remainder of the other. Texts that meet in a remainder are all linked to one of them, so the links
-    grow with the texts and not with their pairs. A remainder can be met in only one way per position and
-    letter of the alphabet, which bounds every group.
+    An edit inserts, deletes or replaces one code point and never touches an ASCII digit. Texts that meet in a
+    remainder are all linked to one of them, so the links grow with the texts and not with their pairs.
     """
     # A fixed number of partitions, because Spark would size them for the texts and not for their remainders.
     partitions = shuffle_partitions(texts.sparkSession)
     texts = texts.select(F.col(column).alias("text"), F.xxhash64(column).alias("id")).repartition(partitions, "id")
-    text, position = F.col("text"), F.col("position")
+    text, position, meeting = F.col("text"), F.col("position"), Window.partitionBy("remainder")
 
     # Hashes keep the big shuffle narrow. A collision only lets a false candidate through to the exact step.
-    probes = (
-        texts.withColumn("position", F.explode(F.sequence(F.lit(0), F.length(text))))
-        .where((position == 0) | ~F.substring(text, position, 1).between("0", "9"))
-        .select("id", "position", F.xxhash64(_remainder(text, position)).alias("remainder"))
-    )
-    meeting = Window.partitionBy("remainder")
-    shared = probes.withColumn("shared", F.min("id").over(meeting) != F.max("id").over(meeting))
-    candidates = shared.where("shared").select("id", "position").join(texts, "id")
+    met = _hashed_remainders(texts).withColumn("met", F.min("id").over(meeting) != F.max("id").over(meeting))
+    candidates = met.where("met").select("id", "position").join(texts, "id")
 
     exact = candidates.withColumn("remainder", _remainder(text, position))
     shorter = F.min(F.when(position == 0, text)).over(meeting)
@@ -36,6 +35,38 @@ def one_edit_links(texts: DataFrame, column: str) -> DataFrame:
     return exact.select("text", F.coalesce(shorter, same_length).alias("partner")).where(text != F.col("partner"))
 
 
+def _hashed_remainders(texts: DataFrame) -> DataFrame:
+    """``id``, ``position`` and a hash of the ``remainder``, for position 0 and all that hold no digit.
+
+    A text is taken block by block, and what lies around a block is hashed once for all its positions. That
+    keeps a long text from being read in full for each of its characters. The whole text is hashed anew for each
+    block, cut as a remainder of that block would be.
+    """
+    text, start, block, offset = F.col("text"), F.col("start"), F.col("block"), F.col("offset")
+
+    def around(width: int) -> Column:
+        return F.xxhash64(F.left(text, start), F.substr(text, start + width + 1))
+
+    blocks = texts.withColumn("start", F.explode(F.sequence(F.lit(0), F.length(text), F.lit(_BLOCK)))).select(
+        "id",
+        "start",
+        F.substring(text, start + 1, _BLOCK).alias("block"),
+        around(_BLOCK).alias("around"),
+        F.xxhash64(around(_BLOCK - 1), F.substring(text, start + 1, _BLOCK - 1)).alias("whole"),
+    )
+    deletes = offset > 0
+    return (
+        blocks.withColumn("offset", F.explode(F.sequence(F.lit(0), F.length(block))))
+        .where(~(deletes & F.substring(block, offset, 1).between("0", "9")))
+        .select(
+            "id",
+            F.when(deletes, start + offset).otherwise(0).alias("position"),
+            F.when(deletes, F.xxhash64("around", _remainder(block, offset)))
+            .otherwise(F.col("whole"))
+            .alias("remainder"),
+        )
+    )
+
+
 def _remainder(text: Column, position: Column) -> Column:
-    """The text without the code point at ``position``; position 0 stands for the whole text."""
     return F.concat(F.left(text, position - 1), F.substr(text, position + 1))

@@ -61,8 +61,7 @@ def run_etl_with_reports(
 
 def _land(spark: SparkSession, job: EtlJob) -> DataFrame:
     _check_apart(spark, job.export, job.source)
-    if job.location:
-        _check_apart(spark, job.location, job.source)
+    _check_apart(spark, job.location or table_location(spark, job.table), job.source)
     typed = apply_types(ingest(spark, job.source, job.table, job.mode, job.location))
     _check_apart(spark, job.export, table_location(spark, job.table))
     return drop_incomplete(typed) if job.complete_rows_only else typed

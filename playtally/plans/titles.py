@@ -52,7 +52,8 @@ def franchise_leaderboard(sales: DataFrame) -> DataFrame:
 
     Sequels, subtitled entries, editions, bundles and translated names count under the name that
     `franchise_name` leaves, whatever its case, accents and punctuation. A series is shown as its title with
-    the most rows spells it. A title that stands alone is a series of one.
+    the most rows spells it. A title that stands alone is a series of one. To join misspelt titles as well,
+    pass the rows through `merge_spellings` first.
     """
     titles = (
         sales.where(present("name"))

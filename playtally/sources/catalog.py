@@ -1,4 +1,6 @@
-"""Parquet tables and views in the session's catalog."""
+"""Parquet tables in the session's catalog."""
+
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,27 +11,32 @@ MODES = ("ignore", "overwrite")
 
 
 def create_table(rows: DataFrame, name: str, mode: str = "ignore", location: str | None = None) -> None:
-    """Store ``rows`` as the Parquet table ``name``. If it exists, ``mode`` keeps or overwrites it.
+    """Store ``rows`` as the external Parquet table ``name``. If it exists, ``mode`` keeps or overwrites it.
 
-    The files go to ``location``, or else to the warehouse. A session without a lasting catalog forgets its
-    tables, so a finished write at ``location`` counts as an existing table and is registered again.
+    The files go to ``location``, or else to `table_location`. A session without a lasting catalog forgets its
+    tables, so a finished write in that folder counts as an existing table and is registered again.
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}, not {mode!r}")
     spark = rows.sparkSession
+    # The catalog would look for a relative path in the warehouse, unlike every reader and writer.
+    location = storage.absolute(spark, location or table_location(spark, name))
     if mode == "ignore":
         if spark.catalog.tableExists(name):
             return
-        if location and storage.is_complete(spark, location):
+        if storage.is_complete(spark, location):
             spark.catalog.createTable(name, path=location, source="parquet")
             return
-        if location and any(not child.startswith(("_", ".")) for child in storage.children(spark, location)):
+        if storage.children(spark, location):
             raise FileExistsError(f"{location} holds files but no finished table; use mode 'overwrite'")
-    options = storage.MARK_SUCCESS | ({"path": location} if location else {})
-    rows.write.options(**options).saveAsTable(name, format="parquet", mode=mode)
+    rows.write.options(**storage.MARK_SUCCESS).saveAsTable(name, format="parquet", mode=mode, path=location)
 
 
 def table_location(spark: SparkSession, name: str) -> str:
-    """The folder that holds the files of the table ``name``."""
-    description = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)", args={"name": name})
-    return description.where(F.col("col_name") == "Location").first()["data_type"]
+    """The folder that holds the table's files or, for a new table, its place in its database's folder."""
+    if spark.catalog.tableExists(name):
+        description = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)", args={"name": name})
+        return description.where(F.col("col_name") == "Location").first()["data_type"]
+    database, _, table = name.rpartition(".")
+    parent = spark.catalog.getDatabase(database or spark.catalog.currentDatabase()).locationUri
+    return f"{unquote(parent)}/{table.strip('`').lower()}"

@@ -13,12 +13,19 @@ def _open(spark: SparkSession, uri: str) -> tuple[JavaObject, JavaObject]:
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
 
 
+def absolute(spark: SparkSession, uri: str) -> str:
+    """The path in full, with its file system."""
+    system, path = _open(spark, uri)
+    return system.makeQualified(path).toString()
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly below ``folder``; none if it does not exist."""
+    """The names directly below ``folder``, but for those that Spark hides; none if it does not exist."""
     system, path = _open(spark, folder)
     if not system.exists(path):
         return []
-    return sorted(status.getPath().getName() for status in system.listStatus(path))
+    names = (status.getPath().getName() for status in system.listStatus(path))
+    return sorted(name for name in names if not name.startswith(("_", ".")))
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
@@ -29,15 +36,10 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 
 def overlap(spark: SparkSession, first: str, second: str) -> bool:
     """Whether two paths are the same or one lies inside the other."""
-    shorter, longer = sorted((_qualified(spark, first), _qualified(spark, second)), key=len)
+    shorter, longer = sorted((absolute(spark, uri).rstrip("/") + "/" for uri in (first, second)), key=len)
     return longer.startswith(shorter)
 
 
-def _qualified(spark: SparkSession, uri: str) -> str:
-    system, path = _open(spark, uri)
-    return system.makeQualified(path).toString().rstrip("/") + "/"
-
-
 def make_folder(spark: SparkSession, folder: str) -> None:
     """Create ``folder`` and its parents unless they exist."""
     system, path = _open(spark, folder)

@@ -43,7 +43,7 @@ def _arrivals(spark: SparkSession, stage: Callable[[str], None], instalments: in
     staged, inbox = f"{folder}/staged", f"{folder}/inbox"
     stage(staged)
     storage.make_folder(spark, inbox)
-    waiting = [name for name in storage.children(spark, staged) if not name.startswith(("_", "."))]
+    waiting = storage.children(spark, staged)
     for instalment in range(instalments):
         for name in waiting[instalment::instalments]:
             storage.move(spark, f"{staged}/{name}", f"{inbox}/{name}")

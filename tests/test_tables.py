@@ -1,5 +1,6 @@
 """Catalog tables, versioned tables and scratch space."""
 
+import os
 from pathlib import Path
 from unittest.mock import MagicMock
 
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from playtally.operators.totals import sum_by
 from playtally.sources import storage
-from playtally.sources.catalog import create_table
+from playtally.sources.catalog import MODES, create_table, table_location
 from playtally.sources.scratch import new_folder, unique_name
 from playtally.sources.versioned import VersionedTable
 from tests.compare import assert_same_rows
@@ -30,14 +31,24 @@ def test_an_existing_table_is_kept_unless_overwritten(spark, tmp_path, external)
     assert spark.table(name).count() == 5
 
 
-def test_a_table_that_the_catalog_forgot_is_registered_again(spark, tmp_path):
-    name, location = unique_name("numbers"), str(tmp_path / "table")
+@pytest.mark.parametrize("spell", [str, os.path.relpath, lambda _: None], ids=["absolute", "relative", "warehouse"])
+def test_a_table_that_the_catalog_forgot_is_registered_again(spark, tmp_path, spell):
+    name, location = unique_name("numbers"), spell(tmp_path / "table")
     create_table(spark.range(3), name, location=location)
     spark.sql(f"DROP TABLE {name}")
     create_table(spark.range(5), name, location=location)
     assert spark.table(name).count() == 3
 
 
+def test_a_new_table_goes_to_the_folder_of_its_database(spark, tmp_path):
+    database = unique_name("shop")
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{tmp_path}/the shop'")
+    for mode in MODES:
+        create_table(spark.range(3), f"{database}.Numbers", mode)
+        assert table_location(spark, f"{database}.numbers") == f"file:{tmp_path}/the shop/numbers"
+        assert (tmp_path / "the shop/numbers/_SUCCESS").exists()
+
+
 def test_a_failed_creation_can_be_repeated(spark, tmp_path):
     name, location = unique_name("numbers"), str(tmp_path / "table")
     with pytest.raises(PySparkException):

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from playtally.functions.franchise import franchise_name
 from playtally.operators.components import connected_components
+from playtally.operators.near_matches import one_edit_links
 from playtally.operators.reshaping import with_doubles
 from playtally.plans.titles import franchise_leaderboard, variant_clusters
 from playtally.queries import titles
@@ -69,6 +70,18 @@ def test_clusters_of_odd_names(spark):
     assert_same_rows(variant_clusters(rows), clusters_by_brute_force(names))
 
 
+def test_an_edit_is_found_at_every_position_of_a_long_name(spark):
+    rng = random.Random(6)
+    pairs = []
+    for length in (64, 65, 129):
+        for index in range(length):
+            for replacement in ("", "z"):
+                name = "".join(rng.choices("abcdé🎲", k=length))
+                pairs.append((name, name[:index] + replacement + name[index + 1 :]))
+    links = one_edit_links(frame(spark, [(name,) for pair in pairs for name in pair], "name string"), "name")
+    assert set(map(frozenset, rows_of(links))) == set(map(frozenset, pairs))
+
+
 def test_clusters_of_the_sample_table(spark, data_dir):
     names = [name for (name,) in rows_of(landed_sales(spark, data_dir).select("name"))]
     assert_same_rows(titles.title_variant_clusters(spark, data_dir), clusters_by_brute_force(names))
