@@ -1,12 +1,14 @@
-"""The command line: run the batch job, load a watched folder, or run a ready-made query."""
+"""The command line: run the batch job, a streaming job or a ready-made query."""
 
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from dataclasses import fields
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from playtally.operators.reshaping import with_doubles
 from playtally.plans.etl import EtlJob, run_etl, run_etl_with_reports
 from playtally.plans.reports import ReportOptions
 from playtally.queries import (
@@ -21,12 +23,26 @@ from playtally.queries import (
     streams,
     titles,
 )
+from playtally.schema import LANDED_SCHEMA, REVISION_SCHEMA
 from playtally.session import get_session
 from playtally.sources.catalog import MODES
 from playtally.streaming.ingest import start_ingest
+from playtally.streaming.monitoring import DailyRevisions, RevisionAlerts
+from playtally.streaming.releases import CurrentReleases, TopTitles
+from playtally.streaming.totals import DimensionTotals, ReleasesPerYear
+
+_Settings = TypeVar("_Settings", EtlJob, ReportOptions)
 
 _QUERY_MODULES = (loading, curation, reports, quality, revisions, market, streams, estimates, models, titles)
 
+_STREAM_JOBS = {
+    "dimension_totals": DimensionTotals,
+    "releases_per_year": ReleasesPerYear,
+    "current_releases": CurrentReleases,
+    "daily_revisions": DailyRevisions,
+}
+_STREAM_JOBS_WITH_LANDED_TABLE = {"top_titles": TopTitles, "revision_alerts": RevisionAlerts}
+
 
 def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The public functions of the query modules, by name."""
@@ -38,7 +54,7 @@ def ready_made_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
-def _from_arguments(kind: type, arguments: argparse.Namespace):
+def _from_arguments(kind: type[_Settings], arguments: argparse.Namespace) -> _Settings:
     return kind(**{field.name: getattr(arguments, field.name) for field in fields(kind)})
 
 
@@ -56,10 +72,27 @@ def _watch(arguments: argparse.Namespace) -> None:
     start_ingest(get_session(), arguments.source, arguments.table, arguments.progress, **trigger).awaitTermination()
 
 
+def _stream(arguments: argparse.Namespace) -> None:
+    if arguments.job in _STREAM_JOBS_WITH_LANDED_TABLE and not arguments.landed:
+        raise SystemExit(f"playtally: error: {arguments.job} needs --landed")
+    spark = get_session()
+    if arguments.job in _STREAM_JOBS:
+        job = _STREAM_JOBS[arguments.job](spark, arguments.folder)
+    else:
+        landed = spark.read.schema(LANDED_SCHEMA).parquet(arguments.landed)
+        job = _STREAM_JOBS_WITH_LANDED_TABLE[arguments.job](spark, arguments.folder, landed)
+    # A revision has all the columns of a sales row, and each job reads only those that it needs.
+    job.catch_up(spark.readStream.schema(REVISION_SCHEMA).parquet(arguments.source))
+    _hand_out(with_doubles(job.result()), arguments.output)
+
+
 def _query(arguments: argparse.Namespace) -> None:
-    result = ready_made_queries()[arguments.name](get_session(), arguments.data_dir)
-    if arguments.output:
-        result.write.parquet(arguments.output)
+    _hand_out(ready_made_queries()[arguments.name](get_session(), arguments.data_dir), arguments.output)
+
+
+def _hand_out(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
     else:
         result.show(truncate=40)
 
@@ -94,11 +127,19 @@ def _parser() -> argparse.ArgumentParser:
     watch.add_argument("--progress", required=True, help="folder in which progress is saved")
     watch.add_argument("--every", help="keep running, such as every '1 minute'; by default, catch up and stop")
 
+    stream = commands.add_parser("stream", help="bring a streaming job up to date and give its result")
+    stream.set_defaults(run=_stream)
+    stream.add_argument("job", choices=[*_STREAM_JOBS, *_STREAM_JOBS_WITH_LANDED_TABLE])
+    stream.add_argument("--source", required=True, help="folder in which Parquet files of sales or revisions arrive")
+    stream.add_argument("--folder", required=True, help="folder for the job's progress and result")
+    stream.add_argument("--landed", help="Parquet folder of the landed sales, for top_titles and revision_alerts")
+
     query = commands.add_parser("query", help="run a ready-made query on a data folder")
     query.set_defaults(run=_query)
     query.add_argument("name", choices=ready_made_queries(), metavar="name", help="see the list command")
     query.add_argument("data_dir", help="folder with the sales tables")
-    query.add_argument("--output", help="new Parquet folder for the result; by default, print its first rows")
+    for command in (stream, query):
+        command.add_argument("--output", help="new Parquet folder for the result; by default, print its first rows")
 
     commands.add_parser("list", help="list the ready-made queries").set_defaults(run=_list)
     return parser

@@ -12,21 +12,23 @@ from playtally.functions.years import since_year
 from playtally.operators.reshaping import filter_late
 from playtally.schema import REGIONS
 
-# Keeps the weight of a release with next to no sales finite; in millions.
-_SIZE_FLOOR = 0.05
+# In millions. The floor keeps the weight of a release with next to no sales finite. Beyond the ceiling a
+# release gains no more influence, so one absurd figure cannot decide the fit.
+_SIZE_FLOOR, _SIZE_CEILING = 0.05, 10.0
 
 
 def fit(history: DataFrame, target: str) -> dict[str, float]:
     """What one copy sold in each other region adds to the ``target`` region; all 0 without history.
 
     This is weighted least squares through the origin. Errors grow with a release's size, so each row is
-    weighted by the inverse of it, which also keeps a few blockbusters from deciding the fit. Spark sums
-    the normal equations in one pass, and only those twelve numbers are collected.
+    weighted by the inverse of it. Spark sums the normal equations in one pass, and only those twelve
+    numbers are collected.
     """
     features = [region for region in REGIONS if region != target]
     values = {region: F.col(region).cast("double") for region in REGIONS}
-    # The weight is null for a row that lacks a region, which leaves it out of every sum.
-    weighted = history.withColumn("weight", 1 / (row_sum(map(F.abs, values.values())) + _SIZE_FLOOR))
+    # The size is null for a row that lacks a region, which leaves it out of every sum.
+    size = row_sum(map(F.abs, values.values())) + _SIZE_FLOOR
+    weighted = history.withColumn("weight", F.least(size, F.lit(_SIZE_CEILING)) / (size * size))
     moments = [
         F.coalesce(F.sum(F.col("weight") * values[first] * values[second]), F.lit(0.0))
         for first in features

@@ -1,7 +1,8 @@
 """From landed text to typed and repaired rows."""
 
-from functools import cache
+from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
@@ -17,12 +18,15 @@ from playtally.operators.top import top_k_per_group
 from playtally.schema import COLUMNS, MEASURES, REGIONS, RELEASE_KEY, SALES_TYPE
 
 
-@cache
-def column_parsers(sales_type: DecimalType = SALES_TYPE) -> dict[str, Column]:
-    """The expression that reads each landed column other than the labels.
+def column_parsers(landed: DataFrame, sales_type: DecimalType = SALES_TYPE) -> dict[str, Column]:
+    """The expression that reads each of the table's rank, year and sales columns."""
+    parsers = _all_parsers(landed.sparkSession.sparkContext, sales_type)
+    return {name: parser for name, parser in parsers.items() if name in landed.columns}
 
-    They are built once, because that takes over a thousand calls to the JVM.
-    """
+
+@lru_cache(maxsize=4)
+def _all_parsers(_: SparkContext, sales_type: DecimalType) -> dict[str, Column]:
+    """Built once per Spark application, because that takes over a thousand calls to the JVM."""
     sales = {measure: to_decimal(F.col(measure), sales_type) for measure in MEASURES}
     return {"rank": to_int(F.col("rank")), "year": to_date(F.col("year"))} | sales
 
@@ -31,9 +35,10 @@ def apply_types(landed: DataFrame, sales_type: DecimalType = SALES_TYPE) -> Data
     """Read rank, year and sales from their text. An unreadable value becomes null; no row is lost.
 
     Columns that are still named as in a file's header, such as ``NA_Sales``, get their lower-case names.
+    The table need not have all eleven, and any others pass through.
     """
-    renamed = landed.withColumnsRenamed({name: name.lower() for name in landed.columns if not name.islower()})
-    return renamed.withColumns(column_parsers(sales_type))
+    renamed = landed.toDF(*(name.lower() if name.lower() in COLUMNS else name for name in landed.columns))
+    return renamed.withColumns(column_parsers(renamed, sales_type))
 
 
 def drop_incomplete(typed: DataFrame) -> DataFrame:

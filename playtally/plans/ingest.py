@@ -40,9 +40,9 @@ def judge_lines(data_lines: DataFrame) -> DataFrame:
     The verdict is the first that applies of ``wrong_field_count``, ``unreadable_value``, ``missing_value``
     and ``accepted``.
     """
-    parsers = column_parsers()
-    first_empty = F.coalesce(*(F.when(F.isnull(name), name) for name in COLUMNS))
     fields = split_lines(data_lines, "line", LANDED_SCHEMA)
+    parsers = column_parsers(fields)
+    first_empty = F.coalesce(*(F.when(F.isnull(name), name) for name in COLUMNS))
     typed = fields.withColumns({"_text": F.struct(*parsers), "_empty": first_empty}).withColumns(parsers)
 
     unreadable = F.coalesce(*(F.when(F.isnotnull(f"_text.{name}") & F.isnull(name), name) for name in parsers))

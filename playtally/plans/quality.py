@@ -16,7 +16,7 @@ from playtally.schema import COLUMNS, LABELS, MEASURES, PUBLISHED_SCHEMA, REGION
 
 def schema_report(landed: DataFrame) -> DataFrame:
     """Per column: its landed and target type, and how many values are null or would be lost by typing."""
-    source_types, parsers = dict(landed.dtypes), column_parsers()
+    source_types, parsers = dict(landed.dtypes), column_parsers(landed)
     rows = F.count("*")
     columns = [
         F.struct(
@@ -34,7 +34,7 @@ def schema_report(landed: DataFrame) -> DataFrame:
 
 def unreadable_values(landed: DataFrame) -> DataFrame:
     """Every text that typing turns into null, with its ``column_name`` and ``row_count``."""
-    lost = {name: F.when(F.isnull(parsed), F.col(name)) for name, parsed in column_parsers().items()}
+    lost = {name: F.when(F.isnull(parsed), F.col(name)) for name, parsed in column_parsers(landed).items()}
     values = landed.withColumns(lost).unpivot([], list(lost), "column_name", "text")
     return values.where(F.isnotnull("text")).groupBy("column_name", "text").agg(F.count("*").alias("row_count"))
 

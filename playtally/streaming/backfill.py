@@ -18,6 +18,7 @@ from playtally.streaming.job import StreamJob
 
 def backfill(job: StreamJob, rows: DataFrame, instalments: int = 2) -> DataFrame:
     """Stream all ``rows`` through a new ``job``, in no particular order, and return its result."""
+    rows = rows.select(*job.input_columns)
 
     def stage(folder: str) -> None:
         dealt = rows.withColumn("instalment", F.floor(F.rand(seed=0) * instalments))

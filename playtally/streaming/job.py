@@ -1,7 +1,7 @@
 """What the streaming jobs have in common."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +26,7 @@ class StreamJob(ABC):
     give the same outcome when it sees a batch twice.
     """
 
+    input_columns: Sequence[str]
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -46,7 +47,8 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, **trigger: str | bool) -> StreamingQuery:
         """Start or resume. ``trigger`` is as for ``DataStreamWriter.trigger``."""
-        writer = self.changes(stream).writeStream.outputMode(self.output_mode).foreachBatch(self.store)
+        changes = self.changes(stream.select(*self.input_columns))
+        writer = changes.writeStream.outputMode(self.output_mode).foreachBatch(self.store)
         if trigger:
             writer = writer.trigger(**trigger)
         # The query copies the session's settings as it starts.

@@ -3,11 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playtally.functions.measures import row_sum
 from playtally.operators.joins import left_join
 from playtally.operators.totals import sum_by
-from playtally.plans.cleaning import clean
+from playtally.plans.cleaning import apply_types, clean
 from playtally.plans.revisions import is_delete
-from playtally.schema import RELEASE_KEY
+from playtally.schema import REGIONS, RELEASE_KEY
 from playtally.sources.sizing import measured
 from playtally.sources.versioned import VersionedTable
 from playtally.streaming.job import StreamJob, first_sightings
@@ -22,6 +23,8 @@ class DailyRevisions(StreamJob):
     There is no watermark: it would drop the very revisions that ``late_count`` is there to count.
     """
 
+    input_columns = ("revision_id", "revised_at", "received_at", "change_kind", "platform")
+
     def __init__(self, spark: SparkSession, folder: str, late_after_hours: int = 24) -> None:
         super().__init__(spark, folder)
         self._late_after_hours = late_after_hours
@@ -54,6 +57,8 @@ class DailyRevisions(StreamJob):
 class RevisionAlerts(StreamJob):
     """One ``alert`` for each revision that names no release, has no total, or lowers the landed total."""
 
+    input_columns = ("revision_id", "change_kind", *RELEASE_KEY, *REGIONS)
+
     def __init__(self, spark: SparkSession, folder: str, landed: DataFrame) -> None:
         super().__init__(spark, folder)
         self._landed_totals = clean(landed).groupBy(*RELEASE_KEY).agg(F.max("global_sales").alias("landed_total"))
@@ -64,7 +69,7 @@ class RevisionAlerts(StreamJob):
         self._alerts = VersionedTable(spark, f"{folder}/alerts", schema)
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        restated = clean(stream.where(~is_delete())).withColumnRenamed("global_sales", "revised_total")
+        restated = apply_types(stream.where(~is_delete())).withColumn("revised_total", row_sum(REGIONS))
         return first_sightings(restated.select("revision_id", *RELEASE_KEY, "revised_total"))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:

@@ -20,22 +20,23 @@ from playtally.sources.versioned import VersionedTable
 from playtally.streaming.job import StreamJob
 
 
-def _revision_table(spark: SparkSession, folder: str) -> VersionedTable:
-    return VersionedTable(spark, f"{folder}/releases", REVISION_SCHEMA, latest_revisions)
-
-
-class CurrentReleases(StreamJob):
-    """Each release's figures according to its latest revision. A batch writes only the releases it names."""
+class _ReleaseJob(StreamJob):
+    """A job that keeps each release's latest revision in a table, and so needs no streaming state."""
 
+    input_columns = REVISION_SCHEMA.names
     output_mode = "append"
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._releases = _revision_table(spark, folder)
+        self._releases = VersionedTable(spark, f"{folder}/releases", REVISION_SCHEMA, latest_revisions)
 
     def changes(self, stream: DataFrame) -> DataFrame:
         return keyed(stream)
 
+
+class CurrentReleases(_ReleaseJob):
+    """Each release's figures according to its latest revision. A batch writes only the releases it names."""
+
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self._releases.add(latest_revisions(batch), batch_id)
 
@@ -44,7 +45,7 @@ class CurrentReleases(StreamJob):
         return current.select(*RELEASE_KEY, "revision_id", "year", "genre", "publisher", "global_sales")
 
 
-class TopTitles(StreamJob):
+class TopTitles(_ReleaseJob):
     """The all-time top titles of a landed table, published anew after each batch of revisions.
 
     The landed titles' totals are stored once. A batch recomputes only the titles that it names, and as
@@ -52,14 +53,11 @@ class TopTitles(StreamJob):
     title may move up, so the top is then picked anew from all stored totals.
     """
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, folder: str, landed: DataFrame, k: int = TOP) -> None:
         super().__init__(spark, folder)
         self._landed = apply_types(landed).where(present("name"))
         self._k = k
         title = "name string, total_sales decimal(38,2)"
-        self._releases = _revision_table(spark, folder)
         self._landed_titles = VersionedTable(spark, f"{folder}/landed_titles", title)
         self._revised_titles = VersionedTable(
             spark, f"{folder}/revised_titles", f"{title}, has_rows boolean, batch_id bigint", self._newest
@@ -71,9 +69,6 @@ class TopTitles(StreamJob):
         columns = ("total_sales", "has_rows", "batch_id")
         return titles.groupBy("name").agg(*(F.max_by(column, "batch_id").alias(column) for column in columns))
 
-    def changes(self, stream: DataFrame) -> DataFrame:
-        return keyed(stream)
-
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if not self._landed_titles.live_folders():
             self._landed_titles.replace(self._landed_totals())

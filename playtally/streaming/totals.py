@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from playtally.functions.measures import group_total
 from playtally.functions.predicates import present
+from playtally.functions.years import truncate_to_year
 from playtally.operators.reshaping import by_dimension
 from playtally.operators.totals import sum_by
-from playtally.plans.cleaning import apply_types, clean
+from playtally.plans.cleaning import apply_types
 from playtally.schema import REGIONS
 from playtally.sources.versioned import VersionedTable
 from playtally.streaming.job import StreamJob, first_sightings
@@ -17,6 +18,7 @@ class DimensionTotals(StreamJob):
     """The rows and the total sales of every publisher, platform and genre. A batch stores only what it changed."""
 
     dimensions = ("publisher", "platform", "genre")
+    input_columns = (*dimensions, *REGIONS)
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
@@ -48,6 +50,8 @@ class DimensionTotals(StreamJob):
 class ReleasesPerYear(StreamJob):
     """The exact number of distinct titles of each release year. A batch stores how many it added."""
 
+    input_columns = ("name", "year")
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self._counts = VersionedTable(spark, f"{folder}/counts", "year date, games_released bigint", self._add_up)
@@ -57,7 +61,8 @@ class ReleasesPerYear(StreamJob):
         return sum_by(counts, ["year"], {"games_released": "games_released"})
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        return first_sightings(clean(stream).where(present("name")).select("year", "name"))
+        titles = apply_types(stream).where(present("name"))
+        return first_sightings(titles.withColumn("year", truncate_to_year(F.col("year"))))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self._counts.add(batch.groupBy("year").agg(F.count("*").alias("games_released")), batch_id)

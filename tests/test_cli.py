@@ -4,8 +4,10 @@ import pytest
 
 from playtally.cli import main, ready_made_queries
 from playtally.plans.reports import REPORT_NAMES
+from playtally.schema import LANDED_SCHEMA
 from playtally.sources.scratch import unique_name
 from tests.compare import rows_of
+from tests.samples import sale, write_parquet
 
 
 def test_etl_writes_the_export_and_the_reports(spark, sheet_dir, tmp_path):
@@ -21,6 +23,20 @@ def test_watch_catches_up_and_stops(spark, sheet_dir, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/table").count() == 10
 
 
+def test_stream_resumes_between_calls(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    for count, name in enumerate(["A", "B"], 1):
+        write_parquet(tmp_path / f"in/{name}.parquet", [sale("A"), sale(name)], LANDED_SCHEMA)
+        folders = ["--source", f"{tmp_path}/in", "--folder", f"{tmp_path}/job", "--output", f"{tmp_path}/{name}"]
+        main(["stream", "releases_per_year", *folders])
+        assert spark.read.parquet(f"{tmp_path}/{name}").first().games_released == count
+
+
+def test_a_stream_that_needs_the_landed_table_says_so():
+    with pytest.raises(SystemExit, match="--landed"):
+        main(["stream", "top_titles", "--source", "in", "--folder", "job"])
+
+
 def test_query_prints_or_stores_its_result(spark, data_dir, tmp_path, capsys):
     main(["query", "top_platforms", data_dir])
     assert "platform_total_sales" in capsys.readouterr().out

@@ -91,6 +91,12 @@ def test_an_exact_relation_is_recovered_from_the_older_releases_alone(spark):
     assert_same_rows(result.select("name", "estimated_eu_sales"), [("New", 4.0), ("Refunds", 0.0)])
 
 
+def test_one_absurd_figure_does_not_decide_the_fit(spark):
+    ordinary = [sale("Old", total=4, eu_sales=2)] * 500
+    coefficients = regional_sales.fit(repaired(spark, [*ordinary, sale("Typo", total="1e15")]), "eu_sales")
+    assert coefficients["na_sales"] == pytest.approx(0.5, abs=0.01)
+
+
 def test_estimated_years_beat_the_median_on_held_out_rows(spark, larger_data_dir):
     sales = repaired_sales(spark, larger_data_dir).withColumn("true_year", F.year("year"))
     hidden = sales.withColumn("year", F.when(F.xxhash64("name") > 0, F.col("year")))
