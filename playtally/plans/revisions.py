@@ -52,7 +52,11 @@ def apply_revisions(landed: DataFrame, revisions: DataFrame) -> DataFrame:
 
 
 def merge_revisions(table: VersionedTable, revisions: DataFrame) -> None:
-    """Apply the feed to a stored landed table, which stays as it was until the merge is complete."""
+    """Apply the feed to a stored landed table, which stays as it was until the merge is complete.
+
+    Pass the whole feed so far. The table does not remember when its rows were revised, so a late revision
+    merged on its own would replace a newer one; the streaming jobs are there for a feed that comes in pieces.
+    """
     table.replace(apply_revisions(table.read(), revisions))
 
 

@@ -1,5 +1,8 @@
 """The command line."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from playtally.cli import main, ready_made_queries
@@ -49,6 +52,11 @@ def test_list_gives_one_line_per_query(capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(ready_made_queries())
 
 
+def test_every_query_is_documented():
+    catalogue = (Path(__file__).parents[1] / "docs/queries.md").read_text()
+    assert re.findall(r"^\| `(\w+)`", catalogue, re.MULTILINE) == list(ready_made_queries())
+
+
 def test_an_unknown_query_is_refused():
     with pytest.raises(SystemExit):
         main(["query", "typed_sales", "anywhere"])
