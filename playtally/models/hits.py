@@ -1,7 +1,8 @@
 """How likely a release is to become a hit, judging by its platform, genre and publisher.
 
 The model is naive Bayes. Each label moves the overall odds of a hit by as much as its own record differs
-from them. A short record is pulled towards the overall rate, and a null or unseen label moves nothing.
+from them. A short record is pulled towards that of all the rare labels together, because an unknown publisher
+fares like other small ones and not like the market. Null and unseen labels get just that.
 """
 
 from collections.abc import Mapping
@@ -10,17 +11,20 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtally.functions.measures import row_sum
 from playtally.functions.years import since_year
 from playtally.operators.joins import left_join
-from playtally.operators.reshaping import filter_late
+from playtally.operators.reshaping import filter_late, stack_tables
 from playtally.operators.totals import summarise_dimensions
 
 FEATURES = ("platform", "genre", "publisher")
-# A label's own record outweighs the overall rate once it has this many releases.
+# A label is rare, and its own record is outweighed, until it has this many releases.
 _PRIOR_RELEASES = 20
 
 
+def _smoothed(hits: Column | int, releases: Column | int, prior: float) -> Column | float:
+    return (hits + _PRIOR_RELEASES * prior) / (releases + _PRIOR_RELEASES)
+
+
 def _log_odds(rate: Column) -> Column:
     return F.log(rate) - F.log1p(-rate)
 
@@ -29,30 +33,41 @@ def _log_odds(rate: Column) -> Column:
 class HitModel:
     """The overall hit rate, and for each feature a stored table of its labels' ``hits`` and ``releases``.
 
-    The tables stay distributed, because the number of publishers grows with the data.
+    ``rare_rates`` holds the hit rate of each feature's rare labels. The tables stay distributed, because the
+    number of publishers grows with the data.
     """
 
     base_rate: float
+    rare_rates: Mapping[str, float]
     records: Mapping[str, DataFrame]
 
     def predict(self, releases: DataFrame) -> DataFrame:
         """Add ``hit_probability``."""
         base = _log_odds(F.lit(self.base_rate))
-        rate = (F.col("hits") + _PRIOR_RELEASES * self.base_rate) / (F.col("releases") + _PRIOR_RELEASES)
-        scored = releases
+        scored = releases.withColumn("_log_odds", base)
         for feature, record in self.records.items():
-            shifts = record.select(feature, (_log_odds(rate) - base).alias(f"_{feature}_shift"))
-            scored = left_join(scored, shifts, [feature], stored=True)
-        log_odds = base + row_sum(F.coalesce(f"_{feature}_shift", F.lit(0.0)) for feature in self.records)
-        return scored.select(*releases.columns, (1 / (1 + F.exp(-log_odds))).alias("hit_probability"))
+            prior = self.rare_rates[feature]
+            rates = record.select(feature, _smoothed(F.col("hits"), F.col("releases"), prior).alias("_rate"))
+            moved = F.col("_log_odds") + _log_odds(F.coalesce("_rate", F.lit(prior))) - base
+            scored = left_join(scored, rates, [feature], stored=True).withColumn("_log_odds", moved).drop("_rate")
+        return scored.withColumn("hit_probability", 1 / (1 + F.exp(-F.col("_log_odds")))).drop("_log_odds")
 
 
 def fit(history: DataFrame) -> HitModel:
     """Learn from the rows whose ``is_hit`` is known, in one scan."""
     counts = F.count_if("is_hit").alias("hits"), F.count("is_hit").alias("releases")
     records = summarise_dimensions(history, FEATURES, ["is_hit"], *counts)
-    hits, releases = records["genre"].agg(F.sum("hits"), F.sum("releases")).first()
-    return HitModel(((hits or 0) + 1) / ((releases or 0) + 2), records)
+    pools = (
+        stack_tables({feature: record.drop(feature) for feature, record in records.items()}, "feature")
+        .groupBy("feature", (F.col("releases") < _PRIOR_RELEASES).alias("is_rare"))
+        .agg(F.sum("hits").alias("hits"), F.sum("releases").alias("releases"))
+        .collect()
+    )
+    # Every feature's pools cover all the rows once.
+    everything = [pool for pool in pools if pool.feature == FEATURES[0]]
+    base_rate = (sum(pool.hits for pool in everything) + 1) / (sum(pool.releases for pool in everything) + 2)
+    rare_rates = {pool.feature: _smoothed(pool.hits, pool.releases, base_rate) for pool in pools if pool.is_rare}
+    return HitModel(base_rate, dict.fromkeys(FEATURES, base_rate) | rare_rates, records)
 
 
 def backtest(sales: DataFrame, split_year: int, hit_sales: float = 1) -> DataFrame:

@@ -1,5 +1,6 @@
 """Parquet tables in the session's catalog."""
 
+import logging
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,8 @@ from playtally.sources import storage
 
 MODES = ("ignore", "overwrite")
 
+_log = logging.getLogger(__name__)
+
 
 def create_table(rows: DataFrame, name: str, mode: str = "ignore", location: str | None = None) -> None:
     """Store ``rows`` as the external Parquet table ``name``. If it exists, ``mode`` keeps or overwrites it.
@@ -22,10 +25,10 @@ def create_table(rows: DataFrame, name: str, mode: str = "ignore", location: str
     # The catalog would look for a relative path in the warehouse, unlike every reader and writer.
     location = storage.absolute(spark, location or table_location(spark, name))
     if mode == "ignore":
-        if spark.catalog.tableExists(name):
-            return
-        if storage.is_complete(spark, location):
+        if not spark.catalog.tableExists(name) and storage.is_complete(spark, location):
             spark.catalog.createTable(name, path=location, source="parquet")
+        if spark.catalog.tableExists(name):
+            _log.warning("Table %s exists and is kept; the new rows are not loaded.", name)
             return
         if storage.children(spark, location):
             raise FileExistsError(f"{location} holds files but no finished table; use mode 'overwrite'")

@@ -22,11 +22,12 @@ def failing(rows, column):
 
 
 @pytest.mark.parametrize("external", [True, False])
-def test_an_existing_table_is_kept_unless_overwritten(spark, tmp_path, external):
+def test_an_existing_table_is_kept_unless_overwritten(spark, tmp_path, caplog, external):
     name, location = unique_name("numbers"), str(tmp_path / "table") if external else None
     create_table(spark.range(3), name, location=location)
     create_table(spark.range(5), name, location=location)
     assert spark.table(name).count() == 3
+    assert "is kept" in caplog.text
     create_table(spark.range(5), name, "overwrite", location)
     assert spark.table(name).count() == 5
 
