@@ -4,6 +4,7 @@ import argparse
 import inspect
 from collections.abc import Callable, Sequence
 from dataclasses import fields
+from datetime import UTC, datetime
 from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +27,7 @@ from playtally.queries import (
 from playtally.schema import LANDED_SCHEMA, REVISION_SCHEMA
 from playtally.session import get_session
 from playtally.sources.catalog import MODES
+from playtally.sources.watched import folder_watcher
 from playtally.streaming.ingest import start_ingest
 from playtally.streaming.monitoring import DailyRevisions, RevisionAlerts
 from playtally.streaming.releases import CurrentReleases, TopTitles
@@ -63,8 +65,10 @@ def _etl(arguments: argparse.Namespace) -> None:
     if arguments.reports is None:
         run_etl(spark, job)
         return
+    folder = f"{arguments.reports}/{datetime.now(UTC):%Y%m%dT%H%M%SZ}"
     for name, report in run_etl_with_reports(spark, job, _from_arguments(ReportOptions, arguments)).items():
-        report.write.parquet(f"{arguments.reports}/{name}", mode="overwrite")
+        report.write.parquet(f"{folder}/{name}")
+    print(f"Reports are in {folder}")
 
 
 def _watch(arguments: argparse.Namespace) -> None:
@@ -82,7 +86,7 @@ def _stream(arguments: argparse.Namespace) -> None:
         landed = spark.read.schema(LANDED_SCHEMA).parquet(arguments.landed)
         job = _STREAM_JOBS_WITH_LANDED_TABLE[arguments.job](spark, arguments.folder, landed)
     # A revision has all the columns of a sales row, and each job reads only those that it needs.
-    job.catch_up(spark.readStream.schema(REVISION_SCHEMA).parquet(arguments.source))
+    job.catch_up(folder_watcher(spark, REVISION_SCHEMA).parquet(arguments.source))
     _hand_out(with_doubles(job.result()), arguments.output)
 
 
@@ -114,7 +118,7 @@ def _parser() -> argparse.ArgumentParser:
     etl.add_argument("--location", help="folder for the landed table's files")
     etl.add_argument("--mode", choices=MODES, default="ignore", help="what to do if the landed table exists")
     etl.add_argument("--complete-rows-only", action="store_true", help="leave out rows that lack a value")
-    etl.add_argument("--reports", help="folder for the fifteen reports, one Parquet subfolder each")
+    etl.add_argument("--reports", help="folder in which each run adds its fifteen reports as Parquet")
     options = etl.add_argument_group("report options")
     for field in fields(ReportOptions):
         flag = f"--{field.name.replace('_', '-')}"

@@ -30,7 +30,7 @@ def create_table(rows: DataFrame, name: str, mode: str = "ignore", location: str
         if spark.catalog.tableExists(name):
             _log.warning("Table %s exists and is kept; the new rows are not loaded.", name)
             return
-        if storage.children(spark, location):
+        if storage.children(spark, location, skip=("_temporary",)):
             raise FileExistsError(f"{location} holds files but no finished table; use mode 'overwrite'")
     rows.write.options(**storage.MARK_SUCCESS).saveAsTable(name, format="parquet", mode=mode, path=location)
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from playtally.functions.labels import trim_to_null
+from playtally.sources.watched import folder_watcher
 
 _DIALECT = {
     "quote": '"',
@@ -32,9 +33,9 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     return _drop_cut_off_quote(spark.read.options(**_DELIVERY).csv(path, schema=schema))
 
 
-def watch_csv(spark: SparkSession, path: str, schema: StructType, **options: str) -> DataFrame:
-    """The rows of `read_csv` as a stream. ``options`` such as ``maxFilesPerTrigger`` go to the source."""
-    return _drop_cut_off_quote(spark.readStream.options(**_DELIVERY, **options).csv(path, schema=schema))
+def watch_csv(spark: SparkSession, path: str, schema: StructType, files_per_batch: int) -> DataFrame:
+    """The rows of `read_csv` as a stream, which works off a backlog ``files_per_batch`` files at a time."""
+    return _drop_cut_off_quote(folder_watcher(spark, schema, files_per_batch).options(**_DELIVERY).csv(path))
 
 
 def split_lines(lines: DataFrame, column: str, schema: StructType) -> DataFrame:

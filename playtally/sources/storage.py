@@ -19,13 +19,13 @@ def absolute(spark: SparkSession, uri: str) -> str:
     return system.makeQualified(path).toString()
 
 
-def children(spark: SparkSession, folder: str) -> list[str]:
-    """The names directly below ``folder``, but for those that Spark hides; none if it does not exist."""
+def children(spark: SparkSession, folder: str, skip: tuple[str, ...] = ("_", ".")) -> list[str]:
+    """The names directly below ``folder``, if it exists, but for those that start with one of ``skip``."""
     system, path = _open(spark, folder)
     if not system.exists(path):
         return []
     names = (status.getPath().getName() for status in system.listStatus(path))
-    return sorted(name for name in names if not name.startswith(("_", ".")))
+    return sorted(name for name in names if not name.startswith(skip))
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:

@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 
 from playtally.sources import storage
 
+Combine = Callable[[DataFrame], DataFrame]
+
 _FOLDER_NAME = re.compile(r"(\d{10})-(snapshot|changes)-[0-9a-f]+")
 
 
@@ -30,19 +32,21 @@ class VersionedTable:
 
     ``combine`` folds a snapshot and later changes into the table's rows, for instance by keeping the
     newest row of each key. It must give the same result whether it is applied once or in stages.
+    Without it, changes are simply further rows.
     """
 
     spark: SparkSession
     root: str
     schema: StructType | str
-    combine: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    combine: Combine | None = None
     snapshot_every: int = 20
 
     def read(self) -> DataFrame:
         """The table as it is now; empty if nothing has been written."""
         versions = self._live_versions()
         rows = self._scan([version.path for version in versions])
-        return rows if all(version.is_snapshot for version in versions) else self.combine(rows)
+        has_changes = any(not version.is_snapshot for version in versions)
+        return self.combine(rows) if self.combine and has_changes else rows
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. They may be derived from `read`."""

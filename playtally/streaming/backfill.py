@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from playtally.sources import storage
 from playtally.sources.line_archive import restore_parts
 from playtally.sources.scratch import new_folder
+from playtally.sources.watched import folder_watcher
 from playtally.streaming.ingest import read_ingested, start_ingest
 from playtally.streaming.job import StreamJob
 
@@ -24,9 +25,8 @@ def backfill(job: StreamJob, rows: DataFrame, instalments: int = 2) -> DataFrame
         dealt = rows.withColumn("instalment", F.floor(F.rand(seed=0) * instalments))
         dealt.write.partitionBy("instalment").parquet(folder)
 
-    reader = job.spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true")
     for inbox in _arrivals(job.spark, stage, instalments):
-        job.catch_up(reader.parquet(inbox))
+        job.catch_up(folder_watcher(job.spark, rows.schema).parquet(inbox))
     return job.result()
 
 

@@ -6,17 +6,23 @@ from pyspark.sql.streaming import StreamingQuery
 from playtally.plans.cleaning import clean
 from playtally.schema import LANDED_SCHEMA, REPAIRED_SCHEMA
 from playtally.sources.csv_files import watch_csv
+from playtally.sources.watched import FILES_PER_BATCH
 
 
 def start_ingest(
-    spark: SparkSession, watched: str, table: str, progress: str, **trigger: str | bool
+    spark: SparkSession,
+    watched: str,
+    table: str,
+    progress: str,
+    files_per_batch: int = FILES_PER_BATCH,
+    **trigger: str | bool,
 ) -> StreamingQuery:
     """Append the repaired rows of every CSV file that arrives in ``watched`` to the Parquet folder ``table``.
 
     ``progress`` records the files that have been read, and the table logs the files that each batch added,
     so every line is loaded exactly once across restarts. ``trigger`` is as for ``DataStreamWriter.trigger``.
     """
-    writer = clean(watch_csv(spark, watched, LANDED_SCHEMA)).writeStream
+    writer = clean(watch_csv(spark, watched, LANDED_SCHEMA, files_per_batch)).writeStream
     if trigger:
         writer = writer.trigger(**trigger)
     return writer.start(table, format="parquet", outputMode="append", checkpointLocation=progress)

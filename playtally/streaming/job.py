@@ -7,6 +7,9 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
+
+from playtally.sources.versioned import Combine, VersionedTable
 
 # No row is ever too late for these jobs, so their state only grows. RocksDB keeps it off the heap, and
 # saves just each batch's changes to the checkpoint.
@@ -28,11 +31,15 @@ class StreamJob(ABC):
 
     input_columns: Sequence[str]
     output_mode = "update"
+    snapshot_every = 20
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
 
+    def _table(self, name: str, schema: StructType | str, combine: Combine | None = None) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, combine, self.snapshot_every)
+
     @abstractmethod
     def changes(self, stream: DataFrame) -> DataFrame:
         """The streaming plan."""

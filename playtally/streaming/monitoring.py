@@ -10,7 +10,6 @@ from playtally.plans.cleaning import apply_types, clean
 from playtally.plans.revisions import is_delete
 from playtally.schema import REGIONS, RELEASE_KEY
 from playtally.sources.sizing import measured
-from playtally.sources.versioned import VersionedTable
 from playtally.streaming.job import StreamJob, first_sightings
 
 _DAY = ("day", "platform")
@@ -29,7 +28,7 @@ class DailyRevisions(StreamJob):
         super().__init__(spark, folder)
         self._late_after_hours = late_after_hours
         schema = "day date, platform string, revision_count bigint, delete_count bigint, late_count bigint"
-        self._counts = VersionedTable(spark, f"{folder}/counts", schema, self._add_up)
+        self._counts = self._table("counts", schema, self._add_up)
 
     @staticmethod
     def _add_up(counts: DataFrame) -> DataFrame:
@@ -66,7 +65,7 @@ class RevisionAlerts(StreamJob):
             "revision_id bigint, name string, platform string, alert string, "
             "revised_total decimal(21,2), landed_total decimal(21,2)"
         )
-        self._alerts = VersionedTable(spark, f"{folder}/alerts", schema)
+        self._alerts = self._table("alerts", schema)
 
     def changes(self, stream: DataFrame) -> DataFrame:
         restated = apply_types(stream.where(~is_delete())).withColumn("revised_total", row_sum(REGIONS))

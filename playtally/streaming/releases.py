@@ -16,7 +16,6 @@ from playtally.plans.cleaning import apply_types, clean
 from playtally.plans.reports import TOP
 from playtally.plans.revisions import is_delete, keyed, latest_revisions
 from playtally.schema import REGIONS, RELEASE_KEY, REVISION_SCHEMA
-from playtally.sources.versioned import VersionedTable
 from playtally.streaming.job import StreamJob
 
 
@@ -28,7 +27,7 @@ class _ReleaseJob(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._releases = VersionedTable(spark, f"{folder}/releases", REVISION_SCHEMA, latest_revisions)
+        self._releases = self._table("releases", REVISION_SCHEMA, latest_revisions)
 
     def changes(self, stream: DataFrame) -> DataFrame:
         return keyed(stream)
@@ -58,11 +57,10 @@ class TopTitles(_ReleaseJob):
         self._landed = apply_types(landed).where(present("name"))
         self._k = k
         title = "name string, total_sales decimal(38,2)"
-        self._landed_titles = VersionedTable(spark, f"{folder}/landed_titles", title)
-        self._revised_titles = VersionedTable(
-            spark, f"{folder}/revised_titles", f"{title}, has_rows boolean, batch_id bigint", self._newest
-        )
-        self._top = VersionedTable(spark, f"{folder}/top", f"position int, {title}")
+        revised_title = f"{title}, has_rows boolean, batch_id bigint"
+        self._landed_titles = self._table("landed_titles", title)
+        self._revised_titles = self._table("revised_titles", revised_title, self._newest)
+        self._top = self._table("top", f"position int, {title}")
 
     @staticmethod
     def _newest(titles: DataFrame) -> DataFrame:

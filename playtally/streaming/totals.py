@@ -10,7 +10,6 @@ from playtally.operators.reshaping import by_dimension
 from playtally.operators.totals import sum_by
 from playtally.plans.cleaning import apply_types
 from playtally.schema import REGIONS
-from playtally.sources.versioned import VersionedTable
 from playtally.streaming.job import StreamJob, first_sightings
 
 
@@ -23,7 +22,7 @@ class DimensionTotals(StreamJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         schema = "dimension string, label string, row_count bigint, total_sales decimal(31,2)"
-        self._totals = VersionedTable(spark, f"{folder}/totals", schema, self._newest)
+        self._totals = self._table("totals", schema, self._newest)
 
     @staticmethod
     def _newest(totals: DataFrame) -> DataFrame:
@@ -54,7 +53,7 @@ class ReleasesPerYear(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._counts = VersionedTable(spark, f"{folder}/counts", "year date, games_released bigint", self._add_up)
+        self._counts = self._table("counts", "year date, games_released bigint", self._add_up)
 
     @staticmethod
     def _add_up(counts: DataFrame) -> DataFrame:

@@ -17,8 +17,9 @@ def test_etl_writes_the_export_and_the_reports(spark, sheet_dir, tmp_path):
     folders = ["--source", sheet_dir, "--export", f"{tmp_path}/export", "--reports", f"{tmp_path}/reports"]
     main(["etl", "--table", unique_name("sales"), *folders, "--k", "1"])
     assert spark.read.csv(f"{tmp_path}/export", header=True).count() == 10
-    assert {folder.name for folder in (tmp_path / "reports").iterdir()} == set(REPORT_NAMES)
-    assert rows_of(spark.read.parquet(f"{tmp_path}/reports/top_titles_all_time")) == [("Alpha", 15.0)]
+    (run,) = (tmp_path / "reports").iterdir()
+    assert {folder.name for folder in run.iterdir()} == set(REPORT_NAMES)
+    assert rows_of(spark.read.parquet(f"{run}/top_titles_all_time")) == [("Alpha", 15.0)]
 
 
 def test_watch_catches_up_and_stops(spark, sheet_dir, tmp_path):

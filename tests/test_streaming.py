@@ -1,17 +1,22 @@
 """The streaming jobs batch by batch: across restarts, repeated batches, copies and late arrivals."""
 
+import os
+import time
 from datetime import date
 from pathlib import Path
 
 import pytest
 
 from playtally.operators.reshaping import with_doubles
+from playtally.queries import streams_sql
 from playtally.schema import LANDED_SCHEMA, REVISION_SCHEMA
+from playtally.sources.dataset import landed_sales, revision_feed
+from playtally.streaming.backfill import backfill
 from playtally.streaming.ingest import read_ingested, start_ingest
 from playtally.streaming.monitoring import DailyRevisions, RevisionAlerts
 from playtally.streaming.releases import CurrentReleases, TopTitles
 from playtally.streaming.totals import DimensionTotals, ReleasesPerYear
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_matches_sql, assert_same_rows, rows_of
 from tests.samples import SHEET, landed, revision, sale, write_parquet
 
 
@@ -65,6 +70,34 @@ def test_each_file_is_loaded_once(spark, tmp_path):
     assert rows_after_a_run() == 20
 
 
+def test_a_file_is_loaded_however_old_it_is(spark, tmp_path):
+    watched, table, progress = tmp_path / "watched", f"{tmp_path}/table", f"{tmp_path}/progress"
+    watched.mkdir()
+    for name, modified_at in [("recent", time.time()), ("archived", 1e9)]:
+        (watched / name).write_text(SHEET)
+        os.utime(watched / name, (modified_at, modified_at))
+        start_ingest(spark, str(watched), table, progress, availableNow=True).awaitTermination()
+    assert read_ingested(spark, table).count() == 20
+
+
+@pytest.mark.parametrize(
+    ("job_type", "source", "sql"),
+    [
+        pytest.param(DimensionTotals, landed_sales, streams_sql.STREAM_DIMENSION_TOTALS, id="totals"),
+        pytest.param(ReleasesPerYear, landed_sales, streams_sql.STREAM_RELEASES_PER_YEAR, id="years"),
+        pytest.param(CurrentReleases, revision_feed, streams_sql.STREAM_CURRENT_RELEASES, id="releases"),
+        pytest.param(DailyRevisions, revision_feed, streams_sql.STREAM_DAILY_REVISIONS, id="days"),
+        pytest.param(TopTitles, revision_feed, streams_sql.STREAM_TOP_TITLES, id="titles"),
+        pytest.param(RevisionAlerts, revision_feed, streams_sql.STREAM_REVISION_ALERTS, id="alerts"),
+    ],
+)
+def test_snapshots_between_batches_change_nothing(spark, monkeypatch, tmp_path, messy_dir, job_type, source, sql):
+    monkeypatch.setattr(job_type, "snapshot_every", 2)
+    stored = [landed_sales(spark, messy_dir)] if job_type in (TopTitles, RevisionAlerts) else []
+    result = backfill(job_type(spark, str(tmp_path), *stored), source(spark, messy_dir), instalments=3)
+    assert_matches_sql(with_doubles(result), sql, messy_dir)
+
+
 def test_a_total_appears_once_every_region_has_had_a_value(run):
     deliver = run(DimensionTotals, LANDED_SCHEMA)
     unlabelled = {"genre": None, "publisher": None}

@@ -58,11 +58,12 @@ def test_a_failed_creation_can_be_repeated(spark, tmp_path):
     assert spark.table(name).count() == 5
 
 
-def test_other_files_at_the_location_are_not_overwritten(spark, tmp_path):
-    (tmp_path / "notes.txt").write_text("keep me")
+@pytest.mark.parametrize("name", ["notes.txt", ".hidden"])
+def test_other_files_at_the_location_are_not_overwritten(spark, tmp_path, name):
+    (tmp_path / name).write_text("keep me")
     with pytest.raises(FileExistsError):
         create_table(spark.range(3), unique_name("numbers"), location=str(tmp_path))
-    assert (tmp_path / "notes.txt").exists()
+    assert (tmp_path / name).exists()
 
 
 def test_an_unknown_mode_is_refused(spark):
