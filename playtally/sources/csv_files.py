@@ -41,7 +41,7 @@ def watch_csv(spark: SparkSession, path: str, schema: StructType, files_per_batc
 def split_lines(lines: DataFrame, column: str, schema: StructType) -> DataFrame:
     """Add the fields of the CSV line in ``column`` as the text columns of ``schema``."""
     parsed = lines.select("*", F.inline(F.array(F.from_csv(column, F.lit(schema.toDDL()), _DIALECT))))
-    return _drop_cut_off_quote(parsed, schema.names)
+    return _drop_cut_off_quote(parsed, schema.names, F.concat(F.lit(","), column).endswith(',"'))
 
 
 def field_count(line: Column) -> Column:
@@ -50,14 +50,16 @@ def field_count(line: Column) -> Column:
     return F.size(F.split(unquoted, ","))
 
 
-def _drop_cut_off_quote(rows: DataFrame, fields: list[str] | None = None) -> DataFrame:
+def _drop_cut_off_quote(
+    rows: DataFrame, fields: list[str] | None = None, may_be_cut: Column | bool = True
+) -> DataFrame:
     """A line that ends right after an opening quote has an empty last field, but Spark keeps the quote."""
     names = fields or rows.columns
     columns = [rows["`" + name.replace("`", "``") + "`"] for name in names]
     cleaned = {}
     for index, (name, column) in enumerate(zip(names, columns)):
         is_last = F.isnull(F.coalesce(*columns[index + 1 :], F.lit(None)))
-        cleaned[name] = F.when((column == '"') & is_last, None).otherwise(column)
+        cleaned[name] = F.when((column == '"') & is_last & may_be_cut, None).otherwise(column)
     return rows.withColumns(cleaned)
 
 

@@ -23,6 +23,12 @@ def _is_blank() -> Column:
     return F.trim("line") == ""
 
 
+def _visibly_not_blank() -> Column:
+    """Spark's CSV reader takes a line of tabs or control characters for blank, unless they are in quotes."""
+    line, quote = F.col("line"), F.lit('"')
+    return F.when(line.rlike(r"^ *+[\x00-\x20]++\z"), F.concat(quote, line, quote)).otherwise(line)
+
+
 def _header_id() -> Column:
     return F.min(F.when(~_is_blank(), F.col("line_id")))
 
@@ -71,8 +77,8 @@ def restore_parts(lines: DataFrame, folder: str, lines_per_part: int | None = No
     every_part = F.sequence(F.lit(0), parts - 1)
     one_part = F.array(F.pmod(F.xxhash64("line_id"), parts))
     destinations = F.when(F.col("line_id") == F.col("header_id"), every_part).otherwise(one_part)
-    divided = lines.join(F.broadcast(large_files), "file_id", "left")
-    _write_in_order(divided.withColumn("part", F.explode(destinations)), ["file_id", "part"], folder)
+    divided = lines.join(F.broadcast(large_files), "file_id", "left").withColumn("part", F.explode(destinations))
+    _write_in_order(divided.withColumn("line", _visibly_not_blank()), ["file_id", "part"], folder)
 
 
 def file_id_of(path: Column) -> Column:

@@ -130,7 +130,7 @@ def write_messy_dataset(folder: Path, seed: int = 0) -> str:
 
     files = {
         7: ["", "  ", HEADER] + [_messy_line(rng, row) for row in _messy_rows(rng, 300)],
-        -1: [HEADER] + [_messy_line(rng, row) for row in _messy_rows(rng, 100)],
+        -1: [HEADER, "\t", " \x0c "] + [_messy_line(rng, row) for row in _messy_rows(rng, 100)],
         2**40: [HEADER],
         3: [""],
     }

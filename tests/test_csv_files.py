@@ -46,8 +46,9 @@ def test_files_lose_only_blank_lines_and_their_first_header(spark, tmp_path, thr
 
 
 def test_lines_split_as_files_do(spark, three_columns):
-    lines = split_lines(frame(spark, [(line,) for line in LINES], "line string"), "line", three_columns)
-    assert rows_of(lines.select(field_count(F.col("line")), "a", "b", "c")) == list(LINES.values())
+    expected = LINES | {'1,""""': (2, "1", '"', None)}
+    lines = split_lines(frame(spark, [(line,) for line in expected], "line string"), "line", three_columns)
+    assert rows_of(lines.select(field_count(F.col("line")), "a", "b", "c")) == list(expected.values())
 
 
 def test_a_large_file_is_read_by_several_tasks(spark, configure, tmp_path, three_columns):
