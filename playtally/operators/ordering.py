@@ -1,4 +1,4 @@
-"""Sort orders as plain values, so that one order can drive a sort, a window or a comparison."""
+"""Sort orders as plain values, so that one order can drive a sort, a window or a cut-off."""
 
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -38,14 +38,3 @@ def highest(column: str, *ties: str) -> list[SortKey]:
 def sort_columns(order: Order) -> list[Column]:
     """The order as arguments for ``orderBy``."""
     return [_SORT_FUNCTIONS[key.descending, key.nulls_first](key.column) for key in order]
-
-
-def precedes(left: Column, right: Column, order: Order) -> Column:
-    """Whether the struct ``left`` sorts strictly before the struct ``right``; never null."""
-    result = F.lit(False)
-    for key in reversed(order):
-        first, second = left[key.column], right[key.column]
-        by_value = first > second if key.descending else first < second
-        by_null = F.isnull(first if key.nulls_first else second)
-        result = F.when(F.equal_null(first, second), result).otherwise(F.coalesce(by_value, by_null))
-    return result

@@ -5,7 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playtally.operators.ordering import Order, precedes, sort_columns
+from playtally.operators.ordering import Order, SortKey, ascending, sort_columns
+from playtally.operators.ranking import global_rank
+from playtally.operators.reshaping import filter_late
 from playtally.sources.sizing import collect_if_small
 
 
@@ -36,22 +38,29 @@ def top_k_per_group(rows: DataFrame, groups: Sequence[str], order: Order, k: int
     return keep_first(rows, groups)
 
 
-def top_k_with_overall_rank(rows: DataFrame, order: Order, eligible: Column, k: int, out: str) -> DataFrame:
+def within_reach(rows: DataFrame, key: SortKey, k: int, eligible: Column | None = None) -> DataFrame:
+    """All rows that ``key`` alone does not put after the ``k``-th eligible row.
+
+    It costs a scan for that one column. In return, the other columns are only computed for these rows.
+    """
+    pool = rows if eligible is None else rows.where(eligible)
+    leaders = top_k(pool.select(key.column), [key], k).collect()
+    if not leaders:
+        return rows.limit(0)
+    value, last = F.col(key.column), F.lit(leaders[-1][0])
+    by_value = value >= last if key.descending else value <= last
+    return filter_late(rows, F.coalesce(by_value, F.isnull(value if key.nulls_first else last)))
+
+
+def top_k_with_overall_rank(
+    rows: DataFrame, order: Order, eligible: Column, k: int, out: str, few_rows: int = 10_000
+) -> DataFrame:
     """The first ``k`` eligible rows, each with its position among *all* rows in ``out``.
 
-    A leader's overall position is its position among the leaders plus the number of ineligible rows ahead
-    of it. One more scan counts those, gap by gap, so no row is ever shuffled.
+    Only the rows `within_reach` of them have to be numbered. Those are usually a handful; if there are more
+    than ``few_rows``, they go through `global_rank`.
     """
-    key = F.struct(*(sort_key.column for sort_key in order))
-    leaders = collect_if_small(top_k_numbered(rows.where(eligible), order, k, "_place"), k)
-    bounds = leaders.agg(F.struct(F.collect_list(key).alias("all"), F.max_by(key, "_place").alias("last")))
-
-    others = rows.where(~eligible.eqNullSafe(True)).select(key.alias("row"), bounds.scalar().alias("leaders"))
-    row, all_leaders = F.col("row"), F.col("leaders.all")
-    not_passed = F.filter(all_leaders, lambda leader: ~precedes(row, leader, order))
-    first_passed = F.when(precedes(row, F.col("leaders.last"), order), F.size(not_passed) + 1)
-    gaps = others.groupBy(first_passed.alias("_place")).agg(F.count("*").alias("_gap"))
-
-    ahead = F.sum(F.coalesce("_gap", F.lit(0))).over(Window.orderBy("_place"))
-    ranked = leaders.join(F.broadcast(gaps), "_place", "left").withColumn(out, F.col("_place") + ahead)
-    return ranked.drop("_place", "_gap")
+    ahead = within_reach(rows, order[0], k, eligible).withColumn("_eligible", eligible)
+    few = collect_if_small(ahead, few_rows)
+    ranked = global_rank(ahead, order, out) if few is None else top_k_numbered(few, order, few_rows, out)
+    return top_k(ranked.where("_eligible").drop("_eligible"), ascending(out), k)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from playtally.functions.measures import group_total
 from playtally.functions.years import in_year, since_year, year_start
 from playtally.operators.ordering import SortKey, ascending, highest
-from playtally.operators.top import top_k, top_k_numbered, top_k_with_overall_rank
+from playtally.operators.top import top_k, top_k_numbered, top_k_with_overall_rank, within_reach
 from playtally.operators.totals import count_distinct_by, sum_by, total_by
 from playtally.plans.cleaning import repair
 from playtally.plans.curation import RANK_ORDER
@@ -27,9 +27,7 @@ def top_by_source_rank(typed: DataFrame, k: int = TOP, genre_contains: str | Non
     if genre_contains is not None:
         typed = typed.where(F.col("genre").contains(genre_contains))
     order = [SortKey("rank", nulls_first=True), *ascending(*COLUMNS[1:])]
-    # A first look at the ranks alone means that the other columns are parsed for a handful of rows only.
-    last_rank = top_k(typed.select("rank"), order[:1], k).agg(F.max("rank")).scalar()
-    return top_k(typed.where(F.coalesce(F.col("rank") <= last_rank, F.isnull("rank"))), order, k)
+    return top_k(within_reach(typed, order[0], k), order, k)
 
 
 def leaderboard(sales: DataFrame, dimension: str, k: int | None = TOP, out: str = "total_sales") -> DataFrame:

@@ -91,8 +91,9 @@ def test_top_k_per_group(spark, configure, limit_threshold):
 
 
 @pytest.mark.parametrize(("label", "k"), [("a", 7), ("B", 500), ("nobody", 3)])
-def test_leaders_keep_their_overall_rank(spark, label, k):
+@pytest.mark.parametrize("few_rows", [10_000, 5])
+def test_leaders_keep_their_overall_rank(spark, label, k, few_rows):
     rows = tied_rows(300)
     expected = [(*row, rank) for rank, row in enumerate(in_order(rows), 1) if row[1] == label][:k]
-    leaders = top_k_with_overall_rank(frame(spark, rows, SCHEMA), ORDER, F.col("label") == label, k, "rank")
+    leaders = top_k_with_overall_rank(frame(spark, rows, SCHEMA), ORDER, F.col("label") == label, k, "rank", few_rows)
     assert_same_rows(leaders, expected)
