@@ -100,7 +100,8 @@ class Codec:
         tokens = list_array(self._spellings.take(ids), offsets)
         if not self._is_byte_level:
             return pc.binary_join(tokens, b" ").cast(pa.string())
-        return pa.array([text.decode(errors="replace") for text in pc.binary_join(tokens, b"").to_pylist()], pa.string())
+        texts = pc.binary_join(tokens, b"").to_pylist()
+        return pa.array([text.decode(errors="replace") for text in texts], pa.string())
 
     def _split(self, text: str) -> list[str]:
         if self._normalizer is not None:

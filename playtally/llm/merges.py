@@ -49,7 +49,8 @@ class MergeTable:
             new_parts = symbols[joining[:, None] + np.arange(width)]
             new_ranks = np.full(new_parts.shape, self._no_merge, np.int32)
             new_ranks[:, :-1] = self._rank(new_parts[:, :-1], new_parts[:, 1:])
-            places, parts, ranks = np.append(places, joining), np.vstack([parts, new_parts]), np.vstack([ranks, new_ranks])
+            places = np.append(places, joining)
+            parts, ranks = np.vstack([parts, new_parts]), np.vstack([ranks, new_ranks])
 
             at = ranks.argmin(axis=1)
             best = ranks[np.arange(len(at)), at]

@@ -98,7 +98,9 @@ def mixed_blocks(mix: Mix) -> DataFrame:
     Blocks are full but for the last of each source's epochs.
     """
     pieces = F.transform("spans", lambda span: F.struct(span.alias("span"), _words_of(span).alias("tokens")))
-    words = _with_spans(mix, ["doc_id"]).select("spans", F.explode(F.array(split_words(F.col("row.text")))).alias("all"))
+    # Exploding the one-element array makes Spark split each text once instead of once per span.
+    split_once = F.explode(F.array(split_words(F.col("row.text"))))
+    words = _with_spans(mix, ["doc_id"]).select("spans", split_once.alias("all"))
     placed = words.select(F.inline(pieces)).select("span.*", "tokens")
     in_order = F.array_sort(F.collect_list(F.struct("offset", "tokens")))
     return placed.groupBy("shard", "slot", "source").agg(F.flatten(in_order["tokens"]).alias("tokens"))
@@ -173,7 +175,8 @@ def _pack(placed: DataFrame, length: int) -> DataFrame:
     end = F.col("running") - F.col("source_start")
     start, block_start = end - F.col("size"), F.col("block") * length
     begin = F.greatest(start, block_start)
-    reached = placed.where("size > 0").withColumn("block", F.explode(F.sequence(_div(start, length), _div(end - 1, length))))
+    blocks = F.sequence(_div(start, length), _div(end - 1, length))
+    reached = placed.where("size > 0").withColumn("block", F.explode(blocks))
     return reached.select(
         "key",
         "block",

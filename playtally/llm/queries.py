@@ -4,12 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.llm import bpe
-from playtally.llm.corpus import documents
+from playtally.llm.corpus import documents, embeddings
+from playtally.llm.embedding_dedup import find_near_vectors
 from playtally.llm.exact_dedup import find_copies
 from playtally.llm.language_id import identify_languages, train_language_model
+from playtally.llm.minhash_dedup import find_near_copies
 from playtally.llm.mixing import cyclic_weights, mix_sources, words_taken
+from playtally.llm.substring_dedup import remove_repeated_passages
+from playtally.llm.suffix_dedup import remove_repeated_bytes
 from playtally.llm.token_store import TokenStore, write_token_store
 from playtally.llm.tokenizing import tokenizer_file
+from playtally.llm.words import single_spaced
 from playtally.sources import storage
 from playtally.sources.scratch import new_folder
 
@@ -32,6 +37,18 @@ def bpe_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     return encoded.select("doc_id", "n_tokens", *digests)
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 20-word runs that occur earlier in the corpus."""
+    left = remove_repeated_passages(documents(spark, data_dir))
+    kept_words = F.trim(single_spaced(F.col("text")))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+
+
+def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links to others of its label with a cosine of 0.93 or more, and its component."""
+    return find_near_vectors(embeddings(spark, data_dir))
+
+
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, from a model that has not seen the third of them marked as held out."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 3 == 1, F.lit(False))
@@ -40,6 +57,18 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near copies, by a weighted Jaccard similarity of 0.8 over five-word shingles."""
+    return find_near_copies(documents(spark, data_dir))
+
+
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 200-byte strings that occur twice in the corpus."""
+    left = remove_repeated_bytes(documents(spark, data_dir))
+    digest = F.sha2("kept", 256).alias("kept_sha256")
+    return left.select("doc_id", "n_bytes", "n_removed", F.size("spans").cast("bigint").alias("n_spans"), digest)
+
+
 def stored_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place and checksum, as read back by key from a new binary token store."""
     docs, folder = documents(spark, data_dir), storage.absolute(spark, new_folder(spark, "tokens"))

@@ -112,7 +112,8 @@ class TokenStore:
                     with _reading(self.folder, _shard_name(shards[first])) as file:
                         tokens = out[first + count] - out[first]
                         pieces.append(_read_array(file, np.dtype(self.id_type), offsets[first], tokens))
-                columns = [doc_ids, shard_starts[shards] + offsets, np.diff(out), packed_ids(np.concatenate(pieces), out)]
+                ids = packed_ids(np.concatenate(pieces), out)
+                columns = [doc_ids, shard_starts[shards] + offsets, np.diff(out), ids]
                 yield pa.record_batch(columns, ["doc_id", "start", "n_tokens", "ids"])
 
 
@@ -152,7 +153,8 @@ def write_token_store(
         places = space.table(written, "places")
         tokens = dict(places.groupBy("shard").agg(F.sum("n_tokens")).collect())
         by_part = places.withColumn("part", _part_of(parts)).groupBy("part")
-        keys = dict(by_part.applyInArrow(lambda table: _write_index(table, folder), "part bigint, keys bigint").collect())
+        indexed = by_part.applyInArrow(lambda table: _write_index(table, folder), "part bigint, keys bigint")
+        keys = dict(indexed.collect())
 
     sizes = [tokens.get(shard, 0) for shard in range(shards)], [keys.get(part, 0) for part in range(parts)]
     store = TokenStore(folder, id_type, end_id, *sizes)
