@@ -4,63 +4,126 @@ In a delivery, blank lines mean nothing and a file's first other line is its hea
 fields, which fill the columns by position. A field may be in double quotes, within which two quotes mean
 one; backslash and ``#`` are ordinary. No field spans lines, so Spark can split a large file among tasks.
 Empty and missing fields are null and extra fields are dropped.
+
+Spark's CSV reader skips lines of only tabs, fails on very wide ones and cannot tell a lone quote from a cut-off
+field. Deliveries are therefore read as text lines, and files, streams and archives all go through `split_lines`.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StringType, StructField, StructType
 
 from playtally.functions.labels import trim_to_null
 from playtally.sources.watched import folder_watcher
 
-_DIALECT = {
+# Header ids are 8 bytes each, so this bounds their broadcast at 8 MB.
+MAX_BROADCAST_HEADERS = 1_000_000
+
+_EXPORT = {
+    "header": "true",
     "quote": '"',
     "escape": '"',
+    # By default, a NUL character within quotes is swallowed.
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    # By default, a NUL character within quotes is swallowed and a line of 20,000 commas fails the job.
-    "charToEscapeQuoteEscaping": '"',
-    "maxColumns": "100000",
+    "lineSep": "\n",
+    "multiLine": "true",
 }
-_DELIVERY = _DIALECT | {"header": "true", "recursiveFileLookup": "true"}
-_EXPORT = _DIALECT | {"header": "true", "lineSep": "\n", "multiLine": "true"}
 
-_QUOTED_FIELD = r'(?<![^,])"[^"]*+(?:""[^"]*+)*+"?'
+_TEXT_SCHEMA = StructType([StructField("value", StringType())])
+_IN_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
+_FIELD = rf'(?:"{_IN_QUOTES})?+[^,]*+'
+_QUOTED_FIELD = rf'^"({_IN_QUOTES})"?\z'
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read the delivery below ``path`` as text. Without a ``schema``, the header names the columns."""
-    return _drop_cut_off_quote(spark.read.options(**_DELIVERY).csv(path, schema=schema))
+    """Read the delivery below ``path`` as text. Without a ``schema``, a header names the columns."""
+    text = spark.read.text(path, recursiveFileLookup=True)
+    lines = _numbered(_with_fixed_splits(_located(text)))
+    return _rows(lines, schema or _header_schema(lines), files=len(text._jdf.inputFiles()))
+
 
+def watch_csv(
+    spark: SparkSession, path: str, schema: StructType, files_per_batch: int, store: Callable[[DataFrame, int], None]
+) -> DataStreamWriter:
+    """A stream, ready to start, that hands ``store`` the rows of `read_csv` for each batch of new files."""
+    text = folder_watcher(spark, _TEXT_SCHEMA, files_per_batch).text(path)
+    return _located(text).writeStream.foreachBatch(
+        lambda lines, batch_id: store(_rows(_numbered(lines), schema, files_per_batch), batch_id)
+    )
 
-def watch_csv(spark: SparkSession, path: str, schema: StructType, files_per_batch: int) -> DataFrame:
-    """The rows of `read_csv` as a stream, which works off a backlog ``files_per_batch`` files at a time."""
-    return _drop_cut_off_quote(folder_watcher(spark, schema, files_per_batch).options(**_DELIVERY).csv(path))
+
+def is_blank(line: Column) -> Column:
+    """Whether a line is empty or only spaces. A tab is data."""
+    return F.trim(line) == ""
 
 
 def split_lines(lines: DataFrame, column: str, schema: StructType) -> DataFrame:
-    """Add the fields of the CSV line in ``column`` as the text columns of ``schema``."""
-    parsed = lines.select("*", F.inline(F.array(F.from_csv(column, F.lit(schema.toDDL()), _DIALECT))))
-    return _drop_cut_off_quote(parsed, schema.names, F.concat(F.lit(","), column).endswith(',"'))
+    """Add the fields of the CSV line in ``column`` as the text columns of ``schema``.
+
+    What follows the last wanted field is not taken apart. A field with text after its closing quote stays as it is.
+    """
+    line, width = F.col(column), len(schema)
+    wanted = F.regexp_extract(F.concat(F.lit(","), line), rf"^(?:,{_FIELD}){{1,{width}}}+", 0)
+    with_quotes = F.regexp_extract_all(wanted, F.lit(f",({_FIELD})"))
+    fields = F.when(line.contains('"'), with_quotes).otherwise(F.split(line, ",", width + 1))
+
+    def value(index: int) -> Column:
+        field = f"get(_fields, {index})"
+        is_quoted = f"""startswith({field}, '"') AND {field} RLIKE r'{_QUOTED_FIELD}'"""
+        unquoted = f"""replace(regexp_extract({field}, r'{_QUOTED_FIELD}'), '""', '"')"""
+        return F.expr(f"if({is_quoted}, nullif({unquoted}, ''), nullif({field}, ''))")
+
+    # Exploding the one-element array keeps later filters from splitting the line again.
+    split = lines.withColumn("_fields", F.explode(F.array(fields)))
+    return split.select("*", *(value(index).alias(name) for index, name in enumerate(schema.names))).drop("_fields")
 
 
 def field_count(line: Column) -> Column:
     """The number of fields in a CSV line, empty ones included."""
-    unquoted = F.when(line.contains('"'), F.regexp_replace(line, _QUOTED_FIELD, "")).otherwise(line)
-    return F.size(F.split(unquoted, ","))
-
-
-def _drop_cut_off_quote(
-    rows: DataFrame, fields: list[str] | None = None, may_be_cut: Column | bool = True
-) -> DataFrame:
-    """A line that ends right after an opening quote has an empty last field, but Spark keeps the quote."""
-    names = fields or rows.columns
-    columns = [rows["`" + name.replace("`", "``") + "`"] for name in names]
-    cleaned = {}
-    for index, (name, column) in enumerate(zip(names, columns)):
-        is_last = F.isnull(F.coalesce(*columns[index + 1 :], F.lit(None)))
-        cleaned[name] = F.when((column == '"') & is_last & may_be_cut, None).otherwise(column)
-    return rows.withColumns(cleaned)
+    unquoted = F.when(line.contains('"'), F.regexp_replace(line, rf'(?<![^,])"{_IN_QUOTES}"?', "")).otherwise(line)
+    return F.octet_length(unquoted) - F.octet_length(F.replace(unquoted, F.lit(","))) + 1
+
+
+def _located(text: DataFrame) -> DataFrame:
+    return text.selectExpr(
+        "make_valid_utf8(value) AS _line", "_metadata.file_path AS _file", "_metadata.file_block_start AS _split"
+    )
+
+
+def _with_fixed_splits(scan: DataFrame) -> DataFrame:
+    """The scan with its files dealt to tasks once and for all, as those of a streaming batch are.
+
+    Spark would deal them anew for every use, by the number of executors at that moment.
+    """
+    spark = scan.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(scan._jdf.rdd(), scan._jdf.schema()), spark)
+
+
+def _numbered(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("_id", F.monotonically_increasing_id()).where(~is_blank(F.col("_line")))
+
+
+def _rows(lines: DataFrame, schema: StructType, files: int) -> DataFrame:
+    """One row per data line. A first pass over the text finds the headers; only one row per split leaves it."""
+    headers = lines.groupBy("_file", "_split").agg(F.min("_id").alias("_id"))
+    headers = headers.groupBy("_file").agg(F.min_by("_id", "_split").alias("_id"))
+    data = lines.join(F.broadcast(headers) if files <= MAX_BROADCAST_HEADERS else headers, "_id", "left_anti")
+    return split_lines(data.select("_line"), "_line", schema).drop("_line")
+
+
+def _header_schema(lines: DataFrame) -> StructType:
+    header = lines.orderBy("_file", "_split", "_id").limit(1).select("_line", field_count(F.col("_line"))).first()
+    if header is None:
+        raise ValueError("the delivery has no header; pass a schema")
+    places = StructType([StructField(f"_c{index}", StringType()) for index in range(header[1])])
+    only_header = lines.sparkSession.range(1).select(F.lit(header[0]).alias("_line"))
+    names = split_lines(only_header, "_line", places).first()[1:]
+    return StructType([StructField(name or place, StringType()) for name, place in zip(names, places.names)])
 
 
 def write_csv(rows: DataFrame, path: str) -> None:

@@ -4,33 +4,23 @@
 to files for the jobs that read a folder.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.schema import COLUMNS, LANDED_SCHEMA
-from playtally.sources.csv_files import split_lines
+from playtally.sources.csv_files import MAX_BROADCAST_HEADERS, is_blank, split_lines
 from playtally.sources.sizing import collect_if_small, shuffle_partitions
 
-# Header ids are 8 bytes each, so this bounds their broadcast at 8 MB.
-MAX_BROADCAST_HEADERS = 1_000_000
 # A part holds about 1 to 100 MB of CSV text.
 _MIN_PART_LINES, _MAX_PART_LINES = 10_000, 1_000_000
 # Bounds a broadcast. Any further file holds less than one in this many lines, and is written whole.
 _MAX_DIVIDED_FILES = 100_000
 
 
-def _is_blank() -> Column:
-    return F.trim("line") == ""
-
-
-def _visibly_not_blank() -> Column:
-    """Spark's CSV reader takes a line of tabs or control characters for blank, unless they are in quotes."""
-    line, quote = F.col("line"), F.lit('"')
-    return F.when(line.rlike(r"^ *+[\x00-\x20]++\z"), F.concat(quote, line, quote)).otherwise(line)
-
-
 def _header_id() -> Column:
-    return F.min(F.when(~_is_blank(), F.col("line_id")))
+    return F.min(F.when(~is_blank(F.col("line")), F.col("line_id")))
 
 
 def data_lines(lines: DataFrame, max_broadcast_headers: int = MAX_BROADCAST_HEADERS) -> DataFrame:
@@ -42,7 +32,7 @@ def data_lines(lines: DataFrame, max_broadcast_headers: int = MAX_BROADCAST_HEAD
     few_headers = collect_if_small(headers, max_broadcast_headers)
     if few_headers is not None:
         headers = F.broadcast(few_headers)
-    return lines.where(~_is_blank()).join(headers, "line_id", "left_anti")
+    return lines.where(~is_blank(F.col("line"))).join(headers, "line_id", "left_anti")
 
 
 def delivered_rows(lines: DataFrame) -> DataFrame:
@@ -58,10 +48,11 @@ def restore_files(lines: DataFrame, folder: str) -> None:
     _write_in_order(lines, ["file_id"], folder)
 
 
-def restore_parts(lines: DataFrame, folder: str, lines_per_part: int | None = None) -> None:
+def restore_parts(lines: DataFrame, folder: str, lines_per_part: int | None = None, under: Sequence[str] = ()) -> None:
     """Write each archived file to ``folder/file_id=<id>``, a large one in parts that each have its header.
 
-    By default a file is large if it has more than one task's fair share of the lines.
+    By default a file is large if it has more than one task's fair share of the lines. The columns ``under``,
+    which must be the same for all lines of a file, add folder levels above the files.
     """
     if lines_per_part is None:
         fair_share = lines.count() // shuffle_partitions(lines.sparkSession)
@@ -78,7 +69,7 @@ def restore_parts(lines: DataFrame, folder: str, lines_per_part: int | None = No
     one_part = F.array(F.pmod(F.xxhash64("line_id"), parts))
     destinations = F.when(F.col("line_id") == F.col("header_id"), every_part).otherwise(one_part)
     divided = lines.join(F.broadcast(large_files), "file_id", "left").withColumn("part", F.explode(destinations))
-    _write_in_order(divided.withColumn("line", _visibly_not_blank()), ["file_id", "part"], folder)
+    _write_in_order(divided, [*under, "file_id", "part"], folder)
 
 
 def file_id_of(path: Column) -> Column:

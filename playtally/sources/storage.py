@@ -28,10 +28,15 @@ def children(spark: SparkSession, folder: str, skip: tuple[str, ...] = ("_", "."
     return sorted(name for name in names if not name.startswith(skip))
 
 
+def exists(spark: SparkSession, uri: str) -> bool:
+    """Whether there is a file or folder at ``uri``."""
+    system, path = _open(spark, uri)
+    return system.exists(path)
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to ``folder`` ran to its end."""
-    system, marker = _open(spark, f"{folder}/{_SUCCESS_MARKER}")
-    return system.exists(marker)
+    return exists(spark, f"{folder}/{_SUCCESS_MARKER}")
 
 
 def overlap(spark: SparkSession, first: str, second: str) -> bool:

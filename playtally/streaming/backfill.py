@@ -32,20 +32,19 @@ def backfill(job: StreamJob, rows: DataFrame, instalments: int = 2) -> DataFrame
 
 def backfill_delivery(lines: DataFrame, table: str, progress: str, instalments: int = 2) -> DataFrame:
     """Stream the files of an archived delivery into the new Parquet folder ``table`` and return its rows."""
-    spark = lines.sparkSession
-    for inbox in _arrivals(spark, lambda folder: restore_parts(lines, folder), instalments):
+    spark, dealt = lines.sparkSession, lines.withColumn("instalment", F.pmod("file_id", F.lit(instalments)))
+    for inbox in _arrivals(spark, lambda folder: restore_parts(dealt, folder, under=["instalment"]), instalments):
         start_ingest(spark, inbox, table, progress, availableNow=True).awaitTermination()
     return read_ingested(spark, table)
 
 
 def _arrivals(spark: SparkSession, stage: Callable[[str], None], instalments: int) -> Iterator[str]:
-    """Have ``stage`` write subfolders, then yield an inbox each time a further share has been moved into it."""
+    """Have ``stage`` write one subfolder per instalment, then yield an inbox as each is moved into it."""
     folder = new_folder(spark, "backfill")
     staged, inbox = f"{folder}/staged", f"{folder}/inbox"
     stage(staged)
     storage.make_folder(spark, inbox)
-    waiting = storage.children(spark, staged)
-    for instalment in range(instalments):
-        for name in waiting[instalment::instalments]:
+    for name in (f"instalment={number}" for number in range(instalments)):
+        if storage.exists(spark, f"{staged}/{name}"):
             storage.move(spark, f"{staged}/{name}", f"{inbox}/{name}")
         yield inbox

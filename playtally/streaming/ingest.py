@@ -5,6 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from playtally.plans.cleaning import clean
 from playtally.schema import LANDED_SCHEMA, REPAIRED_SCHEMA
+from playtally.sources.appended import append_batch, read_batches
 from playtally.sources.csv_files import watch_csv
 from playtally.sources.watched import FILES_PER_BATCH
 
@@ -19,15 +20,19 @@ def start_ingest(
 ) -> StreamingQuery:
     """Append the repaired rows of every CSV file that arrives in ``watched`` to the Parquet folder ``table``.
 
-    ``progress`` records the files that have been read, and the table logs the files that each batch added,
+    ``progress`` records the files that have been read, and the table takes each batch once,
     so every line is loaded exactly once across restarts. ``trigger`` is as for ``DataStreamWriter.trigger``.
     """
-    writer = clean(watch_csv(spark, watched, LANDED_SCHEMA, files_per_batch)).writeStream
+
+    def store(rows: DataFrame, batch_id: int) -> None:
+        append_batch(clean(rows), table, batch_id)
+
+    writer = watch_csv(spark, watched, LANDED_SCHEMA, files_per_batch, store)
     if trigger:
         writer = writer.trigger(**trigger)
-    return writer.start(table, format="parquet", outputMode="append", checkpointLocation=progress)
+    return writer.start(checkpointLocation=progress)
 
 
 def read_ingested(spark: SparkSession, table: str) -> DataFrame:
     """The rows of all batches that `start_ingest` has completed."""
-    return spark.read.schema(REPAIRED_SCHEMA).parquet(table)
+    return read_batches(spark, table, REPAIRED_SCHEMA)

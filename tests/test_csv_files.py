@@ -10,7 +10,7 @@ from playtally.plans.cleaning import apply_types
 from playtally.queries.loading import list_landing_files
 from playtally.schema import COLUMNS, LANDED_SCHEMA
 from playtally.sources import line_archive
-from playtally.sources.csv_files import field_count, read_csv, read_written_csv, split_lines, write_csv
+from playtally.sources.csv_files import field_count, read_csv, read_written_csv, split_lines, watch_csv, write_csv
 from playtally.sources.dataset import delivery_lines
 from playtally.sources.listing import list_files
 from tests.compare import assert_same_rows, rows_of
@@ -29,7 +29,13 @@ LINES = {
     '1,"""",c': (3, "1", '"', "c"),
     '5" disc,b,c': (3, '5" disc', "b", "c"),
     '"\0,",b,c': (3, "\0,", "b", "c"),
-    "wide" + "," * 30_000: (30_001, "wide", None, None),
+    '1,""""': (2, "1", '"', None),
+    '"closed"early,b': (2, '"closed"early', "b", None),
+    "\t": (1, "\t", None, None),
+    " \x0c\x01 ": (1, " \x0c\x01 ", None, None),
+    "wide" + "," * 200_000: (200_001, "wide", None, None),
+    '"wide"' + ',""' * 200_000: (200_001, "wide", None, None),
+    '"' + '""' * 50_000 + '",b': (2, '"' * 50_000, "b", None),
     "A,B,C": (3, "A", "B", "C"),
 }
 
@@ -39,16 +45,38 @@ def three_columns(spark):
     return StructType.fromDDL("a string, b string, c string")
 
 
-def test_files_lose_only_blank_lines_and_their_first_header(spark, tmp_path, three_columns):
-    (tmp_path / "one.csv").write_text("\n".join(["", "  ", "A,B,C", *LINES, "", "   "]))
-    (tmp_path / "only_header.csv").write_text("A,B,C\n")
-    assert_same_rows(read_csv(spark, str(tmp_path), three_columns), [fields[1:] for fields in LINES.values()])
+@pytest.fixture
+def delivery(tmp_path):
+    folder = tmp_path / "delivery"
+    folder.mkdir()
+    (folder / "one.csv").write_text("\n".join(["", "  ", "A,B,C", *LINES, "", "   "]))
+    (folder / "only_header.csv").write_text("A,B,C\n")
+    (folder / "tab_for_a_header.csv").write_text("\n\t\n")
+    return str(folder)
+
+
+def test_files_lose_only_blank_lines_and_their_first_header(spark, delivery, three_columns):
+    assert_same_rows(read_csv(spark, delivery, three_columns), [fields[1:] for fields in LINES.values()])
+
+
+def test_watched_files_read_as_other_files_do(spark, tmp_path, delivery, three_columns):
+    seen = []
+    stream = watch_csv(spark, delivery, three_columns, 2, lambda rows, _: seen.extend(rows_of(rows)))
+    stream.trigger(availableNow=True).start(checkpointLocation=str(tmp_path / "progress")).awaitTermination()
+    assert_same_rows(seen, [fields[1:] for fields in LINES.values()])
 
 
 def test_lines_split_as_files_do(spark, three_columns):
-    expected = LINES | {'1,""""': (2, "1", '"', None)}
-    lines = split_lines(frame(spark, [(line,) for line in expected], "line string"), "line", three_columns)
-    assert rows_of(lines.select(field_count(F.col("line")), "a", "b", "c")) == list(expected.values())
+    lines = split_lines(frame(spark, [(line,) for line in LINES], "line string"), "line", three_columns)
+    assert rows_of(lines.select(field_count(F.col("line")), "a", "b", "c")) == list(LINES.values())
+
+
+def test_a_header_is_found_beyond_the_first_split_and_after_the_cluster_changes(spark, configure, tmp_path):
+    configure("spark.sql.files.maxPartitionBytes", 100)
+    (tmp_path / "late.csv").write_text("\n" * 250 + "A\n" * 200)
+    rows = read_csv(spark, str(tmp_path))
+    configure("spark.sql.files.maxPartitionBytes", 70)
+    assert rows_of(rows.groupBy("A").count()) == [("A", 199)]
 
 
 def test_a_large_file_is_read_by_several_tasks(spark, configure, tmp_path, three_columns):
