@@ -51,9 +51,9 @@ def _refine(titles: DataFrame, centres: np.ndarray, k: int) -> Column:
         groups, sizes, means = _group_means(titles, [previous, current])
         was, now = groups.T
         if len(set(was) - {-1}) == len(centres) and sizes[was != now].sum() <= _SETTLED * sizes.sum():
-            break
+            return previous
         previous, centres = current, _centres_of(means, sizes, now)
-    return previous
+    raise RuntimeError(f"the clusters did not settle in {_MAX_PASSES} passes")
 
 
 def _fill_up(titles: DataFrame, centres: np.ndarray, k: int) -> np.ndarray:

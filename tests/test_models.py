@@ -7,7 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from playtally.models import hits, regional_sales
+from playtally.models import hits, regional_sales, taste
 from playtally.models.platform_lift import platform_lift
 from playtally.models.release_year import estimate_years
 from playtally.models.taste import SHARES, taste_clusters
@@ -76,6 +76,12 @@ def test_nearly_equal_mixes_each_get_a_cluster(spark, mixes):
     assert titles.cluster.nunique() == len(titles.groupby(["eu_share", "cluster"])) == mixes
 
 
+def test_clusters_that_do_not_settle_are_an_error(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(taste, "_MAX_PASSES", 1)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        models.regional_taste_clusters(spark, data_dir)
+
+
 def test_estimated_eu_sales_beat_the_median_on_later_releases(spark, larger_data_dir):
     rows = to_pandas(models.estimate_eu_sales(spark, larger_data_dir))
     error, baseline = rows.eu_sales - rows.estimated_eu_sales, rows.eu_sales - rows.eu_sales.median()
