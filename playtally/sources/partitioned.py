@@ -3,16 +3,17 @@
 from pyspark.sql import DataFrame, DataFrameWriter
 
 
-def _writer(rows: DataFrame, column: str) -> DataFrameWriter:
+def partitioned_writer(rows: DataFrame, column: str) -> DataFrameWriter:
+    """A writer that puts each value of ``column`` in a subfolder."""
     # Rebalancing keeps each task from opening a small file for every value, and splits a dominant value.
     return rows.hint("rebalance", column).write.partitionBy(column)
 
 
 def write_partitioned(rows: DataFrame, path: str, column: str) -> None:
     """Create the table at ``path``, partitioned by ``column``. Null is a partition of its own."""
-    _writer(rows, column).parquet(path)
+    partitioned_writer(rows, column).parquet(path)
 
 
 def replace_partitions(rows: DataFrame, path: str, column: str) -> None:
     """Replace the partitions that occur in ``rows``. The files of all others stay untouched."""
-    _writer(rows, column).option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")
+    partitioned_writer(rows, column).option("partitionOverwriteMode", "dynamic").parquet(path, mode="overwrite")

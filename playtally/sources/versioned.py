@@ -6,10 +6,11 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from playtally.sources import storage
+from playtally.sources.partitioned import partitioned_writer
 
 Combine = Callable[[DataFrame], DataFrame]
 
@@ -32,7 +33,7 @@ class VersionedTable:
 
     ``combine`` folds a snapshot and later changes into the table's rows, for instance by keeping the
     newest row of each key. It must give the same result whether it is applied once or in stages.
-    Without it, changes are simply further rows.
+    Without it, changes are simply further rows. Snapshots have a subfolder for each value of ``partition_by``.
     """
 
     spark: SparkSession
@@ -40,13 +41,18 @@ class VersionedTable:
     schema: StructType | str
     combine: Combine | None = None
     snapshot_every: int = 20
+    partition_by: str | None = None
 
-    def read(self) -> DataFrame:
-        """The table as it is now; empty if nothing has been written."""
+    def read(self, where: Column | None = None) -> DataFrame:
+        """The table as it is now; empty if nothing has been written. ``where`` picks rows before they are combined."""
         versions = self._live_versions()
-        rows = self._scan([version.path for version in versions])
-        has_changes = any(not version.is_snapshot for version in versions)
-        return self.combine(rows) if self.combine and has_changes else rows
+        changes = [version.path for version in versions if not version.is_snapshot]
+        rows = self._scan(changes)
+        if len(changes) < len(versions):
+            snapshot = self._scan([versions[-1].path]).select(*rows.columns)
+            rows = snapshot.union(rows) if changes else snapshot
+        rows = rows if where is None else rows.where(where)
+        return self.combine(rows) if self.combine and changes else rows
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. They may be derived from `read`."""
@@ -84,5 +90,7 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame, number: int, kind: str) -> str:
         folder = f"{self.root}/{number:010d}-{kind}-{uuid.uuid4().hex[:12]}"
-        rows.write.options(**storage.MARK_SUCCESS).parquet(folder)
+        partitioned = self.partition_by and kind == "snapshot"
+        writer = partitioned_writer(rows, self.partition_by) if partitioned else rows.write
+        writer.options(**storage.MARK_SUCCESS).parquet(folder)
         return folder

@@ -37,8 +37,10 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder
 
-    def _table(self, name: str, schema: StructType | str, combine: Combine | None = None) -> VersionedTable:
-        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, combine, self.snapshot_every)
+    def _table(
+        self, name: str, schema: StructType | str, combine: Combine | None = None, partition_by: str | None = None
+    ) -> VersionedTable:
+        return VersionedTable(self.spark, f"{self.folder}/{name}", schema, combine, self.snapshot_every, partition_by)
 
     @abstractmethod
     def changes(self, stream: DataFrame) -> DataFrame:

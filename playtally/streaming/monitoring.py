@@ -4,16 +4,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.functions.measures import row_sum
+from playtally.functions.predicates import present
 from playtally.operators.joins import left_join
 from playtally.operators.totals import sum_by
 from playtally.plans.cleaning import apply_types, clean
 from playtally.plans.revisions import is_delete
 from playtally.schema import REGIONS, RELEASE_KEY
+from playtally.sources.appended import append_batch, read_batches
 from playtally.sources.sizing import measured
+from playtally.streaming.buckets import BUCKET, TitleBuckets
 from playtally.streaming.job import StreamJob, first_sightings
 
 _DAY = ("day", "platform")
 _COUNTS = ("revision_count", "delete_count", "late_count")
+_RELEASE = "name string, platform string"
+_ALERTS = f"revision_id bigint, {_RELEASE}, alert string, revised_total decimal(21,2), landed_total decimal(21,2)"
 
 
 class DailyRevisions(StreamJob):
@@ -54,18 +59,21 @@ class DailyRevisions(StreamJob):
 
 
 class RevisionAlerts(StreamJob):
-    """One ``alert`` for each revision that names no release, has no total, or lowers the landed total."""
+    """One ``alert`` for each revision that names no release, has no total, or lowers the landed total.
+
+    The first batch stores each release's landed total. From then on a batch reads only the buckets of its own
+    titles, and appends only its own alerts.
+    """
 
     input_columns = ("revision_id", "change_kind", *RELEASE_KEY, *REGIONS)
 
     def __init__(self, spark: SparkSession, folder: str, landed: DataFrame) -> None:
         super().__init__(spark, folder)
-        self._landed_totals = clean(landed).groupBy(*RELEASE_KEY).agg(F.max("global_sales").alias("landed_total"))
-        schema = (
-            "revision_id bigint, name string, platform string, alert string, "
-            "revised_total decimal(21,2), landed_total decimal(21,2)"
-        )
-        self._alerts = self._table("alerts", schema)
+        self._landed = landed
+        self._buckets = TitleBuckets(f"{folder}/buckets", landed)
+        schema = f"{_RELEASE}, landed_total decimal(21,2), {BUCKET} int"
+        self._landed_totals = self._table("landed_totals", schema, partition_by=BUCKET)
+        self._alerts = f"{folder}/alerts"
 
     def changes(self, stream: DataFrame) -> DataFrame:
         restated = apply_types(stream.where(~is_delete())).withColumn("revised_total", row_sum(REGIONS))
@@ -77,14 +85,19 @@ class RevisionAlerts(StreamJob):
             .when(F.isnull("revised_total"), "no_total")
             .when(F.col("revised_total") < F.col("landed_total"), "decrease")
         )
+        if not self._landed_totals.live_folders():
+            releases = clean(self._landed.where(present(*RELEASE_KEY))).groupBy(*RELEASE_KEY)
+            self._landed_totals.replace(self._buckets.assign(releases.agg(F.max("global_sales").alias("landed_total"))))
         with measured(batch) as revisions:
-            # For a batch that can be broadcast, Spark moves this join down to the landed table's scan, so
-            # that only the revised releases are parsed and shuffled.
-            concerned = self._landed_totals.join(revisions, list(RELEASE_KEY), "left_semi")
-            checked = left_join(revisions, concerned, RELEASE_KEY).select(
+            checked = left_join(revisions, self.landed_totals_of(revisions), RELEASE_KEY).select(
                 "revision_id", *RELEASE_KEY, alert.alias("alert"), "revised_total", "landed_total"
             )
-            self._alerts.add(checked.where(F.isnotnull("alert")), batch_id)
+            append_batch(checked.where(F.isnotnull("alert")), self._alerts, batch_id)
+
+    def landed_totals_of(self, revisions: DataFrame) -> DataFrame:
+        """The stored ``landed_total`` of each release that ``revisions`` name, however often they do."""
+        stored = self._landed_totals.read(self._buckets.of(revisions)).drop(BUCKET)
+        return stored.join(revisions.select(*RELEASE_KEY).distinct(), list(RELEASE_KEY))
 
     def result(self) -> DataFrame:
-        return self._alerts.read()
+        return read_batches(self.spark, self._alerts, _ALERTS)

@@ -16,8 +16,13 @@ from playtally.plans.cleaning import apply_types, clean
 from playtally.plans.reports import TOP
 from playtally.plans.revisions import is_delete, keyed, latest_revisions
 from playtally.schema import REGIONS, RELEASE_KEY, REVISION_SCHEMA
+from playtally.sources.versioned import Combine, VersionedTable
+from playtally.streaming.buckets import BUCKET, TitleBuckets
 from playtally.streaming.job import StreamJob
 
+_TITLE = "name string, total_sales decimal(38,2)"
+_REGIONAL_SUMS = ", ".join(f"{region} decimal(28,2)" for region in REGIONS)
+
 
 class _ReleaseJob(StreamJob):
     """A job that keeps each release's latest revision in a table, and so needs no streaming state."""
@@ -25,10 +30,6 @@ class _ReleaseJob(StreamJob):
     input_columns = REVISION_SCHEMA.names
     output_mode = "append"
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        super().__init__(spark, folder)
-        self._releases = self._table("releases", REVISION_SCHEMA, latest_revisions)
-
     def changes(self, stream: DataFrame) -> DataFrame:
         return keyed(stream)
 
@@ -36,6 +37,10 @@ class _ReleaseJob(StreamJob):
 class CurrentReleases(_ReleaseJob):
     """Each release's figures according to its latest revision. A batch writes only the releases it names."""
 
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        super().__init__(spark, folder)
+        self._releases = self._table("releases", REVISION_SCHEMA, latest_revisions)
+
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self._releases.add(latest_revisions(batch), batch_id)
 
@@ -47,45 +52,54 @@ class CurrentReleases(_ReleaseJob):
 class TopTitles(_ReleaseJob):
     """The all-time top titles of a landed table, published anew after each batch of revisions.
 
-    The landed titles' totals are stored once. A batch recomputes only the titles that it names, and as
-    long as it can be broadcast, the landed rows are scanned but not shuffled. Since figures can fall, any
-    title may move up, so the top is then picked anew from all stored totals.
+    The first batch stores the landed sums of every release and title. From then on a batch recomputes only the
+    titles that it names, from their buckets. Since figures can fall, any title may move up; the landed titles are
+    stored in order of their totals, so that Parquet skips those that cannot.
     """
 
     def __init__(self, spark: SparkSession, folder: str, landed: DataFrame, k: int = TOP) -> None:
         super().__init__(spark, folder)
         self._landed = apply_types(landed).where(present("name"))
         self._k = k
-        title = "name string, total_sales decimal(38,2)"
-        revised_title = f"{title}, has_rows boolean, batch_id bigint"
-        self._landed_titles = self._table("landed_titles", title)
-        self._revised_titles = self._table("revised_titles", revised_title, self._newest)
-        self._top = self._table("top", f"position int, {title}")
+        self._buckets = TitleBuckets(f"{folder}/buckets", landed)
+        self._landed_releases = self._bucketed("landed_releases", f"name string, platform string, {_REGIONAL_SUMS}")
+        self._landed_titles = self._table("landed_titles", _TITLE)
+        self._releases = self._bucketed("releases", REVISION_SCHEMA.toDDL(), latest_revisions)
+        revised_title = f"{_TITLE}, has_rows boolean, batch_id bigint"
+        self._revised_titles = self._bucketed("revised_titles", revised_title, self._newest)
+        self._top = self._table("top", f"position int, {_TITLE}")
+
+    def _bucketed(self, name: str, columns: str, combine: Combine | None = None) -> VersionedTable:
+        return self._table(name, f"{columns}, {BUCKET} int", combine, BUCKET)
 
     @staticmethod
     def _newest(titles: DataFrame) -> DataFrame:
-        columns = ("total_sales", "has_rows", "batch_id")
+        columns = ("total_sales", "has_rows", "batch_id", BUCKET)
         return titles.groupBy("name").agg(*(F.max_by(column, "batch_id").alias(column) for column in columns))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         if not self._landed_titles.live_folders():
-            self._landed_titles.replace(self._landed_totals())
-        names = self._releases.add(latest_revisions(batch), batch_id).select("name")
+            sums = sum_by(self._landed, RELEASE_KEY, {region: region for region in REGIONS})
+            self._landed_releases.replace(self._buckets.assign(sums))
+            self._landed_titles.replace(self._totals(self._landed_releases.read()).orderBy(F.desc("total_sales")))
+        names = self._releases.add(self._buckets.assign(latest_revisions(batch)), batch_id).select("name")
         totals = self._current_totals(names).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        self._revised_titles.add(totals, batch_id)
-        self._top.replace(self._best(self._contenders()))
+        totals = self._revised_titles.add(self._buckets.assign(totals), batch_id)
+        self._top.replace(self._best(self._contenders(totals.select("name", "total_sales"))))
 
     def result(self) -> DataFrame:
-        return self._top.read() if self._top.live_folders() else self._best(self._landed_totals())
+        return self._top.read() if self._top.live_folders() else self._best(self._totals(self._landed))
 
-    def _landed_totals(self) -> DataFrame:
-        totals = total_by(self._landed, "name", REGIONS, "total_sales")
+    @staticmethod
+    def _totals(releases: DataFrame) -> DataFrame:
+        totals = total_by(releases, "name", REGIONS, "total_sales")
         return totals.withColumn("total_sales", F.col("total_sales").cast("decimal(38,2)"))
 
     def _current_totals(self, names: DataFrame) -> DataFrame:
         """The totals of the named titles. Both sides have one row per release before they are joined."""
-        revised = self._releases.read().join(names, "name", "left_semi")
-        landed = sum_by(self._landed, RELEASE_KEY, {region: region for region in REGIONS})
+        in_their_buckets = self._buckets.of(names)
+        revised = self._releases.read(in_their_buckets).join(names, "name", "left_semi")
+        landed = self._landed_releases.read(in_their_buckets).drop(BUCKET)
         untouched = landed.join(names, "name", "left_semi").join(revised, list(RELEASE_KEY), "left_anti")
         restated = apply_types(revised.where(~is_delete())).select(*RELEASE_KEY, *REGIONS)
         releases = untouched.unionByName(restated).withColumn("is_release", F.lit(True))
@@ -99,14 +113,17 @@ class TopTitles(_ReleaseJob):
             )
         )
 
-    def _contenders(self) -> DataFrame:
-        """The revised titles, and those others that are not already beaten by ``k`` revised ones."""
-        revised = self._revised_titles.read()
-        total = F.col("total_sales")
-        leaders = top_k(revised, highest("total_sales"), self._k)
-        bar = leaders.agg(F.when(F.count(total) == self._k, F.min(total))).scalar()
-        untouched = self._landed_titles.read().where(F.isnull(bar) | (total >= bar)).join(revised, "name", "left_anti")
-        return untouched.union(revised.where("has_rows").select("name", "total_sales"))
+    def _contenders(self, changed: DataFrame) -> DataFrame:
+        """The titles that are not already beaten by ``k`` of the last top and the ``changed`` ones."""
+        known = self._top.read().drop("position").join(changed, "name", "left_anti").union(changed)
+        leaders = top_k(known.where(present("total_sales")), highest("total_sales"), self._k).collect()
+        in_reach = F.col("total_sales") >= leaders[-1].total_sales if len(leaders) == self._k else F.lit(True)
+
+        landed = self._landed_titles.read(in_reach)
+        # A stored total may have been revised since, so it only tells which buckets to look in.
+        ever_in_reach = landed.select("name").union(self._revised_titles.read(in_reach).select("name"))
+        revised = self._revised_titles.read(self._buckets.of(ever_in_reach))
+        return landed.join(revised, "name", "left_anti").union(revised.where("has_rows").select(*landed.columns))
 
     def _best(self, titles: DataFrame) -> DataFrame:
         top = top_k_numbered(titles, highest("total_sales", "name"), self._k, "position")

@@ -1,6 +1,7 @@
 """The streaming jobs batch by batch: across restarts, repeated batches, copies and late arrivals."""
 
 import os
+import re
 import time
 from datetime import date
 from pathlib import Path
@@ -9,15 +10,17 @@ import pytest
 
 from playtally.operators.reshaping import with_doubles
 from playtally.queries import streams_sql
-from playtally.schema import LANDED_SCHEMA, REVISION_SCHEMA
+from playtally.schema import LANDED_SCHEMA, LINE_SCHEMA, REVISION_SCHEMA
+from playtally.sources import storage
 from playtally.sources.dataset import landed_sales, revision_feed
-from playtally.streaming.backfill import backfill
+from playtally.streaming.backfill import backfill, backfill_delivery
+from playtally.streaming.buckets import TitleBuckets
 from playtally.streaming.ingest import read_ingested, start_ingest
 from playtally.streaming.monitoring import DailyRevisions, RevisionAlerts
 from playtally.streaming.releases import CurrentReleases, TopTitles
 from playtally.streaming.totals import DimensionTotals, ReleasesPerYear
 from tests.compare import assert_matches_sql, assert_same_rows, rows_of
-from tests.samples import SHEET, landed, revision, sale, write_parquet
+from tests.samples import HEADER, SHEET, frame, landed, revision, sale, write_parquet
 
 
 def forget_last_commit(progress):
@@ -80,6 +83,15 @@ def test_a_file_is_loaded_however_old_it_is(spark, tmp_path):
     assert read_ingested(spark, table).count() == 20
 
 
+def test_many_files_arrive_in_one_move_per_instalment(spark, tmp_path, monkeypatch):
+    targets, move = [], storage.move
+    monkeypatch.setattr(storage, "move", lambda *arguments: (targets.append(arguments[-1]), move(*arguments)))
+    lines = [(2 * n + place, n, line) for n in range(40) for place, line in enumerate([HEADER, f"{n},Title"])]
+    loaded = backfill_delivery(frame(spark, lines, LINE_SCHEMA), f"{tmp_path}/table", f"{tmp_path}/progress", 3)
+    assert_same_rows(loaded.select("rank"), [(n,) for n in range(40)])
+    assert sum("/inbox/" in target for target in targets) == 3
+
+
 @pytest.mark.parametrize(
     ("job_type", "source", "sql"),
     [
@@ -165,3 +177,32 @@ def test_each_alert_is_raised_once(spark, run):
             (5, "A", "P1", "no_total", None, 5.0),
         ],
     )
+
+
+@pytest.mark.parametrize(
+    ("job_type", "arguments", "expected"),
+    [(RevisionAlerts, [], [(2, "T39", "P1", "decrease", 1.0, 39.0)]), (TopTitles, [1], [(1, "T38", 38.0)])],
+)
+def test_a_later_batch_reads_only_its_own_buckets(spark, tmp_path, run, job_type, arguments, expected):
+    table = tmp_path / "landed.parquet"
+    write_parquet(table, [sale(f"T{n}", total=n) for n in range(40)], LANDED_SCHEMA)
+    stored = spark.read.parquet(str(table))
+    deliver = run(job_type, REVISION_SCHEMA, stored, *arguments)
+    deliver(revision(1, sale("T0", total=2), hour=0))
+
+    own = TitleBuckets(f"{tmp_path}/job/buckets", stored).assign(landed(spark, [sale("T39")])).first().bucket
+    others = [file for file in tmp_path.glob("job/landed_*/*/bucket=*/part-*") if file.parent.name != f"bucket={own}"]
+    assert len(others) > 3
+    for file in (table, *others):
+        # Deliberately corrupted, so that reading the file would fail the batch.
+        file.write_bytes(b"unreadable")
+    assert deliver(revision(2, sale("T39", total=1), hour=1)) == expected
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_much_revised_release_is_reduced_before_it_is_shuffled(spark, tmp_path, capsys):
+    job = RevisionAlerts(spark, str(tmp_path), landed(spark, [sale("A")]))
+    feed = frame(spark, [revision(n, sale("A"), hour=n) for n in range(50)], REVISION_SCHEMA)
+    job.landed_totals_of(feed).explain()
+    plan = capsys.readouterr().out
+    assert re.search(r"Exchange .*\n.*HashAggregate\(keys=\[name#\d+, platform#\d+\].*\n.*Scan", plan)
