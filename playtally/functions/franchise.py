@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 _OTHER_SCRIPT = r"[\p{L}&&[^\p{IsLatin}]]"
 # Closing words that mark a reissue or a bundle.
-_REISSUE = "anthology|bundle|collection|deluxe|hd|remake|remaster|remastered|trilogy"
+_REISSUE = "anthology|bundle|collection|deluxe|(?:double|triple|twin) pack|hd|remake|remaster|remastered|trilogy"
+# The customary names of editions.
+_EDITION = (
+    r"(?:\d+(?:st|nd|rd|th) )?anniversary|collector'?s|complete|definitive|deluxe|game of the year|gold|goty"
+    "|legendary|limited|platinum|premium|special|standard|ultimate"
+)
 # Arabic numbers, years and Roman numerals up to 39, optionally after "Part" or the like.
 _SEQUEL = r"(?:(?:part|episode|vol\.?|volume) )?(?:\d{1,4}|(?=[ivx])x{0,3}(?:ix|iv|v?i{0,3}))"
 
@@ -17,28 +22,42 @@ _REWRITES = (
     (r"[™®©]", ""),
     (r"[\h\v]++", " "),
     (r"^ | $", ""),
-    # A name in another script, with the original in brackets.
-    (rf"^(?=[^(]*?{_OTHER_SCRIPT})[^(]++\((\p{{IsLatin}}[^(),]*+)\).*", "$1"),
-    # A subtitle, a bracketed remark or the contents of a bundle.
-    (r"(?<=\S)(?: ?: | [-–—] | ?[(\[]).*", ""),
-    # A named edition, then sequel numbers and reissue words in any mix.
-    (r"(?i)(?<=\S)(?:, [^,]*| \S+)? edition\b.*", ""),
-    (rf"(?i)(?<=\S)(?:,? (?:{_REISSUE}|{_SEQUEL})){{1,4}}$", ""),
+    # A subtitle, a bracketed remark or the further contents of a bundle.
+    (r"(?<=\S)(?: ?: | [-–—+/] | ?[(\[]).*", ""),
+    # A customary edition, then sequel numbers and reissue words in any mix.
+    (rf"(?i)(?<=\S),? (?:{_EDITION}) edition\b.*", ""),
+    (rf"(?i)(?<=\S),? (?:{_REISSUE}|{_SEQUEL})(?:(?:,| &| and)? (?:{_REISSUE}|{_SEQUEL})(?![^ ,]))*+$", ""),
 )
 
 _ACCENTED = [letter for letter in map(chr, range(0xC0, 0x250)) if not unicodedata.is_normalized("NFD", letter)]
 
 
 def franchise_name(title: Column) -> Column:
-    """The title without what tells one entry of a series from another."""
+    """The title without what is sure to tell one entry of a series from another."""
     for pattern, replacement in _REWRITES:
         title = F.regexp_replace(title, pattern, replacement)
     return title
 
 
+def possible_bases(title: Column, stem: Column) -> Column:
+    """Names that a title with this `franchise_name` may derive from. Only other titles can tell whether it does.
+
+    They are its first words if it is some edition, the words before a number inside it, and the Latin name in
+    brackets after a name in another script.
+    """
+    words = F.split(F.regexp_extract(stem, r"(?i)^([^,]+?) edition\b", 1), " ")
+    beginnings = F.transform(words, lambda _, index: F.array_join(F.slice(words, 1, index + 1), " "))
+    others = F.array(
+        F.regexp_extract(stem, r"(?i)^(.+?),(?: [^,]*)? edition\b", 1),
+        F.regexp_extract(stem, rf"(?i)^(.+?),? {_SEQUEL},? ", 1),
+        F.regexp_extract(title, rf"^(?=[^(]*?{_OTHER_SCRIPT})[^(]++\((\p{{IsLatin}}[^(),]*+)\)", 1),
+    )
+    return F.array_remove(F.concat(beginnings, others), "")
+
+
 def match_key(name: Column) -> Column:
-    """The name without case, Latin accents, spaces and punctuation; as it is if it has nothing else."""
+    """The name without case, Latin accents, spaces, punctuation and a leading "The"; as it is if nothing is left."""
     plain = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _ACCENTED)
     unaccented = F.translate(F.lower(name), "".join(_ACCENTED), plain)
-    letters = F.regexp_replace(unaccented, r"[\x{300}-\x{36F}\p{P}\p{Z}]+", "")
+    letters = F.regexp_replace(unaccented, r"^the |[\x{300}-\x{36F}\p{P}\p{Z}]+", "")
     return F.coalesce(F.nullif(letters, F.lit("")), name)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.functions.franchise import franchise_name, match_key
+from playtally.functions.franchise import franchise_name, match_key, possible_bases
 from playtally.functions.labels import fold
 from playtally.functions.measures import group_total, row_sum
 from playtally.functions.predicates import present
@@ -12,8 +12,9 @@ from playtally.operators.joins import left_join
 from playtally.operators.near_matches import one_edit_links
 from playtally.operators.ordering import highest
 from playtally.operators.ranking import global_rank
-from playtally.schema import REGIONS
-from playtally.sources.scratch import materialize
+from playtally.plans.quality import spelling_variants
+from playtally.schema import LABELS, REGIONS, TRANSLATION_SCHEMA
+from playtally.sources.scratch import materialize, materialize_each
 
 
 def variant_clusters(rows: DataFrame) -> DataFrame:
@@ -47,33 +48,81 @@ def merge_spellings(rows: DataFrame) -> DataFrame:
     return corrected.withColumn("name", F.coalesce("cluster_name", "name")).drop("cluster_name")
 
 
-def franchise_leaderboard(sales: DataFrame) -> DataFrame:
-    """Every series with its ``position`` by all-time sales, its size, its years and its best-selling title.
+def unify_labels(rows: DataFrame) -> DataFrame:
+    """`merge_spellings`, and the commonest form of every other label among those that differ in case or spaces."""
+    dimensions = [label for label in LABELS if label != "name"]
+    variants = spelling_variants(rows, dimensions).where(F.col("label") != F.col("usual_label"))
+    corrections = materialize_each(variants.drop("folded"), "labels", "dimension", dimensions)
+    unified = merge_spellings(rows)
+    for dimension, table in corrections.items():
+        lookup = table.select(F.col("label").alias(dimension), F.col("usual_label").alias("_usual"))
+        unified = left_join(unified, lookup, [dimension], stored=True)
+        unified = unified.withColumn(dimension, F.coalesce("_usual", dimension)).drop("_usual")
+    return unified
 
-    Sequels, subtitled entries, editions, bundles and translated names count under the name that
-    `franchise_name` leaves, whatever its case, accents and punctuation. A series is shown as its title with
-    the most rows spells it. A title that stands alone is a series of one. To join misspelt titles as well,
-    pass the rows through `merge_spellings` first.
+
+def franchises(sales: DataFrame, translations: DataFrame | None = None) -> DataFrame:
+    """Each ``name`` with its ``stem``, a key for its ``series``, and whether the stem is ``derived`` from another.
+
+    Names with the same `franchise_name` are one series, whatever its case, accents and punctuation. Series are
+    joined where one name is a misspelling of another, where ``translations`` give its original, and where it extends
+    another name: an edition joins the longest of its `possible_bases` that occurs.
     """
-    titles = (
-        sales.where(present("name"))
-        .groupBy("name")
-        .agg(
-            F.count("*").alias("rows"),
-            F.min("year").alias("first_year"),
-            F.max("year").alias("last_year"),
-            *(F.sum(region).alias(region) for region in REGIONS),
-        )
-        .withColumns({"franchise": franchise_name(F.col("name")), "sales": row_sum(REGIONS)})
+    if translations is None:
+        translations = sales.sparkSession.createDataFrame([], TRANSLATION_SCHEMA)
+    translated = translations.where(F.col("original_name").rlike(r"[^\h\v]")).select(
+        "name", F.col("original_name").alias("other"), F.lit(True).alias("derived")
     )
-    franchises = titles.groupBy(match_key(F.col("franchise")).alias("key")).agg(
-        F.min(F.struct(-F.col("rows"), "franchise"))["franchise"].alias("franchise"),
-        F.count("*").alias("title_count"),
-        F.sum("rows").alias("row_count"),
+    misspelt = variant_clusters(sales).where("name != cluster_name").select("name", "cluster_name", F.lit(False))
+
+    names = sales.select("name").union(translated.select(F.explode(F.array("name", "other")))).dropna().distinct()
+    names = names.withColumn("stem", franchise_name(F.col("name"))).withColumn("node", match_key(F.col("stem")))
+    names = materialize(names, "stems")
+
+    guesses = names.select("node", F.explode(possible_bases(F.col("name"), F.col("stem"))).alias("base"))
+    guesses = guesses.select("node", match_key(franchise_name(F.col("base"))).alias("base"))
+    known = names.groupBy(F.col("node").alias("base")).count()
+    found = left_join(materialize(guesses, "bases"), known, ["base"]).where(present("count"))
+    extended = found.groupBy("node").agg(F.max(F.struct(F.length("base"), "base"))["base"], F.lit(True))
+
+    others = names.select(F.col("name").alias("other"), F.col("node").alias("base"))
+    paired = left_join(translated.union(misspelt).join(names, "name"), others, ["other"], stored=True)
+    links = materialize(paired.select("node", "base", "derived").union(extended).where("node != base"), "links")
+
+    derived = links.where("derived").select("node", "derived").distinct()
+    placed = left_join(names, connected_components(links, "node", "base"), ["node"], stored=True)
+    placed = left_join(placed, derived, ["node"]).withColumn("series", F.coalesce("root", "node"))
+    return placed.select("name", "stem", "series", present("derived").alias("derived"))
+
+
+def franchise_leaderboard(sales: DataFrame, translations: DataFrame | None = None) -> DataFrame:
+    """Every series of `franchises` with its ``position`` by all-time sales, its size, its years and its best title.
+
+    A series is shown under the stem with the most rows, among those that derive from no other. A title that stands
+    alone is a series of one.
+    """
+    figures = (
+        F.sum("row_count").alias("row_count"),
         F.min("first_year").alias("first_year"),
         F.max("last_year").alias("last_year"),
-        group_total(REGIONS).alias("total_sales"),
-        F.min(F.struct(F.isnull("sales"), -F.col("sales"), "name"))["name"].alias("best_title"),
+        *(F.sum(region).alias(region) for region in REGIONS),
+    )
+    of_titles = *figures, F.sum("title_count").alias("title_count"), F.min("best").alias("best")
+
+    rows = sales.withColumns({"row_count": F.lit(1), "first_year": F.col("year"), "last_year": F.col("year")})
+    total = row_sum(REGIONS)
+    titles = rows.groupBy("name").agg(*figures).join(franchises(sales, translations), "name")
+    titles = titles.withColumns({"title_count": F.lit(1), "best": F.struct(F.isnull(total), -total, "name")})
+    stems = titles.groupBy("series", "derived", "stem").agg(*of_titles)
+    usual_stem = F.min(F.struct("derived", -F.col("row_count"), "stem"))["stem"]
+    series = stems.groupBy("series").agg(usual_stem.alias("franchise"), *of_titles)
+    shown = series.select(
+        "franchise",
+        "title_count",
+        "row_count",
+        "first_year",
+        "last_year",
+        total.alias("total_sales"),
+        F.col("best.name").alias("best_title"),
     )
-    shown = franchises.drop("key")
     return global_rank(shown, highest("total_sales", "franchise"), "position").select("position", *shown.columns)

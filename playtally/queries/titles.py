@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playtally.operators.reshaping import with_doubles
 from playtally.plans import reports, titles
 from playtally.queries.inputs import repaired_sales
-from playtally.sources.dataset import landed_sales
+from playtally.sources.dataset import landed_sales, title_translations
 
 
 def title_variant_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,4 +20,5 @@ def top_titles_merged_spellings(spark: SparkSession, data_dir: str) -> DataFrame
 
 def franchise_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Game series by all-time sales, with their sequels, editions, bundles and translated names joined."""
-    return with_doubles(titles.franchise_leaderboard(repaired_sales(spark, data_dir)))
+    sales = repaired_sales(spark, data_dir)
+    return with_doubles(titles.franchise_leaderboard(sales, title_translations(spark, data_dir)))

@@ -57,9 +57,12 @@ LANDED_SCHEMA = _struct(_TEXT)
 PUBLISHED_SCHEMA = _struct(_TYPES)
 REPAIRED_SCHEMA = _struct(_TYPES | dict.fromkeys(REGIONS, SALES_TYPE) | {"global_sales": ROW_TOTAL_TYPE})
 EXPORT_SCHEMA = _struct(_TYPES | {"rank": LongType()} | dict.fromkeys(GROUP_TOTALS.values(), DoubleType()))
-MERGED_SCHEMA = _struct(_TEXT | {"revision_id": LongType()})
+MERGED_SCHEMA = _struct(
+    _TEXT | {"revision_id": LongType(), "revised_at": TimestampNTZType(), "change_kind": StringType()}
+)
 LINE_SCHEMA = _struct({"line_id": LongType(), "file_id": LongType(), "line": StringType()})
 PALETTE_SCHEMA = _struct({"platform": StringType(), "color": StringType()})
+TRANSLATION_SCHEMA = _struct({"name": StringType(), "original_name": StringType()})
 REVISION_SCHEMA = _struct(
     {
         "revision_id": LongType(),

@@ -1,8 +1,9 @@
-"""The four Parquet tables of a sales data folder. Their schemas are declared, so opening one runs no job."""
+"""The Parquet tables of a sales data folder. Their schemas are declared, so opening one runs no job."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from playtally.schema import LANDED_SCHEMA, LINE_SCHEMA, PALETTE_SCHEMA, REVISION_SCHEMA
+from playtally.schema import LANDED_SCHEMA, LINE_SCHEMA, PALETTE_SCHEMA, REVISION_SCHEMA, TRANSLATION_SCHEMA
+from playtally.sources import storage
 
 
 def landed_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,3 +24,9 @@ def revision_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 def platform_palette(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chart colour of each platform, one row per platform."""
     return spark.read.schema(PALETTE_SCHEMA).parquet(f"{data_dir}/platform_colors.parquet")
+
+
+def title_translations(spark: SparkSession, data_dir: str) -> DataFrame | None:
+    """The original name of titles that were renamed for another market, if the folder has such a list."""
+    path = f"{data_dir}/title_translations.parquet"
+    return spark.read.schema(TRANSLATION_SCHEMA).parquet(path) if storage.exists(spark, path) else None

@@ -16,6 +16,7 @@ from playtally.operators.near_matches import one_edit_links
 from playtally.operators.reshaping import with_doubles
 from playtally.plans.titles import franchise_leaderboard, variant_clusters
 from playtally.queries import titles
+from playtally.schema import TRANSLATION_SCHEMA
 from playtally.sources.dataset import landed_sales
 from tests.compare import assert_same_rows, rows_of
 from tests.samples import frame, repaired, sale, write_dataset
@@ -105,7 +106,12 @@ def test_franchise_names(spark):
         "Moss Road, Game of the Year Edition 2",
         "Moss Road II Gold Edition",
         "Moss Road 2 HD Collection (Paper Engine, 冒険)",
-        "苔の道 (Moss Road) 3",
+        "Moss Road Game of the Year Edition",
+        "Moss Road 10th Anniversary Edition",
+        "Moss Road 1 & 2",
+        "Moss Road I, II and IV",
+        "Moss Road + Moss Road 2",
+        "Moss Road Double Pack",
     ]
     unchanged = ["1942", "X", "Collection", "Mix", "Moss Roadster", "Night Expedition", "苔の道", "(Untitled)", ""]
     expected = dict.fromkeys(entries, "Moss Road") | {name: name for name in unchanged}
@@ -113,6 +119,34 @@ def test_franchise_names(spark):
     assert dict(rows_of(names.select("name", franchise_name(F.col("name"))))) == expected
 
 
+def test_editions_bundles_misspellings_and_translations_join_the_series_that_occurs(spark):
+    members = [
+        "Moss Road",
+        "Moss Road Game of the Year Edition",
+        "Moss Road 10th Anniversary Edition",
+        "Moss Road Edition",
+        "Moss Road 2 Paper Comet Edition",
+        "Moss Road, Lantern Edition 2",
+        "Moss Road 1 & 2",
+        "Moss Road + Moss Road 2",
+        "The Moss Road Collection",
+        "Moss Road Double Pack",
+        "Moss Road 2 Winter",
+        "Mos Road",
+        "苔の道 (Moss Road) 3",
+        "Moosweg",
+        "Moosweg 2",
+        "Route de Mousse",
+    ]
+    apart = ["Moss Roadster", "Moss", "Paper Comet, Lantern Edition", "Paper Comet, Harbour Edition", "Cold 4 Ever"]
+    originals = {"Route de Mousse": "Moosweg", "Moosweg": " MOSS  ROAD", "Moss": "Moss"}
+    originals |= {"Moss Roadster": " ", "Lost": None}
+    translations = frame(spark, [*originals.items(), ("Cold 4 Ever", " ")], TRANSLATION_SCHEMA)
+    board = franchise_leaderboard(repaired(spark, map(sale, [*members, *apart, "Moosweg", "Moosweg"])), translations)
+    expected = [("Moss Road", len(members), len(members) + 2), *((name, 1, 1) for name in apart)]
+    assert_same_rows(board.select("franchise", "title_count", "row_count"), expected)
+
+
 def test_franchises_are_ranked_by_their_joint_sales(spark):
     sales = [
         sale("Café Rush", "P1", 1, year=1999),
