@@ -17,7 +17,12 @@ _SAMPLE_FRACTION = 0.01
 
 
 def left_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], rows_per_key: str | None = None, stored: bool = False
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    rows_per_key: str | None = None,
+    stored: bool = False,
+    rescan: bool = False,
 ) -> DataFrame:
     """Add the other columns of ``lookup``, which has one row per key, to ``rows``. Null keys match nothing.
 
@@ -30,6 +35,8 @@ def left_join(
 
     Spark can only guess the size of a computed lookup, so one that seems large is written first to learn its
     true size. ``stored`` says that the lookup is read straight from files and needs no such copy.
+
+    ``rescan`` says that ``rows`` are cheap to read twice. Those that the broadcast serves then skip the shuffle.
     """
     keys = list(keys)
     added = [column for column in lookup.columns if column not in keys]
@@ -37,7 +44,8 @@ def left_join(
     if not (fits_broadcast(lookup) or fits_broadcast(rows)):
         lookup = lookup if stored else materialize(lookup, "lookup")
         if not fits_broadcast(lookup):
-            return _join_around(rows, lookup, _hot_entries(rows, lookup, keys, rows_per_key), keys, added)
+            join = _join_apart if rescan else _join_around
+            return join(rows, lookup, _hot_entries(rows, lookup, keys, rows_per_key), keys, added)
     return rows.join(lookup, keys, "left").select(*rows.columns, *added)
 
 
@@ -60,15 +68,15 @@ def attach_aggregates(
     return left_join(rows, groups, keys, rows_per_key="_rows").drop("_rows")
 
 
-def busiest(counted: DataFrame, count: str, least: float) -> DataFrame:
+def busiest(counted: DataFrame, count: str, least: float, *ties: str) -> DataFrame:
     """The keys with the greatest ``count``, from ``least`` up; few enough to broadcast."""
-    return counted.where(F.col(count) >= least).orderBy(F.desc(count)).limit(MAX_HOT_KEYS)
+    return counted.where(F.col(count) >= least).orderBy(F.desc(count), *ties).limit(MAX_HOT_KEYS)
 
 
 def _hot_entries(rows: DataFrame, lookup: DataFrame, keys: list[str], rows_per_key: str | None) -> DataFrame:
-    """One row per busy key, with nulls for a key that ``lookup`` lacks."""
+    """One row per busy key, with nulls for a key that ``lookup`` lacks. Every use gives the same keys."""
     if rows_per_key:
-        return busiest(lookup, rows_per_key, MIN_HOT_ROWS)
+        return busiest(lookup, rows_per_key, MIN_HOT_ROWS, *keys)
     sampled = rows.select(*keys).sample(_SAMPLE_FRACTION, seed=1).groupBy(*keys).count()
     # Collected, so that both joins see the same keys.
     hot_keys = collect_if_small(busiest(sampled, "count", MIN_HOT_ROWS * _SAMPLE_FRACTION).select(*keys), MAX_HOT_KEYS)
@@ -76,6 +84,14 @@ def _hot_entries(rows: DataFrame, lookup: DataFrame, keys: list[str], rows_per_k
     return hot_keys.join(F.broadcast(listed), keys, "left")
 
 
+def _join_apart(rows: DataFrame, lookup: DataFrame, hot: DataFrame, keys: list[str], added: list[str]) -> DataFrame:
+    """Serve ``hot`` and null keys where they are, and shuffle only the other rows."""
+    marked = rows.join(F.broadcast(hot.select(*keys, F.struct(*added).alias("_hot"))), keys, "left")
+    is_cold = F.isnull("_hot") & present(*keys)
+    served = marked.where(~is_cold).select(*rows.columns, "_hot.*")
+    return served.unionByName(marked.where(is_cold).drop("_hot").join(lookup, keys, "left"))
+
+
 def _join_around(
     rows: DataFrame, lookup: DataFrame, hot: DataFrame, keys: list[str], added: list[str]
 ) -> DataFrame:

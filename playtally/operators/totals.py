@@ -35,10 +35,21 @@ def summarise_dimensions(
     return {dimension: table.withColumnRenamed("label", dimension) for dimension, table in tables.items()}
 
 
+def stored_totals(rows: DataFrame, outputs: Mapping[str, str], parts: Sequence[str]) -> dict[str, DataFrame]:
+    """For each key in ``outputs``, a stored table like that of `total_by`, with each group's number of ``rows``."""
+    total = F.when(F.isnotnull("label"), group_total(parts))
+    tables = summarise_dimensions(rows, list(outputs), parts, total.alias("total"), F.count("*").alias("rows"))
+    return {key: table.withColumnRenamed("total", outputs[key]) for key, table in tables.items()}
+
+
+def join_totals(rows: DataFrame, totals: Mapping[str, DataFrame], rescan: bool = False) -> DataFrame:
+    """Add `stored_totals` to the rows, key by key. ``rescan`` is as for `left_join` and holds for the first key."""
+    for key, table in totals.items():
+        lookup = table.withColumnRenamed("rows", "_rows")
+        rows, rescan = left_join(rows, lookup, [key], "_rows", stored=True, rescan=rescan).drop("_rows"), False
+    return rows
+
+
 def attach_totals(rows: DataFrame, outputs: Mapping[str, str], parts: Sequence[str]) -> DataFrame:
     """For each key in ``outputs``, add the `group_total` of the row's group; null where the key is null."""
-    aggregates = group_total(parts).alias("_total"), F.count("*").alias("_rows")
-    for key, totals in summarise_dimensions(rows, list(outputs), parts, *aggregates).items():
-        lookup = totals.withColumnRenamed("_total", outputs[key])
-        rows = left_join(rows, lookup, [key], rows_per_key="_rows", stored=True).drop("_rows")
-    return rows
+    return join_totals(rows, stored_totals(rows, outputs, parts))

@@ -1,17 +1,29 @@
 """The curated table: repaired rows with a gapless rank and the totals of their groups."""
 
+from collections.abc import Sequence
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from playtally.operators.ordering import highest
 from playtally.operators.ranking import global_rank
-from playtally.operators.totals import attach_totals
+from playtally.operators.totals import join_totals, stored_totals
 from playtally.plans.cleaning import repair
 from playtally.schema import COLUMNS, GROUP_TOTALS, REGIONS
 
 # Best seller first. Ties go by the supplied rank and then by every other column, so that only rows that
 # are the same throughout can swap places.
 RANK_ORDER = highest("global_sales", "rank", "name", "platform", "year", "genre", "publisher", *REGIONS)
+# The large publishers hold most rows and can be served where those are stored. Titles need a shuffle of all rows.
+_JOIN_ORDER = ("publisher", "platform", "genre", "name")
+
+
+class Curation(NamedTuple):
+    """The curated ``rows``, and per label the stored table of ``totals`` that they carry."""
+
+    rows: DataFrame
+    totals: dict[str, DataFrame]
 
 
 def rerank(repaired: DataFrame) -> DataFrame:
@@ -19,12 +31,20 @@ def rerank(repaired: DataFrame) -> DataFrame:
     return global_rank(repaired, RANK_ORDER, "rank")
 
 
-def curate(typed: DataFrame) -> DataFrame:
+def curate(typed: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """Repair and rerank the rows, and attach their title's, publisher's, platform's and genre's totals.
 
     Ranking writes the rows once. The totals are read from that copy, so no text is parsed again for them.
+    The columns in ``carry`` are kept and come last.
     """
-    return attach_totals(rerank(repair(typed).select(*COLUMNS)), GROUP_TOTALS, REGIONS)
+    return curation(typed, carry).rows
+
+
+def curation(typed: DataFrame, carry: Sequence[str] = ()) -> Curation:
+    """The result of `curate` together with its totals, for reports that can use them again."""
+    ranked = rerank(repair(typed).select(*COLUMNS, *carry))
+    totals = stored_totals(ranked, {key: GROUP_TOTALS[key] for key in _JOIN_ORDER}, REGIONS)
+    return Curation(join_totals(ranked, totals, rescan=True).select(*COLUMNS, *GROUP_TOTALS.values(), *carry), totals)
 
 
 def rank_shifts(repaired: DataFrame) -> DataFrame:

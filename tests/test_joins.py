@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playtally.operators.joins import anti_join, attach_aggregates, left_join
+from playtally.sources.scratch import materialize
 from tests.compare import assert_same_rows, rows_of
 from tests.samples import frame
 
@@ -35,9 +36,10 @@ def busiest_task_share(result):
 
 
 @pytest.mark.usefixtures("either_size")
-def test_left_join(rows, lookup):
+@pytest.mark.parametrize("rescan", [False, True])
+def test_left_join(rows, lookup, rescan):
     expected = [(key, "x", None if key is None else ENTRIES.get(key)) for key in KEYS]
-    assert_same_rows(left_join(rows, lookup, ["key", "kind"]), expected)
+    assert_same_rows(left_join(rows, lookup, ["key", "kind"], rescan=rescan), expected)
 
 
 @pytest.mark.usefixtures("either_size")
@@ -65,3 +67,11 @@ def test_a_stand_in_key_that_matches_by_chance_is_ignored(spark):
     keyless = frame(spark, [(None,)], "key string").coalesce(1)
     lookup = keyless.select(F.xxhash64(F.lit(0)).cast("string").alias("key"), F.lit(1).alias("value"))
     assert rows_of(left_join(keyless, lookup, ["key"])) == [(None, None)]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_served_rows_of_a_stored_table_cross_no_exchange(rows, lookup):
+    stored = materialize(rows.coalesce(4), "rows").withColumn("origin", F.spark_partition_id())
+    joined = left_join(stored, lookup, ["key", "kind"], rescan=True)
+    shuffled = [key for key, moved in rows_of(joined.selectExpr("key", "origin != spark_partition_id()")) if moved]
+    assert sorted(shuffled) == sorted(key for key in KEYS if key and key.startswith("k"))
