@@ -10,7 +10,8 @@ from typing import TypeVar
 from pyspark.sql import DataFrame, SparkSession
 
 from playtally.operators.reshaping import with_doubles
-from playtally.plans.etl import EtlJob, run_etl, run_etl_with_reports
+from playtally.plans.cleansing import cleanse_catalog
+from playtally.plans.etl import EtlJob, publish_dashboard, run_etl, run_etl_with_reports
 from playtally.plans.reports import ReportOptions
 from playtally.queries import (
     curation,
@@ -71,6 +72,16 @@ def _etl(arguments: argparse.Namespace) -> None:
     print(f"Reports are in {folder}")
 
 
+def _publish(arguments: argparse.Namespace) -> None:
+    job, options = _from_arguments(EtlJob, arguments), _from_arguments(ReportOptions, arguments)
+    publish_dashboard(get_session(), job, arguments.curated_table, arguments.folder, options)
+
+
+def _cleanse(arguments: argparse.Namespace) -> None:
+    landed = get_session().read.schema(LANDED_SCHEMA).parquet(arguments.landed)
+    cleanse_catalog(landed, arguments.table, arguments.folder)
+
+
 def _watch(arguments: argparse.Namespace) -> None:
     trigger = {"processingTime": arguments.every} if arguments.every else {"availableNow": True}
     start_ingest(get_session(), arguments.source, arguments.table, arguments.progress, **trigger).awaitTermination()
@@ -106,23 +117,39 @@ def _list(_: argparse.Namespace) -> None:
         print(f"{name:32}{query.__doc__}")
 
 
+def _add_job_arguments(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--source", required=True, help="folder of delivered CSV files")
+    command.add_argument("--table", required=True, help="name of the landed table")
+    command.add_argument("--export", required=True, help="folder for the curated CSV files; it is replaced")
+    command.add_argument("--location", help="folder for the landed table's files")
+    command.add_argument("--mode", choices=MODES, default="ignore", help="what to do if the landed table exists")
+    command.add_argument("--complete-rows-only", action="store_true", help="leave out rows that lack a value")
+    options = command.add_argument_group("report options")
+    for field in fields(ReportOptions):
+        flag = f"--{field.name.replace('_', '-')}"
+        options.add_argument(flag, type=field.type, default=field.default, help="default: %(default)s")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="playtally", description="Video-game sales analytics on Spark.")
     commands = parser.add_subparsers(required=True)
 
     etl = commands.add_parser("etl", help="land CSV files, curate the rows and export them")
     etl.set_defaults(run=_etl)
-    etl.add_argument("--source", required=True, help="folder of delivered CSV files")
-    etl.add_argument("--table", required=True, help="name of the landed table")
-    etl.add_argument("--export", required=True, help="folder for the curated CSV files; it is replaced")
-    etl.add_argument("--location", help="folder for the landed table's files")
-    etl.add_argument("--mode", choices=MODES, default="ignore", help="what to do if the landed table exists")
-    etl.add_argument("--complete-rows-only", action="store_true", help="leave out rows that lack a value")
+    _add_job_arguments(etl)
     etl.add_argument("--reports", help="folder in which each run adds its fifteen reports as Parquet")
-    options = etl.add_argument_group("report options")
-    for field in fields(ReportOptions):
-        flag = f"--{field.name.replace('_', '-')}"
-        options.add_argument(flag, type=field.type, default=field.default, help="default: %(default)s")
+
+    publish = commands.add_parser("publish", help="as etl, and keep the curated rows and the charts' data as tables")
+    publish.set_defaults(run=_publish)
+    _add_job_arguments(publish)
+    publish.add_argument("--curated-table", required=True, help="name of the curated table and prefix of the charts")
+
+    cleanse = commands.add_parser("cleanse", help="store a catalog with one row per release, and the rest for review")
+    cleanse.set_defaults(run=_cleanse)
+    cleanse.add_argument("--landed", required=True, help="Parquet folder of the landed sales")
+    cleanse.add_argument("--table", required=True, help="name of the catalog table and prefix of the review table")
+    for command in (publish, cleanse):
+        command.add_argument("--folder", help="folder in which each table replaces a subfolder of its name")
 
     watch = commands.add_parser("watch", help="append new CSV files to a typed table, each exactly once")
     watch.set_defaults(run=_watch)

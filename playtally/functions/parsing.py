@@ -36,8 +36,8 @@ def to_double(text: Column) -> Column:
 def to_decimal(text: Column, data_type: DecimalType = SALES_TYPE) -> Column:
     """A number with optional sign, point and exponent, rounded to ``data_type``, halves away from zero."""
     # Extreme exponents are settled beforehand. The cast would refuse 0e99, and fail the job on some others.
-    size = F.abs(text.try_cast("double"))
+    size = F.abs(to_double(text))
     moderate = F.when(size < 1e-40, "0").when(size < 1e40, text)
-    readable = F.when(text.rlike(_PLAIN_NUMBER), text).when(text.rlike(_NUMBER), moderate).try_cast(data_type)
+    readable = F.when(text.rlike(_PLAIN_NUMBER), text).otherwise(moderate).try_cast(data_type)
     # Most releases skip a region, which makes a bare zero the commonest figure of all.
     return F.when(text == "0", F.lit(0).cast(data_type)).otherwise(readable)

@@ -1,4 +1,8 @@
-"""Release years. The predicates compare the bare column with dates, so they reach a Parquet scan."""
+"""Release years.
+
+The predicates compare the bare column with dates, so they reach the scan of a stored typed table. On landed text,
+only `may_be_year` does.
+"""
 
 from datetime import date
 
@@ -26,6 +30,11 @@ def in_year(release_year: Column, year: int) -> Column:
     return release_year.eqNullSafe(year_start(year))
 
 
+def may_be_year(text: Column, year: int) -> Column:
+    """Whether landed text holds the year's four digits, as every form of a date in ``year`` does."""
+    return text.contains(f"{year:04d}")
+
+
 def since_year(day: Column, year: int) -> Column:
     """Whether the date lies in ``year`` or later."""
     return day >= year_start(year)

@@ -1,4 +1,4 @@
-"""The data behind the twelve standard charts. Each table names its charts after the reports they show."""
+"""The data behind the twelve standard charts, made from finished ``reports``. A chart has its report's name."""
 
 from collections.abc import Mapping
 
@@ -10,7 +10,8 @@ from playtally.operators.joins import left_join
 from playtally.operators.ordering import ascending, highest
 from playtally.operators.reshaping import stack_tables
 from playtally.operators.series import bar_series, line_series, share_of_total
-from playtally.plans.reports import DEFAULTS, ReportOptions, standard_reports
+
+Reports = Mapping[str, DataFrame]
 
 # The platform colours of the two charts of top-ranked releases.
 RANKED_BAR_COLORS = {
@@ -26,53 +27,62 @@ RANKED_BAR_COLORS = {
 }
 
 # Each of these reports has what is charted in its first column and the figure in its last.
-_BARS = ("top_titles_all_time", "genre_leaderboard", "top_titles_in_genre_year", "top_titles_in_region_year")
-_PIES = ("top_platforms", "top_publishers", "top_releases_on_platform", "top_titles_released_in_year")
-_LINES = ("publisher_sales_trend", "releases_per_year")
+BARS = ("top_titles_all_time", "genre_leaderboard", "top_titles_in_genre_year", "top_titles_in_region_year")
+PIES = ("top_platforms", "top_publishers", "top_releases_on_platform", "top_titles_released_in_year")
+LINES = ("publisher_sales_trend", "releases_per_year")
+
+_OVERVIEW_COLUMNS = {
+    "chart": "string",
+    "position": "int",
+    "label": "string",
+    "year": "date",
+    "platform": "string",
+    "value": "double",
+    "share": "double",
+    "color": "string",
+}
 
 
-def sales_bars(typed: DataFrame, options: ReportOptions = DEFAULTS) -> DataFrame:
+def sales_bars(reports: Reports) -> DataFrame:
     """``chart``, ``position``, ``label`` and ``value`` of the four bar charts, tallest bar first."""
-    charts = {
-        name: bar_series(report.toDF("label", "value"), highest("value", "label"))
-        for name, report in standard_reports(typed, options, _BARS).items()
-    }
+    charts = {name: bar_series(reports[name].toDF("label", "value"), highest("value", "label")) for name in BARS}
     return stack_tables(charts, "chart")
 
 
-def ranked_bars(
-    typed: DataFrame,
-    options: ReportOptions = DEFAULTS,
-    colors: Mapping[str, Mapping[str, str]] = RANKED_BAR_COLORS,
-) -> DataFrame:
+def ranked_bars(reports: Reports, colors: Mapping[str, Mapping[str, str]] = RANKED_BAR_COLORS) -> DataFrame:
     """The two charts whose bars show a release's all-time rank, each in the colour of its platform."""
     charts = {
-        name: bar_series(report.select("name", "platform", "rank"), ascending("rank")).withColumn(
-            "color", lookup(F.col("platform"), colors[name])
+        name: bar_series(reports[name].select("name", "platform", "rank"), ascending("rank")).withColumn(
+            "color", lookup(F.col("platform"), palette)
         )
-        for name, report in standard_reports(typed, options, colors).items()
+        for name, palette in colors.items()
     }
     return stack_tables(charts, "chart")
 
 
-def pie_slices(typed: DataFrame, options: ReportOptions = DEFAULTS) -> DataFrame:
+def pie_slices(reports: Reports) -> DataFrame:
     """``chart``, ``label``, ``value`` and ``share`` of the four pie charts."""
-    charts = {
-        name: share_of_total(report, report.columns[0], report.columns[-1])
-        for name, report in standard_reports(typed, options, _PIES).items()
-    }
+    charts = {name: share_of_total(reports[name], reports[name].columns[0], reports[name].columns[-1]) for name in PIES}
     return stack_tables(charts, "chart")
 
 
-def yearly_lines(typed: DataFrame, options: ReportOptions = DEFAULTS) -> DataFrame:
+def yearly_lines(reports: Reports) -> DataFrame:
     """``chart``, ``position``, ``year`` and ``value`` of the two line charts."""
-    charts = {
-        name: line_series(report, "year", report.columns[-1])
-        for name, report in standard_reports(typed, options, _LINES).items()
-    }
+    charts = {name: line_series(reports[name], "year", reports[name].columns[-1]) for name in LINES}
     return stack_tables(charts, "chart")
 
 
+CHART_KINDS = {"bar": sales_bars, "ranked_bar": ranked_bars, "pie": pie_slices, "line": yearly_lines}
+
+
+def chart_overview(table: DataFrame) -> DataFrame:
+    """A chart table of any kind in common columns. A ranked bar's name is its ``label`` and its rank its ``value``."""
+    table = table.withColumnsRenamed({"name": "label", "rank": "value"})
+    present = {name: F.col(name) for name in table.columns}
+    columns = (present.get(name, F.lit(None)).cast(kind).alias(name) for name, kind in _OVERVIEW_COLUMNS.items())
+    return table.select(*columns)
+
+
 def with_palette(rows: DataFrame, palette: DataFrame) -> DataFrame:
     """Add each row's platform ``color``, and ``mapped``: whether the palette has an entry at all."""
     entries = palette.select("platform", "color", F.lit(True).alias("mapped"))

@@ -56,15 +56,18 @@ def clean(landed: DataFrame) -> DataFrame:
     return repair(apply_types(landed))
 
 
-def one_row_per_release(repaired: DataFrame) -> DataFrame:
+def one_row_per_release(repaired: DataFrame, *last_ties: str) -> DataFrame:
     """Keep each release's row with the highest total: lifetime sales grow, so that is the freshest.
 
     Ties go by the columns in order. Rows that name no release cannot be told to repeat one, and all stay.
+    ``row_count`` tells how many rows each one stands for, itself included.
     """
     is_release = present(*RELEASE_KEY)
-    freshest_first = highest("global_sales", "rank", "year", "genre", "publisher", *REGIONS)
+    freshest_first = highest("global_sales", "rank", "year", "genre", "publisher", *REGIONS, *last_ties)
     kept = top_k_per_group(repaired.where(is_release), RELEASE_KEY, freshest_first, 1, "_place")
-    return kept.drop("_place").unionByName(repaired.where(~is_release))
+    counts = repaired.groupBy(*RELEASE_KEY).agg(F.count("*").alias("row_count"))
+    keyless = repaired.where(~is_release).withColumn("row_count", F.lit(1))
+    return keyless.unionByName(kept.drop("_place").join(counts, list(RELEASE_KEY)))
 
 
 def fill_missing_regions(typed: DataFrame) -> DataFrame:

@@ -1,20 +1,22 @@
-"""The batch job: CSV files in, curated CSV files and reports out.
+"""The batch job: CSV files in, curated CSV files, reports and chart data out.
 
-It can be run again after any stop. A table that has been landed is kept, and the export is replaced whole.
+It can be run again after any stop. A table that has been landed is kept, and every output is replaced whole.
 """
 
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from playtally.operators.reshaping import with_doubles
+from playtally.plans.charts import CHART_KINDS
 from playtally.plans.cleaning import apply_types, drop_incomplete
-from playtally.plans.curation import curate
+from playtally.plans.curation import curate, curation
 from playtally.plans.ingest import ingest
-from playtally.plans.reports import DEFAULTS, ReportOptions, standard_reports
+from playtally.plans.reports import DEFAULTS, SUPPLIED_RANK_REPORTS, ReportOptions, curated_reports, standard_reports
 from playtally.schema import EXPORT_SCHEMA
 from playtally.sources import storage
-from playtally.sources.catalog import table_location
+from playtally.sources.catalog import location_in, replace_table, table_location
 from playtally.sources.csv_files import read_written_csv, write_csv
 from playtally.sources.scratch import materialize
 
@@ -40,6 +42,13 @@ class EtlJob:
     complete_rows_only: bool = False
 
 
+class Dashboard(NamedTuple):
+    """What `publish_dashboard` has stored: the ``curated`` rows and one table per kind of ``charts``."""
+
+    curated: DataFrame
+    charts: dict[str, DataFrame]
+
+
 def run_etl(spark: SparkSession, job: EtlJob) -> DataFrame:
     """Land, type, curate and export the sales. Returns the export, read back."""
     write_csv(curate(_land(spark, job)), job.export)
@@ -51,12 +60,38 @@ def run_etl_with_reports(
 ) -> dict[str, DataFrame]:
     """Run the job and return the fifteen standard reports by name.
 
-    The typed rows are written once. The export and every report read that copy, so they agree even if the
-    landed table changes later, and the reports' filters reach the scan.
+    The typed and the curated rows are each written once. The export and the reports read those copies, so they
+    agree even if the landed table changes later, and no report ranks or totals the rows again.
     """
     typed = materialize(_land(spark, job), "typed")
-    write_csv(curate(typed), job.export)
-    return {name: with_doubles(report) for name, report in standard_reports(typed, options).items()}
+    curated = curation(typed)
+    curated = curated._replace(rows=materialize(curated.rows, "curated"))
+    write_csv(curated.rows, job.export)
+    reports = standard_reports(typed, options, SUPPLIED_RANK_REPORTS) | curated_reports(curated, options)
+    return {name: with_doubles(report) for name, report in reports.items()}
+
+
+def publish_dashboard(
+    spark: SparkSession, job: EtlJob, table: str, folder: str | None = None, options: ReportOptions = DEFAULTS
+) -> Dashboard:
+    """Run the job and keep its results as tables that SQL can query.
+
+    ``table`` gets the curated rows, partitioned by year. The export and the charts are made from it, and the charts
+    are stored as ``<table>_bar``, ``_ranked_bar``, ``_pie`` and ``_line``. All five tables are replaced. Each has a
+    subfolder of ``folder`` or, by default, of the warehouse.
+    """
+    typed, chart_tables = _land(spark, job), {kind: f"{table}_{kind}" for kind in CHART_KINDS}
+    in_use = job.source, job.export, table_location(spark, job.table)
+    for location in (location_in(spark, folder, name) for name in (table, *chart_tables.values())):
+        for kept in in_use:
+            _check_apart(spark, location, kept)
+
+    curated = curation(typed)
+    curated = curated._replace(rows=replace_table(curated.rows, table, folder, partition_by="year"))
+    write_csv(curated.rows, job.export)
+    reports = curated_reports(curated, options)
+    charts = {kind: with_doubles(chart(reports)) for kind, chart in CHART_KINDS.items()}
+    return Dashboard(curated.rows, {kind: replace_table(charts[kind], chart_tables[kind], folder) for kind in charts})
 
 
 def _land(spark: SparkSession, job: EtlJob) -> DataFrame:

@@ -16,11 +16,13 @@ from playtally.operators.ordering import SortKey, ascending, highest
 from playtally.operators.top import top_k, top_k_numbered, top_k_with_overall_rank, within_reach
 from playtally.operators.totals import count_distinct_by, sum_by, total_by
 from playtally.plans.cleaning import repair
-from playtally.plans.curation import RANK_ORDER
+from playtally.plans.curation import RANK_ORDER, Curation
 from playtally.schema import COLUMNS, GROUP_TOTALS, REGIONS
 
 TOP = 10
 
+_RANKED_COLUMNS = ("rank", "name", "platform", "global_sales", "year")
+
 
 def top_by_source_rank(typed: DataFrame, k: int = TOP, genre_contains: str | None = None) -> DataFrame:
     """The best-placed rows by supplied rank. Unranked rows come first, where they get noticed."""
@@ -37,8 +39,7 @@ def leaderboard(sales: DataFrame, dimension: str, k: int | None = TOP, out: str
 
 def top_ranked(sales: DataFrame, k: int = TOP, since: int | None = None) -> DataFrame:
     """The best-selling releases with their all-time rank, which ``since`` a year does not renumber."""
-    shown = ("rank", "name", "platform", "global_sales", "year")
-    rows, order = sales.select(*shown), [key for key in RANK_ORDER if key.column in shown]
+    rows, order = sales.select(*_RANKED_COLUMNS), [key for key in RANK_ORDER if key.column in _RANKED_COLUMNS]
     if since is None:
         ranked = top_k_numbered(rows, order, k, "rank")
     else:
@@ -134,6 +135,7 @@ _ON_REPAIRED_ROWS: dict[str, _Report] = {
     "title_release_years": lambda rows, o: title_years(rows, o.title),
     "releases_per_year": lambda rows, o: releases_per_year(rows),
 }
+SUPPLIED_RANK_REPORTS = tuple(_ON_TYPED_ROWS)
 REPORT_NAMES = (*_ON_TYPED_ROWS, *_ON_REPAIRED_ROWS)
 
 
@@ -151,6 +153,33 @@ def standard_reports(
     return {name: build(name) for name in names}
 
 
+def curated_reports(curated: Curation, options: ReportOptions = DEFAULTS) -> dict[str, DataFrame]:
+    """The thirteen reports on repaired rows, from the ranks and totals that a stored curation already holds."""
+    rows, k = curated.rows, options.k
+
+    def best_labels(dimension: str, limit: int | None, out: str | None = None) -> DataFrame:
+        total = GROUP_TOTALS[dimension]
+        best = top_k(curated.totals[dimension], highest(total, dimension), limit)
+        return best.select(dimension, F.col(total).alias(out or total))
+
+    ranked = rows.select(*_RANKED_COLUMNS)
+    recent = ranked.where(since_year(F.col("year"), options.since_year))
+    released = rows.where(in_year(F.col("year"), options.release_year)).select("name", "year", "game_total_sales")
+    shortcuts = {
+        "top_titles_all_time": best_labels("name", k, "total_sales"),
+        "genre_leaderboard": best_labels("genre", None, "total_sales"),
+        "top_platforms": best_labels("platform", k),
+        "top_publishers": best_labels("publisher", k),
+        "top_ranked_releases": top_k(ranked.where(F.col("rank") <= k), ascending("rank"), k),
+        "top_ranked_since_year": top_k(recent, ascending("rank"), k),
+        "top_titles_released_in_year": top_k(released.distinct(), highest("game_total_sales", "name"), k),
+    }
+    return {
+        name: shortcuts[name] if name in shortcuts else report(rows, options)
+        for name, report in _ON_REPAIRED_ROWS.items()
+    }
+
+
 def overview(report: DataFrame) -> DataFrame:
     """Any standard report in the common columns ``label``, ``year``, ``rank`` and ``value``."""
     types = dict(report.dtypes)

@@ -52,12 +52,20 @@ def apply_revisions(landed: DataFrame, revisions: DataFrame) -> DataFrame:
 
 
 def merge_revisions(table: VersionedTable, revisions: DataFrame) -> None:
-    """Apply the feed to a stored landed table, which stays as it was until the merge is complete.
+    """Apply the feed, or any piece of it, to a stored table of `MERGED_SCHEMA`. Read the table with `merged_rows`.
 
-    Pass the whole feed so far. The table does not remember when its rows were revised, so a late revision
-    merged on its own would replace a newer one; the streaming jobs are there for a feed that comes in pieces.
+    The table remembers each release's latest revision, also if that withdrew it, so pieces may come in any order
+    and more than once. It stays as it was until the merge is complete.
     """
-    table.replace(apply_revisions(table.read(), revisions))
+    stored = table.read()
+    untouched = anti_join(stored.where(F.isnull("revision_id")), revisions, RELEASE_KEY)
+    competing = stored.where(F.isnotnull("revision_id")).union(revisions.select(*stored.columns))
+    table.replace(untouched.unionByName(latest_revisions(competing)))
+
+
+def merged_rows(table: VersionedTable) -> DataFrame:
+    """The table's current rows, with the ``revision_id`` that supplied each; null for a row as landed."""
+    return table.read().where(~is_delete()).select(*COLUMNS, "revision_id")
 
 
 def refresh_curated(table: VersionedTable, landed: DataFrame, revisions: DataFrame) -> None:

@@ -4,9 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playtally.operators.reshaping import with_doubles
 from playtally.plans import cleaning
+from playtally.plans.cleansing import cleanse_catalog
 from playtally.plans.curation import curate, rank_shifts
 from playtally.queries.inputs import repaired_sales, typed_sales
 from playtally.schema import REGIONS, RELEASE_KEY
+from playtally.sources.dataset import landed_sales
+from playtally.sources.scratch import new_folder, unique_name
 
 
 def type_sales_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +28,7 @@ def curate_complete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicate_releases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per title and platform, the one with the highest total, so that no release counts twice."""
+    """One row per title and platform, the one with the highest total, and how many rows it stands for."""
     return with_doubles(cleaning.one_row_per_release(repaired_sales(spark, data_dir)))
 
 
@@ -39,3 +42,9 @@ def repair_missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     regions_filled = cleaning.fill_missing_regions(typed_sales(spark, data_dir))
     filled = cleaning.fill_missing_years(regions_filled.select(*RELEASE_KEY, "year", *REGIONS, "region_filled"))
     return with_doubles(filled.select(*RELEASE_KEY, "year", *REGIONS, "year_filled", "region_filled"))
+
+
+def cleanse_sales_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unify spellings, fill gaps, set repeated releases aside for review, and store the rest, curated."""
+    cleansed = cleanse_catalog(landed_sales(spark, data_dir), unique_name("catalog"), new_folder(spark, "cleansed"))
+    return with_doubles(cleansed.catalog)

@@ -11,7 +11,8 @@ CURATE_COMPLETE_ROWS = curated(condition="COLUMNS(*) IS NOT NULL")
 
 DEDUPLICATE_RELEASES = over(f"""
 SELECT {doubles(*MEASURES)} FROM (
-    SELECT * FROM sales
+    SELECT *, if(name IS NULL OR platform IS NULL, 1, count(*) OVER (PARTITION BY name, platform)) AS row_count
+    FROM sales
     QUALIFY name IS NULL OR platform IS NULL
          OR row_number() OVER (PARTITION BY name, platform ORDER BY global_sales DESC, {ALL_COLUMNS}) = 1
 )

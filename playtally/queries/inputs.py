@@ -1,7 +1,9 @@
 """The sales table of a data folder in the shapes that the queries start from."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from playtally.functions.years import may_be_year
 from playtally.plans.cleaning import apply_types, clean
 from playtally.sources.dataset import landed_sales
 
@@ -14,3 +16,8 @@ def typed_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def repaired_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows with their year cut to 1 January and their total recomputed."""
     return clean(landed_sales(spark, data_dir))
+
+
+def repaired_sales_near(spark: SparkSession, data_dir: str, year: int) -> DataFrame:
+    """The repaired rows of ``year`` and a few others. The rest are dropped at the scan, before any parsing."""
+    return clean(landed_sales(spark, data_dir).where(may_be_year(F.col("year"), year)))

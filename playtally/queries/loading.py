@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from playtally.operators.reshaping import stack_tables, with_doubles
 from playtally.plans import ingest
+from playtally.plans.charts import chart_overview
 from playtally.plans.cleaning import apply_types
-from playtally.plans.etl import EtlJob, run_etl, run_etl_with_reports
+from playtally.plans.etl import EtlJob, publish_dashboard, run_etl, run_etl_with_reports
 from playtally.plans.market import yearly_totals
 from playtally.plans.reports import DEFAULTS, overview
 from playtally.queries.inputs import typed_sales
@@ -43,6 +44,13 @@ def sales_etl_with_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_tables({name: overview(report) for name, report in reports.items()}, "report")
 
 
+def sales_etl_publish_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the batch job, keep the curated and chart tables, and list the stored rows of all twelve charts."""
+    job, folder = _new_job(spark, data_dir), new_folder(spark, "dashboard")
+    dashboard = publish_dashboard(spark, job, unique_name("curated_sales"), folder)
+    return stack_tables({kind: chart_overview(table) for kind, table in dashboard.charts.items()}, "kind")
+
+
 def ingest_csv_to_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land the delivery's CSV files in a new all-text Parquet table."""
     source = _restored_delivery(spark, data_dir)

@@ -9,7 +9,7 @@ from playtally.queries.inputs_sql import (
     exported,
     over,
 )
-from playtally.queries.reports_sql import stacked
+from playtally.queries.reports_sql import BAR_CHARTS, LINE_CHARTS, PIE_CHARTS, RANKED_BAR_CHARTS, stacked
 from playtally.schema import COLUMNS
 
 SALES_ETL_CSV_TO_CSV = exported(curated(DELIVERED_ROWS))
@@ -35,6 +35,19 @@ SALES_ETL_WITH_REPORTS = over(
     f"SELECT * FROM ({_OVERVIEW}) overview(report, label, year, rank, value)", DELIVERED_ROWS
 )
 
+SALES_ETL_PUBLISH_DASHBOARD = over(
+    f"""
+    SELECT kind, chart, position, label, year, platform, value, share, color FROM (
+        SELECT 'bar' AS kind, * FROM ({BAR_CHARTS})
+        UNION ALL BY NAME
+        SELECT 'ranked_bar' AS kind, *, name AS label, rank::DOUBLE AS value FROM ({RANKED_BAR_CHARTS})
+        UNION ALL BY NAME SELECT 'pie' AS kind, * FROM ({PIE_CHARTS})
+        UNION ALL BY NAME SELECT 'line' AS kind, * FROM ({LINE_CHARTS})
+    )
+    """,
+    DELIVERED_ROWS,
+)
+
 INGEST_CSV_TO_TABLE = DELIVERED_ROWS
 
 INGEST_RERUN_MODES = f"""

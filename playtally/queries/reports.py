@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from playtally.operators.reshaping import with_doubles
 from playtally.plans import charts, reports
 from playtally.plans.reports import DEFAULTS
-from playtally.queries.inputs import repaired_sales, typed_sales
+from playtally.queries.inputs import repaired_sales, repaired_sales_near, typed_sales
 from playtally.schema import GROUP_TOTALS, RELEASE_KEY
 from playtally.sources.dataset import landed_sales, platform_palette
 
@@ -64,13 +64,13 @@ def top_titles_released_in_year(spark: SparkSession, data_dir: str) -> DataFrame
 
 def top_titles_in_genre_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best-selling titles among the Action releases of 2010."""
-    sales = repaired_sales(spark, data_dir)
+    sales = repaired_sales_near(spark, data_dir, DEFAULTS.genre_year)
     return with_doubles(reports.top_in_genre_year(sales, DEFAULTS.genre, DEFAULTS.genre_year))
 
 
 def top_titles_in_region_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten titles that sold most in Europe among the releases of 2012."""
-    sales = repaired_sales(spark, data_dir)
+    sales = repaired_sales_near(spark, data_dir, DEFAULTS.region_year)
     return with_doubles(reports.top_in_region_year(sales, DEFAULTS.region, DEFAULTS.region_year))
 
 
@@ -91,22 +91,22 @@ def releases_per_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bar_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars of the four sales bar charts."""
-    return with_doubles(charts.sales_bars(typed_sales(spark, data_dir)))
+    return with_doubles(charts.sales_bars(reports.standard_reports(typed_sales(spark, data_dir), names=charts.BARS)))
 
 
 def ranked_bars_with_colors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bars of the two top-rank charts, coloured by platform."""
-    return charts.ranked_bars(typed_sales(spark, data_dir))
+    return charts.ranked_bars(reports.standard_reports(typed_sales(spark, data_dir), names=charts.RANKED_BAR_COLORS))
 
 
 def pie_chart_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     """The slices of the four pie charts, each as a share of the top ten shown."""
-    return with_doubles(charts.pie_slices(typed_sales(spark, data_dir)))
+    return with_doubles(charts.pie_slices(reports.standard_reports(typed_sales(spark, data_dir), names=charts.PIES)))
 
 
 def line_chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points of the two yearly line charts."""
-    return charts.yearly_lines(typed_sales(spark, data_dir))
+    return charts.yearly_lines(reports.standard_reports(typed_sales(spark, data_dir), names=charts.LINES))
 
 
 def platform_color_lookup(spark: SparkSession, data_dir: str) -> DataFrame:

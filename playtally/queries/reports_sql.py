@@ -88,13 +88,14 @@ def stacked(**columns_by_report: str) -> str:
 _BARS = stacked(
     top_titles_all_time="*", genre_leaderboard="*", top_titles_in_genre_year="*", top_titles_in_region_year="*"
 )
-BAR_CHART_SERIES = over(f"""
+BAR_CHARTS = f"""
 SELECT chart, row_number() OVER (PARTITION BY chart ORDER BY value DESC, label)::INTEGER AS position, label, value
 FROM ({_BARS}) bars(chart, label, value)
-""")
+"""
+BAR_CHART_SERIES = over(BAR_CHARTS)
 
 _RANKED_BARS = stacked(top_ranked_releases="name, platform, rank", top_ranked_since_year="name, platform, rank")
-RANKED_BARS_WITH_COLORS = over(f"""
+RANKED_BAR_CHARTS = f"""
 SELECT chart, row_number() OVER (PARTITION BY chart ORDER BY rank)::INTEGER AS position, name, platform, rank,
        if(chart = 'top_ranked_releases',
           CASE platform WHEN 'Wii' THEN 'blue' WHEN 'NES' THEN 'green' WHEN 'Gameboy' THEN 'red'
@@ -102,7 +103,8 @@ SELECT chart, row_number() OVER (PARTITION BY chart ORDER BY rank)::INTEGER AS p
           CASE platform WHEN 'PS3' THEN 'blue' WHEN 'X360' THEN 'green' WHEN 'PS4' THEN 'red'
                WHEN 'DS' THEN 'purple' WHEN '3DS' THEN 'orange' END) AS color
 FROM ({_RANKED_BARS}) bars(chart, name, platform, rank)
-""")
+"""
+RANKED_BARS_WITH_COLORS = over(RANKED_BAR_CHARTS)
 
 _SLICES = stacked(
     top_platforms="*",
@@ -110,19 +112,21 @@ _SLICES = stacked(
     top_releases_on_platform="name, global_sales",
     top_titles_released_in_year="name, game_total_sales",
 )
-PIE_CHART_SHARES = over(f"""
+PIE_CHARTS = f"""
 SELECT chart, label, merged::DOUBLE AS value, merged / nullif(sum(merged) OVER (PARTITION BY chart), 0) AS share
 FROM (
     SELECT chart, label, sum(figure::DECIMAL(30, 2)) AS merged
     FROM ({_SLICES}) slices(chart, label, figure) GROUP BY chart, label
 )
-""")
+"""
+PIE_CHART_SHARES = over(PIE_CHARTS)
 
 _POINTS = stacked(publisher_sales_trend="year, total_sales", releases_per_year="year, games_released")
-LINE_CHART_SERIES = over(f"""
+LINE_CHARTS = f"""
 SELECT chart, row_number() OVER (PARTITION BY chart ORDER BY year)::INTEGER AS position, year, value
 FROM ({_POINTS}) points(chart, year, value) WHERE year IS NOT NULL
-""")
+"""
+LINE_CHART_SERIES = over(LINE_CHARTS)
 
 PLATFORM_COLOR_LOOKUP = """
 SELECT name, sales.platform, color, palette.platform IS NOT NULL AS mapped

@@ -17,7 +17,7 @@ def merge_sales_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     table = VersionedTable(spark, new_folder(spark, "sales"), MERGED_SCHEMA)
     table.replace(landed_sales(spark, data_dir))
     revisions.merge_revisions(table, revision_feed(spark, data_dir))
-    return table.read()
+    return revisions.merged_rows(table)
 
 
 def recurate_after_revisions(spark: SparkSession, data_dir: str) -> DataFrame:

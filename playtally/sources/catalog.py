@@ -7,13 +7,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playtally.sources import storage
+from playtally.sources.partitioned import partitioned_writer
 
 MODES = ("ignore", "overwrite")
 
 _log = logging.getLogger(__name__)
 
 
-def create_table(rows: DataFrame, name: str, mode: str = "ignore", location: str | None = None) -> None:
+def create_table(
+    rows: DataFrame, name: str, mode: str = "ignore", location: str | None = None, partition_by: str | None = None
+) -> None:
     """Store ``rows`` as the external Parquet table ``name``. If it exists, ``mode`` keeps or overwrites it.
 
     The files go to ``location``, or else to `table_location`. A session without a lasting catalog forgets its
@@ -27,12 +30,28 @@ def create_table(rows: DataFrame, name: str, mode: str = "ignore", location: str
     if mode == "ignore":
         if not spark.catalog.tableExists(name) and storage.is_complete(spark, location):
             spark.catalog.createTable(name, path=location, source="parquet")
+            if partition_by:
+                spark.catalog.recoverPartitions(name)
         if spark.catalog.tableExists(name):
             _log.warning("Table %s exists and is kept; the new rows are not loaded.", name)
             return
         if storage.children(spark, location, skip=("_temporary",)):
             raise FileExistsError(f"{location} holds files but no finished table; use mode 'overwrite'")
-    rows.write.options(**storage.MARK_SUCCESS).saveAsTable(name, format="parquet", mode=mode, path=location)
+    writer = partitioned_writer(rows, partition_by) if partition_by else rows.write
+    writer = writer.options(**storage.MARK_SUCCESS, partitionOverwriteMode="static")
+    writer.saveAsTable(name, format="parquet", mode=mode, path=location)
+
+
+def replace_table(rows: DataFrame, name: str, folder: str | None = None, partition_by: str | None = None) -> DataFrame:
+    """Make ``rows`` the table ``name`` at `location_in` the ``folder``, and return them as stored."""
+    spark = rows.sparkSession
+    create_table(rows, name, "overwrite", location_in(spark, folder, name), partition_by)
+    return spark.table(name).select(*rows.columns)
+
+
+def location_in(spark: SparkSession, folder: str | None, name: str) -> str:
+    """The table's own subfolder of ``folder`` or, without one, its `table_location`."""
+    return f"{folder}/{name}" if folder else table_location(spark, name)
 
 
 def table_location(spark: SparkSession, name: str) -> str:

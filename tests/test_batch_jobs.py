@@ -7,11 +7,14 @@ from pathlib import Path
 
 import pytest
 
+from playtally.operators.reshaping import with_doubles
 from playtally.plans import ingest
-from playtally.plans.etl import EtlJob, run_etl, run_etl_with_reports
+from playtally.plans.cleansing import cleanse_catalog
+from playtally.plans.etl import EtlJob, publish_dashboard, run_etl, run_etl_with_reports
 from playtally.plans.reports import REPORT_NAMES, ReportOptions
-from playtally.plans.revisions import merge_revisions
+from playtally.plans.revisions import merge_revisions, merged_rows
 from playtally.schema import LINE_SCHEMA, MERGED_SCHEMA, REVISION_SCHEMA
+from playtally.sources.dataset import landed_sales
 from playtally.sources.scratch import unique_name
 from playtally.sources.versioned import VersionedTable
 from tests.compare import assert_same_rows, rows_of
@@ -57,6 +60,58 @@ def test_reports_follow_their_options(spark, job):
     assert reports["top_titles_in_region_year"].first().asDict() == {"name": "Alpha", "total_jp_sales": 2.0}
     assert rows_of(reports["title_release_years"]) == [("Eta", date(2009, 1, 1))]
     assert files_in(job.export)
+    for leaderboard in ("top_titles_all_time", "genre_leaderboard", "top_platforms", "top_publishers"):
+        assert all("/summaries_" in file for file in reports[leaderboard].inputFiles())
+
+
+def test_publishing_again_leaves_the_same_rows_and_no_stale_year(spark, job, tmp_path):
+    table, folder = unique_name("curated"), f"{tmp_path}/tables"
+    tables = [table, *(f"{table}_{kind}" for kind in publish_dashboard(spark, job, table, folder).charts)]
+    first = [rows_of(spark.sql(f"SELECT * FROM {name}")) for name in tables]
+    publish_dashboard(spark, job, table, folder)
+    for name, rows in zip(tables, first):
+        assert_same_rows(spark.table(name), rows)
+
+    Path(job.source, "sales.csv").write_text(f"{HEADER}\n1, Iota ,P1,2020,Puzzle,Acme,1,1,1,1,4\n")
+    curated = publish_dashboard(spark, replace(job, mode="overwrite"), table, folder).curated
+    assert len(curated.columns) == 15 and rows_of(curated.select("rank", "name")) == [(1, " Iota ")]
+    with pytest.raises(ValueError, match="separate folders"):
+        publish_dashboard(spark, job, table, job.source)
+
+
+def test_cleansing_unifies_fills_and_sets_repeats_aside(spark, tmp_path):
+    rows = [
+        sale("Moss Road", "P1", 2, year=2001, rank=7),
+        sale("Moss Road", "P1", 2, year=2001, rank=7),
+        sale("moss rod", "p 1", None, year="TBA", genre="ACTION", global_sales=5),
+        sale("Moss Road 2", "P1", 1, rank=9, publisher="acme"),
+        sale(None, "P1", 1, rank=8),
+        sale(None, "P1", 1, rank=8),
+    ]
+    catalog, review = cleanse_catalog(landed(spark, rows), unique_name("catalog"), str(tmp_path))
+    shown = ["rank", "name", "platform", "year(year)", "genre", "publisher"]
+    shown += ["global_sales", "genre_total_sales", "row_count"]
+    assert_same_rows(
+        with_doubles(catalog).selectExpr(*shown),
+        [
+            (1, "Moss Road", "P1", 2001, "Action", "Acme", 5.0, 8.0, 3),
+            (2, None, "P1", 2000, "Action", "Acme", 1.0, 8.0, 1),
+            (3, None, "P1", 2000, "Action", "Acme", 1.0, 8.0, 1),
+            (4, "Moss Road 2", "P1", 2000, "Action", "Acme", 1.0, 8.0, 1),
+        ],
+    )
+    removed = ("7", "Moss Road", "P1", "2001", "Action", "Acme", "2", "0", "0", "0", None, "Moss Road", "P1")
+    assert rows_of(review) == [removed] * 2
+
+
+@pytest.mark.parametrize("folder", ["messy_dir", "empty_dir"])
+def test_cleansing_accounts_for_every_row(spark, request, tmp_path, folder):
+    sales = landed_sales(spark, request.getfixturevalue(folder))
+    catalog, review = cleanse_catalog(sales, unique_name("catalog"), str(tmp_path))
+    counts = dict(rows_of(catalog.select("rank", "row_count")))
+    assert sorted(counts) == list(range(1, len(counts) + 1))
+    assert sum(counts.values()) == len(counts) + review.count() == sales.count()
+    assert review.select(*sales.columns).exceptAll(sales).isEmpty()
 
 
 def test_every_line_is_either_loaded_or_quarantined_with_its_text(spark, tmp_path):
@@ -64,6 +119,7 @@ def test_every_line_is_either_loaded_or_quarantined_with_its_text(spark, tmp_pat
     verdicts = {
         "1, ,P1,2001-05,Action,N/A,1,1,1,1,9": None,
         "2,Beta,P1,2001,Action,Bolt, Inc.,1,1,1,1,4": ("wrong_field_count", None),
+        "3,Wide,P1,2001,Action,Acme,1,1,1,1,4" + "," * 200_000: ("wrong_field_count", None),
         ",Gamma,P1,N/A,Action,Acme,1,-,1,1,4": ("unreadable_value", "year"),
         '4,Delta,"",2001,Action,Acme,1,1,1,1,': ("missing_value", "platform"),
     }
@@ -87,7 +143,12 @@ def test_reloading_leaves_the_files_of_other_years_alone(spark, tmp_path):
     assert len(untouched) == 3 and untouched.items() <= files_in(path).items()
 
 
-def test_merging_the_same_feed_again_changes_nothing(spark, tmp_path):
+@pytest.mark.parametrize(
+    "pieces",
+    [[slice(None)] * 2, [slice(0, None, 2), slice(1, None, 2)], [slice(1, None, 2), slice(0, None, 2)]],
+    ids=["whole feed twice", "halves", "halves reversed"],
+)
+def test_a_feed_merges_alike_however_it_is_cut_and_repeated(spark, tmp_path, pieces):
     table = VersionedTable(spark, str(tmp_path), MERGED_SCHEMA)
     table.replace(landed(spark, [sale(name) for name in ("Kept", "Kept", "Restated", "Restated", "Gone", None)]))
     feed = [
@@ -97,10 +158,13 @@ def test_merging_the_same_feed_again_changes_nothing(spark, tmp_path):
         revision(4, sale("Gone"), hour=1, kind="delete"),
         revision(5, sale("New"), hour=1, kind=None),
         revision(6, sale(None, total=9), hour=1),
+        revision(7, sale("Gone", total=7), hour=0),
     ]
+    for piece in pieces[:-1]:
+        merge_revisions(table, frame(spark, feed[piece], REVISION_SCHEMA))
     for _ in range(2):
-        merge_revisions(table, frame(spark, feed, REVISION_SCHEMA))
+        merge_revisions(table, frame(spark, feed[pieces[-1]], REVISION_SCHEMA))
         assert_same_rows(
-            table.read().select("name", "na_sales", "revision_id"),
+            merged_rows(table).select("name", "na_sales", "revision_id"),
             [("Kept", "1", None), ("Kept", "1", None), (None, "1", None), ("Restated", "3", 2), ("New", "1", 5)],
         )

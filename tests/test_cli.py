@@ -22,6 +22,24 @@ def test_etl_writes_the_export_and_the_reports(spark, sheet_dir, tmp_path):
     assert rows_of(spark.read.parquet(f"{run}/top_titles_all_time")) == [("Alpha", 15.0)]
 
 
+def test_publish_stores_the_curated_table_by_year_and_the_chart_tables(spark, sheet_dir, tmp_path):
+    curated, folder = unique_name("curated"), tmp_path / "tables"
+    folders = ["--source", sheet_dir, "--export", f"{tmp_path}/export", "--folder", str(folder)]
+    main(["publish", "--table", unique_name("sales"), "--curated-table", curated, *folders, "--k", "1"])
+    kinds = {path.name.removeprefix(curated) for path in folder.iterdir()}
+    assert kinds == {"", "_bar", "_ranked_bar", "_pie", "_line"}
+    assert (folder / curated / "year=2001-01-01").is_dir()
+    bars = spark.read.parquet(f"{folder}/{curated}_bar").where("chart = 'top_titles_all_time'")
+    assert rows_of(bars) == [("top_titles_all_time", 1, "Alpha", 15.0)]
+
+
+def test_cleanse_stores_the_catalog_and_the_review_table(spark, tmp_path):
+    table = unique_name("catalog")
+    write_parquet(tmp_path / "landed.parquet", [sale("Alpha")] * 3, LANDED_SCHEMA)
+    main(["cleanse", "--landed", f"{tmp_path}/landed.parquet", "--table", table])
+    assert (spark.table(table).count(), spark.table(f"{table}_review").count()) == (1, 2)
+
+
 def test_watch_catches_up_and_stops(spark, sheet_dir, tmp_path):
     main(["watch", "--source", sheet_dir, "--table", f"{tmp_path}/table", "--progress", f"{tmp_path}/progress"])
     assert spark.read.parquet(f"{tmp_path}/table").count() == 10

@@ -8,6 +8,7 @@ from playtally.plans import reports as report_plans
 from playtally.queries import curation, market, quality, reports
 from playtally.queries.inputs import repaired_sales
 from playtally.sources.partitioned import write_partitioned
+from tests.samples import sale, write_dataset
 
 
 @pytest.fixture
@@ -47,6 +48,16 @@ def test_filters_and_column_choices_reach_the_scan(spark, data_dir, plan_of):
     assert "ReadSchema: struct<name:string,year:string>" in plan_of(reports.releases_per_year(spark, data_dir))
 
 
+def test_year_filters_reach_the_scan_of_the_landed_text_and_lose_no_form(spark, plan_of, tmp_path):
+    forms = {"plain": "{}", "padded": " {}\t", "month": "{}-07", "day": "{}-12-31", "decimal": "{}.0", "longer": "1{}"}
+    rows = [sale(name, year=form.format(year)) for name, form in forms.items() for year in (2010, 2012)]
+    folder = write_dataset(tmp_path, rows)
+    for query, year in [(reports.top_titles_in_genre_year, 2010), (reports.top_titles_in_region_year, 2012)]:
+        report = query(spark, folder)
+        assert re.search(rf"PushedFilters: .*StringContains\(year,{year}\)", plan_of(report))
+        assert [row.name for row in report.collect()] == ["day", "month", "padded", "plain"]
+
+
 def test_a_year_report_reads_one_partition_of_a_table_stored_by_year(spark, data_dir, plan_of, tmp_path):
     write_partitioned(repaired_sales(spark, data_dir), f"{tmp_path}/sales", "year")
     report = report_plans.top_in_region_year(spark.read.parquet(f"{tmp_path}/sales"), "eu_sales", 2012)
