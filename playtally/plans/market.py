@@ -64,15 +64,17 @@ def sales_cube(sales: DataFrame, dimensions: Sequence[str] = ("year", "platform"
     """Rows, distinct titles and sales for every subset of the dimensions.
 
     A plain ``cube`` with a distinct count would shuffle every row once per subset. Here rows are multiplied
-    only after they have been shuffled.
+    only after they have been shuffled. As in SQL, even an empty table has a grand total, with counts of 0.
     """
     cells = sales.groupBy(*dimensions).agg(F.count("*").alias("rows"), F.sum("global_sales").alias("sales"))
     # Once a title's few distinct cells sit in one partition, no level needs a shuffle to count it once.
     titles = sales.select("name", *dimensions).distinct().repartition("name")
+    grand_total = sales.sparkSession.range(1).selectExpr(f"{2 ** len(dimensions) - 1} AS level", "0 AS rows")
     return (
         at_every_level(titles, dimensions)
         .distinct()
         .unionByName(at_every_level(cells, dimensions), allowMissingColumns=True)
+        .unionByName(grand_total, allowMissingColumns=True)
         .groupBy("level", *dimensions)
         .agg(
             F.sum("rows").alias("row_count"),

@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from playtally.functions.measures import ratio
 from playtally.functions.predicates import present
 from playtally.operators.quantiles import weighted_median
-from playtally.operators.reshaping import filter_late
 from playtally.operators.totals import sum_by
 
 
@@ -56,36 +55,34 @@ def trend_forecast(sales: DataFrame, min_years: int = 3) -> DataFrame:
 def scorecard(sales: DataFrame) -> DataFrame:
     """Per publisher: titles, platforms, active years, total and median sales, and the best-selling title.
 
-    Each part is first reduced by a finer key, so a dominant publisher's rows never meet in one task.
+    One scan reduces the rows by title, by platform and by total. Titles and platforms are then summed up, so only a
+    publisher's distinct totals ever meet in one task.
     """
-    rows = sales.where(present("publisher"))
-    reach = rows.groupBy("publisher").agg(
-        F.count_distinct("platform").alias("platform_count"),
+    keys = ["name", "platform", "figure"]
+    rows = sales.where(present("publisher")).withColumn("figure", F.col("global_sales"))
+    parts = rows.groupingSets([["publisher", key] for key in keys], "publisher", *keys).agg(
+        F.count("*").alias("rows"),
+        F.sum("global_sales").alias("sales"),
         F.min("year").alias("first_year"),
         F.max("year").alias("last_year"),
     )
-
-    titles = sum_by(rows.where(present("name")), ["publisher", "name"], {"global_sales": "sales"})
-    contender = F.when(F.isnotnull("sales"), F.struct(-F.col("sales"), "name"))
-    catalogue = titles.groupBy("publisher").agg(
-        F.count("*").alias("title_count"), F.min(contender)["name"].alias("best_title")
-    )
-
-    histogram = filter_late(rows.groupBy("publisher", "global_sales").count(), present("global_sales"))
-    total = F.sum(F.col("global_sales") * F.col("count")).alias("total_sales")
-    figures = weighted_median(histogram, ["publisher"], "global_sales", "count", "median_sales", total)
-
-    return (
-        reach.join(catalogue, "publisher", "left")
-        .join(figures, "publisher", "left")
-        .select(
-            "publisher",
-            F.coalesce("title_count", F.lit(0)).alias("title_count"),
-            "platform_count",
-            "first_year",
-            "last_year",
-            "total_sales",
-            "median_sales",
-            "best_title",
-        )
+    # In each part all keys but its own are null, so the rows without a figure are those of titles and platforms.
+    contender = F.when(present("name", "sales"), F.struct(-F.col("sales"), "name"))
+    histogram = parts.groupBy("publisher", "figure").agg(
+        F.count("name").alias("titles"),
+        F.count("platform").alias("platforms"),
+        F.min("first_year").alias("first_year"),
+        F.max("last_year").alias("last_year"),
+        F.min(contender).alias("best"),
+        F.sum(F.when(present("figure"), F.col("rows"))).alias("rows"),
     )
+    summary = {
+        "title_count": F.sum("titles"),
+        "platform_count": F.sum("platforms"),
+        "first_year": F.min("first_year"),
+        "last_year": F.max("last_year"),
+        "total_sales": F.sum(F.col("figure") * F.col("rows")),
+    }
+    aggregates = *(value.alias(name) for name, value in summary.items()), F.min("best")["name"].alias("best_title")
+    cards = weighted_median(histogram, ["publisher"], "figure", "rows", "median_sales", *aggregates)
+    return cards.select("publisher", *summary, "median_sales", "best_title")

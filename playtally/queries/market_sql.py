@@ -77,7 +77,7 @@ FROM typed WHERE month(year) = 12 GROUP BY 1
 SALES_CUBE = over("""
 SELECT grouping(year, platform, genre)::INTEGER AS level, year, platform, genre, count(*) AS row_count,
        count(DISTINCT name) AS title_count, sum(global_sales)::DOUBLE AS total_sales
-FROM sales GROUP BY CUBE (year, platform, genre) HAVING count(*) > 0
+FROM sales GROUP BY CUBE (year, platform, genre)
 """)
 
 RELEASE_SHARE_OF_TOTALS = f"""
