@@ -97,11 +97,8 @@ def mixed_blocks(mix: Mix) -> DataFrame:
 
     Blocks are full but for the last of each source's epochs.
     """
-    pieces = F.transform("spans", lambda span: F.struct(span.alias("span"), _words_of(span).alias("tokens")))
-    # Exploding the one-element array makes Spark split each text once instead of once per span.
-    split_once = F.explode(F.array(split_words(F.col("row.text"))))
-    words = _with_spans(mix, ["doc_id"]).select("spans", split_once.alias("all"))
-    placed = words.select(F.inline(pieces)).select("span.*", "tokens")
+    rows = _with_spans(mix, ["doc_id"]).select("spans", _words_by_span().alias("tokens"))
+    placed = rows.select(F.inline(F.arrays_zip("spans", "tokens"))).select("spans.*", "tokens")
     in_order = F.array_sort(F.collect_list(F.struct("offset", "tokens")))
     return placed.groupBy("shard", "slot", "source").agg(F.flatten(in_order["tokens"]).alias("tokens"))
 
@@ -113,8 +110,7 @@ def mixed_documents(mix: Mix) -> DataFrame:
     """
     rows = _with_spans(mix, ["doc_id", "epoch"])
     partly = F.aggregate("spans.words", F.lit(0).cast("bigint"), lambda total, words: total + words) < F.col("size")
-    rows = rows.select("row", "spans", F.explode(F.array(F.when(partly, split_words(F.col("row.text"))))).alias("all"))
-    taken = F.array_join(F.flatten(F.transform("spans", _words_of)), " ")
+    taken = F.when(partly, F.array_join(F.flatten(_words_by_span()), " "))
     return rows.select(F.col("row").withField("text", F.coalesce(taken, "row.text")).alias("row")).select("row.*")
 
 
@@ -230,7 +226,8 @@ def _slots(sources: DataFrame, options: MixOptions) -> DataFrame:
     """One row per slot with the ``block`` that fills it and the ``length`` to take of it."""
     counts = left_join(_shard_counts(sources, options), sources, ["key"], rows_per_key="draws", stored=True)
     draw = F.explode(F.sequence("before", F.col("before") + F.col("count") - 1))
-    slots = counts.repartition("shard").withColumn("draw", draw)
+    # A fixed number of partitions, because Spark would size them for the counts and not for their slots.
+    slots = counts.repartition(shuffle_partitions(counts.sparkSession), "shard").withColumn("draw", draw)
     slots = slots.withColumns({"epoch": _div(F.col("draw"), F.col("blocks")), "turn": F.col("draw") % F.col("blocks")})
 
     # A source's short last block stays last in every epoch, so the words before any draw are known.
@@ -256,5 +253,10 @@ def _with_spans(mix: Mix, keys: list[str]) -> DataFrame:
     return mix.docs.select("doc_id", F.struct("*").alias("row")).join(spans, "doc_id")
 
 
-def _words_of(span: Column) -> Column:
-    return F.slice("all", (span["first_word"] + 1).cast("int"), span["words"].cast("int"))
+def _words_by_span() -> Column:
+    """The words of each of the ``spans``. Passing the text's words as a lambda's argument splits it only once."""
+
+    def cut(words: Column) -> Column:
+        return F.transform("spans", lambda span: F.slice(words, span["first_word"] + 1, span["words"]))
+
+    return F.transform(F.array(split_words(F.col("row.text"))), cut)[0]
