@@ -6,13 +6,13 @@ only in the first table where it meets, and leaves the task as counts and a span
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.llm.arrays import list_array, lists_of, owners, ranges, spans_of_size
@@ -25,6 +25,8 @@ from playtally.sources.scratch import materialize
 
 _KEY_BITS = (4, 30)
 _BUCKET_VECTORS = 128
+# Every table shuffles each vector once, so only this many are searched at a time.
+_TABLES_AT_ONCE = 3
 _SAMPLE_VALUES = 4 << 20
 _VALUES_AT_ONCE = 1 << 20
 
@@ -66,7 +68,7 @@ def find_near_vectors(vectors: DataFrame, options: EmbeddingOptions = EmbeddingO
     with Workspace(vectors.sparkSession) as space:
         distinct = rows.where(usable).groupBy(*identity).agg(F.min("vec_id").alias("id"), F.count("*").alias("copies"))
         distinct = space.table(distinct, "distinct")
-        found = space.table(_search(distinct, options, space), "found")
+        found = _search(distinct, options, space)
         counts = found.groupBy(F.col("node").alias("id")).agg(F.sum("links").alias("links"))
         classes = classes_of(found).withColumnRenamed("node", "id")
         verdicts = distinct.join(counts, "id", "left").join(classes, "id", "left")
@@ -80,7 +82,7 @@ def find_near_vectors(vectors: DataFrame, options: EmbeddingOptions = EmbeddingO
 
 
 def _search(distinct: DataFrame, options: EmbeddingOptions, space: Workspace) -> DataFrame:
-    """Per tile and linked vector (``node``): the ``links`` counted there, and a ``root`` that they connect it with."""
+    """Stored rows per tile and linked vector (``node``): the ``links`` counted there, and a ``root`` they lead to."""
     schema = "node bigint, root bigint, links bigint"
     blocks = distinct.groupBy("label", F.size("embedding").alias("length")).count()
     largest = blocks.orderBy(F.desc("count"), "length").first()
@@ -102,7 +104,9 @@ def _search(distinct: DataFrame, options: EmbeddingOptions, space: Workspace) ->
     # The parts of the group are named again so that a chance collision of its hash cannot mix them.
     bucket = F.struct("label", F.size("embedding"), "table", "key")
     tiles = tiled(members, options.tile_vectors).withColumn("group", bucket)
-    return by_tile(tiles, compare, schema)
+    firsts = range(0, quantiser.tables, _TABLES_AT_ONCE)
+    passes = (tiles.where(F.col("table").between(first, first + _TABLES_AT_ONCE - 1)) for first in firsts)
+    return reduce(DataFrame.union, (space.table(by_tile(some, compare, schema), "found") for some in passes))
 
 
 def _folded(embeddings: pa.Array, length: int) -> np.ndarray:
@@ -114,7 +118,7 @@ def _folded(embeddings: pa.Array, length: int) -> np.ndarray:
     return unit_rows(folded.reshape(-1, length))
 
 
-def _keys(quantiser: Quantiser):
+def _keys(quantiser: Quantiser) -> Callable[[str], Column]:
     def pieces(embeddings: pa.Array) -> Iterator[pa.Array]:
         width = max(quantiser.projection.shape)
         for start, end in spans_of_size(np.full(len(embeddings), width), _VALUES_AT_ONCE):

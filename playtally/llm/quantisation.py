@@ -22,6 +22,11 @@ class Quantiser:
     key_bits: int
     radius: int = 0
 
+    @property
+    def tables(self) -> int:
+        """The number of Hamming tables."""
+        return self.projection.shape[1] // self.key_bits
+
     def keys(self, vectors: np.ndarray) -> np.ndarray:
         """The code of each unit vector as one key per table."""
         bits = (vectors - self.centre) @ self.projection > 0
