@@ -1,6 +1,7 @@
 """Applying byte-pair merges to words."""
 
 import heapq
+from array import array
 
 import numpy as np
 
@@ -65,10 +66,10 @@ class MergeTable:
                 row = np.flatnonzero((boundary >= 0) & (boundary < width - 2))
                 ranks[row, boundary[row]] = self._rank(parts[row, boundary[row]], parts[row, boundary[row] + 1])
 
-    def _merge_long(self, symbols: np.ndarray) -> list[int]:
+    def _merge_long(self, symbols: np.ndarray) -> array:
         """The word with each part's id at the place where it starts and -1 elsewhere."""
-        parts, end = symbols.tolist(), len(symbols)
-        before, after = list(range(-1, end)), list(range(1, end + 1))
+        parts, end = array("i", symbols), len(symbols)
+        before, after = array("i", range(-1, end)), array("i", range(1, end + 1))
 
         def rank_at(place: int) -> int | None:
             if place < 0 or parts[place] < 0 or after[place] == end:
