@@ -1,8 +1,8 @@
 """Training-data preparation for language models: language ID, deduplication, mixing and tokenizing."""
 
-import sys
-
 from pyspark import cloudpickle
 
-# Tasks carry this package's code with them, so executors need no copy of it.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+import playtally
+
+# Tasks carry the library code that they use with them, so executors need no copy of it.
+cloudpickle.register_pickle_by_value(playtally)
