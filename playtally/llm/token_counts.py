@@ -66,7 +66,8 @@ class TokenLedger:
     """Additive totals that each batch adjusts by its own changes, without counting or adding up anything again.
 
     Every ``snapshot_every`` commits, the entries are folded into a snapshot, which keeps the search for a
-    document's previous count to that many folders.
+    document's previous count to that many folders. Entries are stored in id order, so that Parquet skips those
+    outside a batch's range of ids.
     """
 
     spark: SparkSession
@@ -95,16 +96,17 @@ class TokenLedger:
         since_snapshot = (newest.since_snapshot + 1 if newest else 1) % self.snapshot_every
         folder = f"{self.root}/{batch:019d}-{since_snapshot}-{uuid.uuid4().hex[:12]}"
         earlier = self._entries()
-        self._stated(batch, counts, deletes).write.parquet(f"{folder}/entries")
+        self._stated(batch, counts, deletes).sortWithinPartitions("doc_id").write.parquet(f"{folder}/entries")
         stated = self._scan(_ENTRIES, f"{folder}/entries")
 
-        touched, _ = sift(earlier, stated, "doc_id")
+        in_range = F.col("doc_id").between(*map(F.lit, stated.agg(F.min("doc_id"), F.max("doc_id")).first()))
+        touched, _ = sift(earlier.where(in_range), stated, "doc_id")
         replaced = _latest(touched.join(stated, _KEY, "left_semi"))
         deltas = _signed(stated, 1).union(_signed(replaced, -1))
         sums = [F.sum(name).alias(name) for name in ("n_documents", "n_tokens")]
         totals = self.totals().union(deltas).groupBy(*_GROUP).agg(*sums).where("n_documents > 0")
         if not since_snapshot:
-            _latest(earlier.union(stated)).where("NOT deleted").write.parquet(f"{folder}/snapshot")
+            _latest(earlier.union(stated)).where("NOT deleted").orderBy("doc_id").write.parquet(f"{folder}/snapshot")
         totals.write.options(**storage.MARK_SUCCESS).parquet(f"{folder}/totals")
         return True
 
