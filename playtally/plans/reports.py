@@ -4,7 +4,7 @@
 curated one. No report needs the curated table's joins or its full sort: each aggregates just what it shows.
 """
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -13,11 +13,13 @@ from pyspark.sql import functions as F
 from playtally.functions.measures import group_total
 from playtally.functions.years import in_year, since_year, year_start
 from playtally.operators.ordering import SortKey, ascending, highest
-from playtally.operators.top import top_k, top_k_numbered, top_k_with_overall_rank, within_reach
+from playtally.operators.reshaping import by_dimension
+from playtally.operators.top import top_k, top_k_numbered, top_k_per_group, top_k_with_overall_rank, within_reach
 from playtally.operators.totals import count_distinct_by, sum_by, total_by
 from playtally.plans.cleaning import repair
 from playtally.plans.curation import RANK_ORDER, Curation
 from playtally.schema import COLUMNS, GROUP_TOTALS, REGIONS
+from playtally.sources.scratch import materialize_each
 
 TOP = 10
 
@@ -120,11 +122,14 @@ _ON_TYPED_ROWS: dict[str, _Report] = {
     "top_by_supplied_rank": lambda rows, o: top_by_source_rank(rows, o.k),
     "top_action_by_supplied_rank": lambda rows, o: top_by_source_rank(rows, o.k, o.genre),
 }
+# Each leaderboard's dimension and the name of its total. That of the genres is not cut off.
+_LEADERBOARDS = {
+    "top_titles_all_time": ("name", "total_sales"),
+    "genre_leaderboard": ("genre", "total_sales"),
+    "top_platforms": ("platform", "platform_total_sales"),
+    "top_publishers": ("publisher", "publisher_total_sales"),
+}
 _ON_REPAIRED_ROWS: dict[str, _Report] = {
-    "top_titles_all_time": lambda rows, o: leaderboard(rows, "name", o.k),
-    "genre_leaderboard": lambda rows, o: leaderboard(rows, "genre", None),
-    "top_platforms": lambda rows, o: leaderboard(rows, "platform", o.k, GROUP_TOTALS["platform"]),
-    "top_publishers": lambda rows, o: leaderboard(rows, "publisher", o.k, GROUP_TOTALS["publisher"]),
     "top_ranked_releases": lambda rows, o: top_ranked(rows, o.k),
     "top_ranked_since_year": lambda rows, o: top_ranked(rows, o.k, o.since_year),
     "top_releases_on_platform": lambda rows, o: top_on_platform(rows, o.platform, o.k),
@@ -136,19 +141,21 @@ _ON_REPAIRED_ROWS: dict[str, _Report] = {
     "releases_per_year": lambda rows, o: releases_per_year(rows),
 }
 SUPPLIED_RANK_REPORTS = tuple(_ON_TYPED_ROWS)
-REPORT_NAMES = (*_ON_TYPED_ROWS, *_ON_REPAIRED_ROWS)
+REPORT_NAMES = (*_ON_TYPED_ROWS, *_LEADERBOARDS, *_ON_REPAIRED_ROWS)
 
 
 def standard_reports(
-    typed: DataFrame, options: ReportOptions = DEFAULTS, names: Iterable[str] = REPORT_NAMES
+    typed: DataFrame, options: ReportOptions = DEFAULTS, names: Collection[str] = REPORT_NAMES
 ) -> dict[str, DataFrame]:
-    """The named reports, by default all fifteen, each with its own columns."""
+    """The named reports, by default all fifteen, each with its own columns. The leaderboards share one scan."""
     sales = repair(typed)
+    dimensions = [dimension for name, (dimension, _) in _LEADERBOARDS.items() if name in names]
+    leaderboards = _leaderboards(_leading_totals(sales, dimensions, options.k), options.k) if dimensions else {}
 
     def build(name: str) -> DataFrame:
         if name in _ON_TYPED_ROWS:
             return _ON_TYPED_ROWS[name](typed, options)
-        return _ON_REPAIRED_ROWS[name](sales, options)
+        return leaderboards[name] if name in leaderboards else _ON_REPAIRED_ROWS[name](sales, options)
 
     return {name: build(name) for name in names}
 
@@ -156,30 +163,41 @@ def standard_reports(
 def curated_reports(curated: Curation, options: ReportOptions = DEFAULTS) -> dict[str, DataFrame]:
     """The thirteen reports on repaired rows, from the ranks and totals that a stored curation already holds."""
     rows, k = curated.rows, options.k
-
-    def best_labels(dimension: str, limit: int | None, out: str | None = None) -> DataFrame:
-        total = GROUP_TOTALS[dimension]
-        best = top_k(curated.totals[dimension], highest(total, dimension), limit)
-        return best.select(dimension, F.col(total).alias(out or total))
-
     ranked = rows.select(*_RANKED_COLUMNS)
     recent = ranked.where(since_year(F.col("year"), options.since_year))
     released = rows.where(in_year(F.col("year"), options.release_year)).select("name", "year", "game_total_sales")
     shortcuts = {
-        "top_titles_all_time": best_labels("name", k, "total_sales"),
-        "genre_leaderboard": best_labels("genre", None, "total_sales"),
-        "top_platforms": best_labels("platform", k),
-        "top_publishers": best_labels("publisher", k),
         "top_ranked_releases": top_k(ranked.where(F.col("rank") <= k), ascending("rank"), k),
         "top_ranked_since_year": top_k(recent, ascending("rank"), k),
         "top_titles_released_in_year": top_k(released.distinct(), highest("game_total_sales", "name"), k),
     }
-    return {
+    return _leaderboards(curated.totals, k) | {
         name: shortcuts[name] if name in shortcuts else report(rows, options)
         for name, report in _ON_REPAIRED_ROWS.items()
     }
 
 
+def _leading_totals(sales: DataFrame, dimensions: list[str], k: int) -> dict[str, DataFrame]:
+    """Per dimension, a stored table of the labels that its leaderboard shows, with their curated total."""
+    total = F.when(F.isnotnull("label"), group_total(REGIONS)).alias("total")
+    totals = by_dimension(sales, dimensions, REGIONS).groupBy("dimension", "label").agg(total)
+    # A genre competes only with itself, so all of them stay.
+    totals = totals.withColumn("league", F.when(F.col("dimension") == "genre", F.col("label")))
+    leaders = top_k_per_group(totals, ["dimension", "league"], highest("total", "label"), max(k, 1), "place")
+    return {
+        dimension: table.withColumnsRenamed({"label": dimension, "total": GROUP_TOTALS[dimension]})
+        for dimension, table in materialize_each(leaders, "leaders", "dimension", dimensions).items()
+    }
+
+
+def _leaderboards(totals: Mapping[str, DataFrame], k: int) -> dict[str, DataFrame]:
+    def board(dimension: str, out: str) -> DataFrame:
+        labels = totals[dimension].select(dimension, F.col(GROUP_TOTALS[dimension]).alias(out))
+        return top_k(labels, highest(out, dimension), None if dimension == "genre" else k)
+
+    return {name: board(dimension, out) for name, (dimension, out) in _LEADERBOARDS.items() if dimension in totals}
+
+
 def overview(report: DataFrame) -> DataFrame:
     """Any standard report in the common columns ``label``, ``year``, ``rank`` and ``value``."""
     types = dict(report.dtypes)
