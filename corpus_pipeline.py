@@ -1,6 +1,7 @@
 """From raw documents to training tokens: language ID, exact and near deduplication, mixing and encoding.
 
-Every stage takes ``(spark, docs, sf_dir)``. All but the last return the columns of the documents.
+Every stage takes ``(spark, docs, sf_dir)``. All but the last return the columns of the documents, further ones
+included, whatever their names. Every stage reads whole texts and turns an empty table into an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,28 +19,40 @@ from playtally.sources.scratch import materialize
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that are more likely than not in one of the languages that the labelled ones teach."""
+    """Keep the documents that are more likely than not in one of the languages that the labelled ones teach.
+
+    A text that is null or has no letter goes. Nulls in other columns and repeated rows change nothing.
+    """
     return keep_languages(docs, train_language_model(docs))
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of the documents that differ only in white space."""
+    """Keep the first of the documents that differ only in white space.
+
+    A null text counts as empty. Rows without an id go, and rows that share one become that with the greatest text.
+    """
     return drop_copies(docs)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each class of near copies."""
+    """Keep the first document of each class of near copies. Odd rows fare as in `remove_exact_copies`."""
     return drop_near_copies(docs)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat, cut or drop documents until the sources weigh 3, 1, 2 in turn. A repeated document keeps its id."""
+    """Repeat, cut or drop documents until the sources weigh 3, 1, 2 in turn. A repeated document keeps its id.
+
+    Null is the last source. Documents without words or without an id go, and rows that share an id count once.
+    """
     mixed = mixed_documents(mix_sources(docs, cyclic_weights(docs)))
     return mixed.withColumn("n_chars", F.length("text").cast("bigint")).select(*(f"`{name}`" for name in docs.columns))
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's token ``ids`` as little-endian 32-bit binary, with their number and digests of them and their text."""
+    """Each row's token ``ids`` as little-endian 32-bit binary, with their number and digests of them and their text.
+
+    A null text is empty. Repeated rows and null ids pass through.
+    """
     encoded = bpe.encode_and_decode(docs, tokenizer_file(WORD_TOKENIZER))
     digests = F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")
     return encoded.select("doc_id", "n_tokens", *digests, "ids")
