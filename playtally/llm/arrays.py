@@ -31,6 +31,13 @@ def chunks(batches: Iterable[pa.RecordBatch], limit: int = CHUNK_BYTES) -> Itera
         sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy()
         for start, end in spans_of_size(sizes, limit):
             yield batch.slice(start, end - start)
+        release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. Workers are reused, and would otherwise keep every operator's peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

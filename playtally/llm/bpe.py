@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 
 from playtally.llm.arrays import chunks, list_array, list_lengths, lists_of, offsets_of, spans_of_size
 from playtally.llm.merges import MergeTable
-from playtally.llm.tokenizing import PerWorker, WordMemo, packed_ids, readable_text
+from playtally.llm.tokenizing import ENCODE_BYTES, PerWorker, WordMemo, packed_ids, readable_text
 
 _IDS_AT_ONCE = 1 << 20
 _CODE_POINTS = 0x110000
@@ -33,7 +33,7 @@ def encode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     codec = _per_worker(docs, tokenizer_path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
+        for chunk in chunks(batches, ENCODE_BYTES):
             yield pa.record_batch({"doc_id": chunk["doc_id"], "ids": list_array(*codec.get().encode(chunk["text"]))})
 
     return docs.select("doc_id", readable_text()).mapInArrow(run, _schema(docs, "ids array<int>"))
@@ -57,7 +57,7 @@ def encode_and_decode(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     codec = _per_worker(docs, tokenizer_path)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
+        for chunk in chunks(batches, ENCODE_BYTES):
             ids, offsets = codec.get().encode(chunk["text"])
             columns = [chunk["doc_id"], np.diff(offsets), packed_ids(ids, offsets), codec.get().decode(ids, offsets)]
             yield pa.record_batch(columns, ["doc_id", "n_tokens", "ids", "decoded"])
@@ -90,7 +90,11 @@ class Codec:
         spelling = {number: spell(token) for token, number in (vocabulary | self._special).items()}
         self._spellings = pa.array([spelling.get(number) for number in range(max(spelling) + 1)], pa.binary())
         self._is_known = np.append(self._spellings.is_valid().to_numpy(zero_copy_only=False), False)
-        self.encode = WordMemo(config, self._encode_words).encode
+        self._memo = WordMemo(config)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of texts without nulls, as a ragged array."""
+        return self._memo.encode(texts, self._encode_words)
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
         """The texts of ragged ids. A tokenizer that names no decoder joins its tokens with spaces."""

@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from playtally.llm.arrays import binary_array, bytes_of, chunks, runs
+from playtally.llm.arrays import binary_array, bytes_of, chunks, release_memory, runs
 
 CELLS = "bucket bigint, settled boolean, cell binary"
 
@@ -68,4 +68,10 @@ def send(texts: DataFrame, emit: Callable[[pa.RecordBatch], Iterator[pa.RecordBa
 
 def by_bucket(cells: DataFrame, resolve: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
     """The rows that ``resolve`` makes of each bucket's cells. The bucket count must keep buckets small."""
-    return cells.groupBy("bucket").applyInArrow(lambda table: resolve(table), schema)
+
+    def resolve_and_release(table: pa.Table) -> pa.Table:
+        rows = resolve(table)
+        release_memory()
+        return rows
+
+    return cells.groupBy("bucket").applyInArrow(resolve_and_release, schema)

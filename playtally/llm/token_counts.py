@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from playtally.llm.arrays import chunks
 from playtally.llm.sieve import sift
-from playtally.llm.tokenizing import LibraryEncoder, PerWorker, readable_text
+from playtally.llm.tokenizing import ENCODE_BYTES, LibraryEncoder, PerWorker, readable_text
 from playtally.llm.words import count_words
 from playtally.sources import storage
 
@@ -46,7 +46,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str | None = None, version: st
     encoder = PerWorker(docs.sparkSession, tokenizer_path, LibraryEncoder)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks(batches):
+        for chunk in chunks(batches, ENCODE_BYTES):
             _, offsets = encoder.get().encode(chunk["text"])
             yield chunk.drop_columns("text").append_column("n_tokens", pa.array(np.diff(offsets)))
 

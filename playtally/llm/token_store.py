@@ -32,7 +32,7 @@ from tokenizers import Tokenizer
 from playtally.llm.arrays import chunks, mix, offsets_of, runs, spans_of_size
 from playtally.llm.corpus import Corpus
 from playtally.llm.perfect_hash import PILOT, bucket_count, bucket_of, find_pilots, slot_of
-from playtally.llm.tokenizing import LibraryEncoder, PerWorker, packed_ids, readable_text
+from playtally.llm.tokenizing import ENCODE_BYTES, LibraryEncoder, PerWorker, packed_ids, readable_text
 from playtally.llm.workspace import Workspace
 from playtally.sources.sizing import shuffle_partitions
 
@@ -166,7 +166,7 @@ def write_token_store(
 def _write_shard(
     batches: Iterator[pa.RecordBatch], folder: str, encoder: PerWorker, id_type: str, end_id: int | None
 ) -> Iterator[pa.RecordBatch]:
-    pieces, shard, written = chunks(batches), TaskContext.get().partitionId(), 0
+    pieces, shard, written = chunks(batches, ENCODE_BYTES), TaskContext.get().partitionId(), 0
     if (first := next(pieces, None)) is None:
         return
     with _writing(folder, _shard_name(shard)) as file:

@@ -1,5 +1,6 @@
 """Tokenizer files, and encoding whole texts by encoding each distinct word once."""
 
+import gc
 import json
 import os
 from collections.abc import Callable
@@ -13,11 +14,15 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from playtally.llm.arrays import binary_array, bytes_of, list_array, lists_of, offsets_of, spans_of_size
+from playtally.llm.arrays import binary_array, bytes_of, list_array, lists_of, offsets_of, release_memory, spans_of_size
 
 _Built = TypeVar("_Built")
+_EncodeWords = Callable[[pa.Array], pa.Array]
 
-_MEMO_BYTES = 48 << 20
+# Ids and their decoded text take several times the room of other results, so chunks are smaller here.
+ENCODE_BYTES = 2 << 20
+
+_MEMO_BYTES = 24 << 20
 _JOINED_BYTES = 2_048
 _WORDS_AT_ONCE_BYTES = 256 << 10
 
@@ -62,25 +67,27 @@ class PerWorker(Generic[_Built]):
         """The worker's own instance, which lives as long as the broadcast."""
         held = self._shared.value
         if "built" not in held:
+            # The tokenizer of an earlier job may still be waiting for the collector.
+            gc.collect()
             held["built"] = self._build(held["definition"])
         return held["built"]
 
 
 class WordMemo:
-    """Encodes texts with ``encode_words``, which sees only the words that a bounded memory does not hold.
+    """A bounded memory of the ids of words.
 
     Here a word keeps the space before it. If the tokenizer might look across that space, a word is a whole text.
     """
 
-    def __init__(self, config: dict, encode_words: Callable[[pa.Array], pa.Array]):
-        self._encode_words = encode_words
+    def __init__(self, config: dict):
         self._cuts_words = _is_wordwise(config)
         self._starts_word = np.arange(256) > 0x20
         self._starts_word[list(_SPACE_LEADS)] = False
         self._words, self._ids = pa.array([], pa.large_binary()), pa.array([], pa.list_(pa.int32()))
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of texts without nulls, as a ragged array."""
+    def encode(self, texts: pa.Array, encode_words: _EncodeWords) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of texts without nulls, as a ragged array. ``encode_words`` sees only the words that are new."""
+        release_memory()
         data, text_offsets = bytes_of(texts)
         is_cut = np.zeros(len(data) + 1, bool)
         if self._cuts_words:
@@ -90,17 +97,17 @@ class WordMemo:
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = binary_array(data, cuts).dictionary_encode()
-        ids, word_offsets = lists_of(self._recall(words.dictionary).take(words.indices))
+        ids, word_offsets = lists_of(self._recall(words.dictionary, encode_words).take(words.indices))
         return ids, word_offsets[np.searchsorted(cuts, text_offsets)]
 
-    def _recall(self, words: pa.Array) -> pa.Array:
+    def _recall(self, words: pa.Array, encode_words: _EncodeWords) -> pa.Array:
         places = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
         entries = np.full(len(words), -1)
         entries[places[places >= 0]] = np.flatnonzero(places >= 0)
         new = words.filter(entries < 0)
         entries[entries < 0] = len(self._words) + np.arange(len(new))
         batches = spans_of_size(pc.binary_length(new).to_numpy(), _WORDS_AT_ONCE_BYTES)
-        encoded = [self._encode_words(new[start:end].cast(pa.large_string())) for start, end in batches]
+        encoded = [encode_words(new[start:end].cast(pa.large_string())) for start, end in batches]
         self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, *encoded])
         found = self._ids.take(entries)
         # Frequent words come early, so the later half is the one to forget.
@@ -121,7 +128,11 @@ class LibraryEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._token_bytes = _token_bytes(config)
-        self.encode = WordMemo(config, self._one_by_one if self._token_bytes is None else self._joined).encode
+        self._memo = WordMemo(config)
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of texts without nulls, as a ragged array."""
+        return self._memo.encode(texts, self._one_by_one if self._token_bytes is None else self._joined)
 
     def _ids(self, texts: list[str]) -> pa.Array:
         encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
