@@ -77,7 +77,8 @@ def mix_sources(docs: DataFrame, weights: DataFrame, options: MixOptions = MixOp
     placed = running_total(counted, ascending("key", "doc_id"), "size", "position", "running", "overall")
     placed = left_join(placed, sources, ["key"], rows_per_key="documents", stored=True)
     slots = _slots(sources, options)
-    spans = slots.join(_pack(placed, options.block_words), ["key", "block"])
+    # Spark estimates the slots by the few counts that they are made from, and would broadcast any number of them.
+    spans = slots.hint("merge").join(_pack(placed, options.block_words), ["key", "block"])
     spans = spans.withColumn("words", F.least("words", F.col("length") - F.col("offset"))).where("words > 0")
     return Mix(
         docs,
@@ -250,7 +251,7 @@ def _with_spans(mix: Mix, keys: list[str]) -> DataFrame:
     span = F.struct("first_word", "words", "shard", "slot", "source", "offset")
     spans = mix.spans.repartition("doc_id").groupBy(*keys).agg(F.array_sort(F.collect_list(span)).alias("spans"))
     spans = spans.join(mix.sizes.select("doc_id", "size"), "doc_id")
-    return mix.docs.select("doc_id", F.struct("*").alias("row")).join(spans, "doc_id")
+    return mix.docs.select("doc_id", F.struct("*").alias("row")).join(spans.hint("merge"), "doc_id")
 
 
 def _words_by_span() -> Column:
