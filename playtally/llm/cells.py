@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from playtally.llm.arrays import binary_array, bytes_of, chunks, release_memory, runs
+from playtally.sources.sizing import shuffle_partitions
 
 CELLS = "bucket bigint, settled boolean, cell binary"
 
@@ -66,8 +67,16 @@ def send(texts: DataFrame, emit: Callable[[pa.RecordBatch], Iterator[pa.RecordBa
     return texts.mapInArrow(lambda batches: (cells for chunk in chunks(batches) for cells in emit(chunk)), CELLS)
 
 
-def by_bucket(cells: DataFrame, resolve: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
-    """The rows that ``resolve`` makes of each bucket's cells. The bucket count must keep buckets small."""
+def by_bucket(
+    cells: DataFrame, resolve: Callable[[pa.Table], pa.Table], schema: str, buckets: int | None = None
+) -> DataFrame:
+    """The rows that ``resolve`` makes of each bucket's cells. The bucket count must keep buckets small.
+
+    Buckets that are numbered from 0 up to ``buckets`` get a task each, where hashing would give some tasks several.
+    """
+    if buckets:
+        tasks = max(buckets, shuffle_partitions(cells.sparkSession))
+        cells = cells.withColumn("bucket", cells["bucket"].cast("int")).repartitionById(tasks, "bucket")
 
     def resolve_and_release(table: pa.Table) -> pa.Table:
         rows = resolve(table)

@@ -32,11 +32,9 @@ def shared_vectors(corpus: Corpus, words: int, min_share: float) -> DataFrame:
     times ``1 + ln((1 + documents) / (1 + documents with it))``. Returns ``doc_id``, the ascending hashes of its
     shared ``shingles``, their ``weights``, and the ``private`` weight of all its other shingles.
     """
-    postings = cells.send(
-        corpus.texts.select("doc_id", readable_text()),
-        partial(_send_postings, width=words, buckets=corpus.parts(_BUCKET_TEXT_BYTES)),
-    )
-    answers = cells.by_bucket(postings, _count_texts, cells.CELLS)
+    texts, buckets = corpus.texts.select("doc_id", readable_text()), corpus.parts(_BUCKET_TEXT_BYTES)
+    postings = cells.send(texts, partial(_send_postings, width=words, buckets=buckets))
+    answers = cells.by_bucket(postings, _count_texts, cells.CELLS, buckets)
     weigh = partial(_weigh, documents=corpus.documents, min_share=min_share)
     schema = "doc_id bigint, shingles array<bigint>, weights array<double>, private double"
     return cells.by_bucket(answers, weigh, schema)

@@ -78,8 +78,9 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
     margin, on_itself = window - block, (F.col("doc_id") == F.col("source_id")) & (F.col("shift") == 0)
 
     with Workspace(docs.sparkSession) as space:
-        probes = cells.send(corpus.texts, partial(_probe, block=block, buckets=corpus.parts(_BUCKET_TEXT_BYTES)))
-        hits = space.table(cells.by_bucket(probes, partial(_match_blocks, block=block), _HITS), "hits")
+        buckets = corpus.parts(_BUCKET_TEXT_BYTES)
+        probes = cells.send(corpus.texts, partial(_probe, block=block, buckets=buckets))
+        hits = space.table(cells.by_bucket(probes, partial(_match_blocks, block=block), _HITS, buckets), "hits")
         hits = hits.where(~on_itself).union(_hits_in_crowds(corpus, hits.where(on_itself), window, margin, space))
 
         chains = hits.groupBy("doc_id", "source_id", "shift", F.floor(F.col("start") / _CHAIN_WORDS)).agg(
