@@ -156,8 +156,8 @@ def write_token_store(
         indexed = by_part.applyInArrow(lambda table: _write_index(table, folder), "part bigint, keys bigint")
         keys = dict(indexed.collect())
 
-    sizes = [tokens.get(shard, 0) for shard in range(shards)], [keys.get(part, 0) for part in range(parts)]
-    store = TokenStore(folder, id_type, end_id, *sizes)
+    shard_tokens = [tokens.get(shard, 0) for shard in range(max(tokens, default=0) + 1)]
+    store = TokenStore(folder, id_type, end_id, shard_tokens, [keys.get(part, 0) for part in range(parts)])
     with _writing(folder, _MANIFEST) as file:
         file.write(json.dumps({name: value for name, value in asdict(store).items() if name != "folder"}).encode())
     return store
