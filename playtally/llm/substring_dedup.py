@@ -6,7 +6,8 @@ Hits on one diagonal are chained, and extended in both directions against the ea
 only propose: a passage is removed once its words have been compared.
 
 A block that occurs more than `_FEW` times would pair every occurrence with every other. The windows around it
-are indexed whole instead, and each is then a hit on just one earlier occurrence. That loses no repeat.
+are indexed whole instead, and each is then a hit on the occurrence just before it. That loses no repeat, and no
+text becomes the source of many others.
 """
 
 from collections.abc import Iterator
@@ -47,8 +48,6 @@ _BUCKET_TEXT_BYTES = 6 << 20
 _BUCKET_WINDOWS = 500_000
 _CHAIN_WORDS = 256
 _WORDS_AT_ONCE = 1 << 19
-# A text can be the source of hits from every chunk. Its requests are split into a row for each such part of the corpus.
-_REQUEST_PART_BYTES = 4 << 30
 
 _PROBE = np.dtype([("key", "<u4"), ("doc_id", "<i8"), ("at", "<i4")])
 _WINDOW = np.dtype([("key", "<u8"), ("doc_id", "<i8"), ("at", "<i4")])
@@ -86,9 +85,8 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
         chains = hits.groupBy("doc_id", "source_id", "shift", F.floor(F.col("start") / _CHAIN_WORDS)).agg(
             (F.min("start") - margin).alias("start"), (F.max("end") + margin).alias("end")
         )
-        part = F.pmod(F.xxhash64("doc_id"), F.lit(corpus.parts(_REQUEST_PART_BYTES)))
         wanted = F.collect_list(F.struct("doc_id", "start", "end", "shift")).alias("wanted")
-        requests = chains.groupBy("source_id", part).agg(wanted).select(F.col("source_id").alias("doc_id"), "wanted")
+        requests = chains.groupBy("source_id").agg(wanted).withColumnRenamed("source_id", "doc_id")
         quoted = with_notes(corpus.texts, space.table(requests, "requests"), "inner").mapInArrow(
             _quote, "doc_id bigint, start bigint, source_id bigint, shift int, words binary"
         )
@@ -162,15 +160,15 @@ def _hits_in_crowds(corpus: Corpus, crowded: DataFrame, window: int, margin: int
     return cells.by_bucket(windows, partial(_match_windows, window=window), _HITS)
 
 
-def _link_to_first(windows: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
-    """The earliest window of each key, and hits on it for all others. Neighbours on a diagonal make one hit."""
+def _link_equals(windows: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray]:
+    """The earliest window of each key, and for each other a hit on the one before. A diagonal makes one hit."""
     windows = windows.take(np.lexsort((windows["at"], windows["doc_id"])))
-    _, firsts, keys = np.unique(windows["key"], return_index=True, return_inverse=True)
-    others = np.delete(np.arange(len(windows)), firsts)
-    later, earlier = windows.take(others), windows.take(firsts[keys[others]])
-    steps = np.arange(len(others))
+    by_key, previous = np.argsort(windows["key"], kind="stable"), np.empty(len(windows), np.int64)
+    previous[by_key] = np.where(changes(windows["key"][by_key]), -1, np.roll(by_key, 1))
+    later, earlier = windows.compress(previous >= 0), windows.take(previous[previous >= 0])
+    steps = np.arange(len(later))
     heads, lengths = runs(later["doc_id"], later["at"] - steps, earlier["doc_id"], earlier["at"] - steps)
-    return windows.take(np.sort(firsts)), _hits(later[heads], earlier[heads], lengths + window - 1)
+    return windows.compress(previous < 0), _hits(later[heads], earlier[heads], lengths + window - 1)
 
 
 def _index_windows(chunk: pa.RecordBatch, window: int, margin: int, buckets: int) -> Iterator[pa.RecordBatch]:
@@ -182,13 +180,13 @@ def _index_windows(chunk: pa.RecordBatch, window: int, margin: int, buckets: int
     starts, ends = union_of_spans(*bounds)
     numbers = ranges(starts, ends - starts)
     keys = window_hashes(words.hashes(), window)[numbers]
-    firsts, hits = _link_to_first(cells.records_of(_WINDOW, key=keys, **_positions(words, chunk, numbers)), window)
+    firsts, hits = _link_equals(cells.records_of(_WINDOW, key=keys, **_positions(words, chunk, numbers)), window)
     yield cells.pack(firsts, cells.bucket_of(firsts["key"], buckets))
     yield _settle(hits, buckets)
 
 
 def _match_windows(bucket: pa.Table, window: int) -> pa.Table:
-    _, hits = _link_to_first(cells.unpack(bucket, _WINDOW), window)
+    _, hits = _link_equals(cells.unpack(bucket, _WINDOW), window)
     return cells.table_of(np.concatenate([hits, cells.unpack(bucket, _HIT, settled=True)]))
 
 

@@ -67,6 +67,12 @@ def test_a_hit_is_extended_to_the_whole_repeat_and_the_layout_stays(spark):
     assert (later.text, [tuple(repeat) for repeat in later.repeats]) == ("Title\n\nThe  end\n", [(1, 601, 1, 3)])
 
 
+def test_floods_and_periodic_texts_quote_their_nearest_source(spark):
+    docs = frame(spark, [*enumerate([prose("flood", 30)] * 50), (50, "tick tock " * 100_000)], files=1)
+    repeats = {row.doc_id: [*map(tuple, row.repeats)] for row in remove_repeated_passages(docs).collect()}
+    assert repeats == {0: [], 50: [(2, 200_000, 50, 0)]} | {n: [(0, 30, n - 1, 0)] for n in range(1, 50)}
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeated_passages(frame(spark, [])).count() == 0
 
