@@ -6,19 +6,31 @@ record, so that shuffle compression removes the ones that hardly vary.
 
 A sender that can already tell what becomes of a record marks it *settled* and sends it wherever there is room.
 That is how frequent keys are kept out of their bucket. Senders must read a ``replayable`` table.
+
+Buckets multiply with the corpus while a chunk does not grow, so in the end a cell would hold a single record. Beyond
+`_DIRECT_BUCKETS`, records are therefore *relayed*: they travel to a region of buckets first, and are packed again
+there with those of other senders. Either hop then chooses among only the square root of all buckets.
 """
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from playtally.llm.arrays import binary_array, bytes_of, chunks, release_memory, runs
+from playtally.llm.arrays import binary_array, bytes_of, chunks, mix, release_memory, runs, spans_of_size
 from playtally.sources.sizing import shuffle_partitions
 
-CELLS = "bucket bigint, settled boolean, cell binary"
+CELLS = "bucket bigint, settled boolean, width int, cell binary"
+
+_ADDRESS = np.dtype("<i8")
+_DIRECT_BUCKETS = 65_536
+_RELAY_BYTES = 16 << 20
+# Spark keeps a size for every pair of sending and receiving task, so more buckets than this share their tasks.
+_MOST_TASKS = 32_768
 
 
 def records_of(kind: np.dtype, **fields: np.ndarray | int) -> np.ndarray:
@@ -47,8 +59,33 @@ def pack(records: np.ndarray, buckets: np.ndarray, settled: bool = False) -> pa.
     offsets = np.append(heads, len(records))
     planes = [binary_array(plane, offsets) for plane in records.take(order).view(np.uint8).reshape(-1, width).T]
     cells = pc.binary_join_element_wise(*planes, pa.scalar(b"", pa.large_binary())).cast(pa.binary())
-    columns = [buckets[heads].astype(np.int64), np.full(len(heads), settled), cells]
-    return pa.record_batch(columns, ["bucket", "settled", "cell"])
+    marks = np.full(len(heads), settled), np.full(len(heads), width, np.int32)
+    return pa.record_batch([buckets[heads].astype(np.int64), *marks, cells], ["bucket", "settled", "width", "cell"])
+
+
+def post(records: np.ndarray, addresses: np.ndarray, buckets: int, settled: bool = False) -> pa.RecordBatch:
+    """The cells that start records on their way to their ``addresses``, of which there are about ``buckets`` in all.
+
+    They must pass through `delivered`, with the same number of buckets, before they are unpacked.
+    """
+    if buckets <= _DIRECT_BUCKETS:
+        return pack(records, addresses, settled)
+    kind = _addressed(records.dtype.itemsize)
+    addressed = records_of(kind, bucket=addresses, record=records.view(kind["record"]))
+    return pack(addressed, bucket_of(mix(addresses), math.isqrt(buckets)), settled)
+
+
+def delivered(posted: DataFrame, buckets: int) -> DataFrame:
+    """What was made by `post` as cells for single buckets.
+
+    A repeated relay task may cut its cells differently, but hands every bucket the same records.
+    """
+    if buckets <= _DIRECT_BUCKETS:
+        return posted
+    # A region need not come together, so it is spread over as many tasks as fall to it.
+    tasks = _tasks(posted, buckets)
+    in_lanes = posted.withColumn("lane", F.spark_partition_id() % (tasks // math.isqrt(buckets) + 1))
+    return in_lanes.repartition(tasks, "bucket", "lane").sortWithinPartitions("bucket").mapInArrow(_repack, CELLS)
 
 
 def unpack(cells: pa.Table, kind: np.dtype, settled: bool = False) -> np.ndarray:
@@ -62,9 +99,14 @@ def unpack(cells: pa.Table, kind: np.dtype, settled: bool = False) -> np.ndarray
     return records.view(kind).ravel()
 
 
-def send(texts: DataFrame, emit: Callable[[pa.RecordBatch], Iterator[pa.RecordBatch]]) -> DataFrame:
-    """The cells that ``emit`` packs for each chunk of ``texts``."""
-    return texts.mapInArrow(lambda batches: (cells for chunk in chunks(batches) for cells in emit(chunk)), CELLS)
+def send(texts: DataFrame, emit: Callable[..., Iterator[pa.RecordBatch]], buckets: int) -> DataFrame:
+    """Deliver what ``emit(chunk, buckets=buckets)`` posts for each chunk of ``texts``."""
+
+    def emit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks(batches):
+            yield from emit(chunk, buckets=buckets)
+
+    return delivered(texts.mapInArrow(emit_all, CELLS), buckets)
 
 
 def by_bucket(
@@ -72,10 +114,10 @@ def by_bucket(
 ) -> DataFrame:
     """The rows that ``resolve`` makes of each bucket's cells. The bucket count must keep buckets small.
 
-    Buckets that are numbered from 0 up to ``buckets`` get a task each, where hashing would give some tasks several.
+    Buckets that are numbered from 0 up to ``buckets`` are dealt to the tasks in turn, which is more even than hashing.
     """
     if buckets:
-        tasks = max(buckets, shuffle_partitions(cells.sparkSession))
+        tasks = _tasks(cells, buckets)
         cells = cells.withColumn("bucket", cells["bucket"].cast("int")).repartitionById(tasks, "bucket")
 
     def resolve_and_release(table: pa.Table) -> pa.Table:
@@ -84,3 +126,22 @@ def by_bucket(
         return rows
 
     return cells.groupBy("bucket").applyInArrow(resolve_and_release, schema)
+
+
+def _tasks(cells: DataFrame, buckets: int) -> int:
+    return max(min(buckets, _MOST_TASKS), shuffle_partitions(cells.sparkSession))
+
+
+def _addressed(width: int) -> np.dtype:
+    return np.dtype([("bucket", _ADDRESS), ("record", f"V{width}")])
+
+
+def _repack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start, end in spans_of_size(pc.binary_length(batch["cell"]).to_numpy(), _RELAY_BYTES):
+            held = pa.Table.from_batches([batch[start:end]])
+            for settled, width in set(zip(held["settled"].to_pylist(), held["width"].to_pylist())):
+                alike = held.filter(pc.equal(held["width"], width))
+                addressed = unpack(alike, _addressed(width - _ADDRESS.itemsize), settled)
+                yield pack(addressed["record"], addressed["bucket"], settled)
+        release_memory()

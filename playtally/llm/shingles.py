@@ -33,11 +33,11 @@ def shared_vectors(corpus: Corpus, words: int, min_share: float) -> DataFrame:
     shared ``shingles``, their ``weights``, and the ``private`` weight of all its other shingles.
     """
     texts, buckets = corpus.texts.select("doc_id", readable_text()), corpus.parts(_BUCKET_TEXT_BYTES)
-    postings = cells.send(texts, partial(_send_postings, width=words, buckets=buckets))
-    answers = cells.by_bucket(postings, _count_texts, cells.CELLS, buckets)
+    postings = cells.send(texts, partial(_send_postings, width=words), buckets)
+    answers = cells.by_bucket(postings, partial(_count_texts, homes=buckets), cells.CELLS, buckets)
     weigh = partial(_weigh, documents=corpus.documents, min_share=min_share)
     schema = "doc_id bigint, shingles array<bigint>, weights array<double>, private double"
-    return cells.by_bucket(answers, weigh, schema)
+    return cells.by_bucket(cells.delivered(answers, buckets), weigh, schema)
 
 
 def _shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -74,21 +74,21 @@ def _send_postings(chunk: pa.RecordBatch, width: int, buckets: int) -> Iterator[
     heads, texts = runs(hashes[places])
     postings["texts"][places[heads]] = texts
     is_sent[places[heads]] = True
-    yield cells.pack(postings.compress(is_sent), cells.bucket_of(hashes[is_sent], buckets))
+    yield cells.post(postings.compress(is_sent), cells.bucket_of(hashes[is_sent], buckets), buckets)
 
     # A record with no texts describes a document: its id stands in for the shingle, and it counts all shingles.
     totals = cells.records_of(_POSTING, shingle=doc_ids, home=doc_ids[0], row=np.arange(len(chunk)), count=lengths)
     waiting = np.concatenate([totals, postings.take(np.delete(places, heads))])
-    yield cells.pack(waiting, cells.bucket_of(mix(doc_ids), buckets)[waiting["row"]], settled=True)
+    yield cells.post(waiting, cells.bucket_of(mix(doc_ids), buckets)[waiting["row"]], buckets, settled=True)
 
 
-def _count_texts(bucket: pa.Table) -> pa.Table:
+def _count_texts(bucket: pa.Table, homes: int) -> pa.Table:
     postings = cells.unpack(bucket, _POSTING)
     places = _repeated(np.ascontiguousarray(postings["shingle"]))
     heads, sizes = runs(postings["shingle"][places])
     postings["texts"][places] = np.repeat(np.add.reduceat(postings["texts"][places], heads), sizes)
     answers, waiting = postings.compress(postings["texts"] > 1), cells.unpack(bucket, _POSTING, settled=True)
-    homeward = [cells.pack(answers, answers["home"]), cells.pack(waiting, waiting["home"], settled=True)]
+    homeward = [cells.post(answers, answers["home"], homes), cells.post(waiting, waiting["home"], homes, settled=True)]
     return pa.Table.from_batches(homeward)
 
 

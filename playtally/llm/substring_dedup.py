@@ -78,7 +78,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
 
     with Workspace(docs.sparkSession) as space:
         buckets = corpus.parts(_BUCKET_TEXT_BYTES)
-        probes = cells.send(corpus.texts, partial(_probe, block=block, buckets=buckets))
+        probes = cells.send(corpus.texts, partial(_probe, block=block), buckets)
         hits = space.table(cells.by_bucket(probes, partial(_match_blocks, block=block), _HITS, buckets), "hits")
         hits = hits.where(~on_itself).union(_hits_in_crowds(corpus, hits.where(on_itself), window, margin, space))
 
@@ -111,7 +111,7 @@ def _hits(later: np.ndarray, earlier: np.ndarray, length: np.ndarray | int) -> n
 
 
 def _settle(hits: np.ndarray, buckets: int) -> pa.RecordBatch:
-    return cells.pack(hits, cells.bucket_of(mix(hits["doc_id"]), buckets), settled=True)
+    return cells.post(hits, cells.bucket_of(mix(hits["doc_id"]), buckets), buckets, settled=True)
 
 
 def _probe(chunk: pa.RecordBatch, block: int, buckets: int) -> Iterator[pa.RecordBatch]:
@@ -125,7 +125,7 @@ def _probe(chunk: pa.RecordBatch, block: int, buckets: int) -> Iterator[pa.Recor
     crowded = np.unique(in_order[_FEW:][in_order[_FEW:] == in_order[:-_FEW]])
     in_crowd = pc.is_in(keys, value_set=pa.array(crowded)).to_numpy(zero_copy_only=False)
     sent = np.concatenate([probes.compress(~in_crowd), cells.records_of(_PROBE, key=crowded, at=_CROWDED)])
-    yield cells.pack(sent, cells.bucket_of(np.concatenate([keys[~in_crowd], crowded]), buckets))
+    yield cells.post(sent, cells.bucket_of(np.concatenate([keys[~in_crowd], crowded]), buckets), buckets)
     yield _settle(_hits(probes[in_crowd], probes[in_crowd], block), buckets)
 
 
@@ -156,7 +156,7 @@ def _hits_in_crowds(corpus: Corpus, crowded: DataFrame, window: int, margin: int
     stretches = space.table(stretches.groupBy("doc_id").agg(F.collect_list("stretch").alias("stretches")), "stretches")
     buckets = (stretches.agg(F.sum(F.size("stretches"))).first()[0] or 0) * window // _BUCKET_WINDOWS + 1
     texts = space.table(with_notes(corpus.texts, stretches, "inner"), "crowded")
-    windows = cells.send(texts, partial(_index_windows, window=window, margin=margin, buckets=buckets))
+    windows = cells.send(texts, partial(_index_windows, window=window, margin=margin), buckets)
     return cells.by_bucket(windows, partial(_match_windows, window=window), _HITS)
 
 
@@ -181,7 +181,7 @@ def _index_windows(chunk: pa.RecordBatch, window: int, margin: int, buckets: int
     numbers = ranges(starts, ends - starts)
     keys = window_hashes(words.hashes(), window)[numbers]
     firsts, hits = _link_equals(cells.records_of(_WINDOW, key=keys, **_positions(words, chunk, numbers)), window)
-    yield cells.pack(firsts, cells.bucket_of(firsts["key"], buckets))
+    yield cells.post(firsts, cells.bucket_of(firsts["key"], buckets), buckets)
     yield _settle(hits, buckets)
 
 

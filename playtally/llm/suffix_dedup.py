@@ -87,7 +87,7 @@ def remove_repeated_bytes(docs: DataFrame, min_length: int = 200, crowd_bytes: i
 def _repeated_spans(corpus: Corpus, length: int, reach: int, crowd_bytes: int, space: Workspace) -> DataFrame:
     """``doc_id`` and ``spans`` that cover its repeated windows. A window has ``reach`` places for its anchor."""
     buckets = corpus.parts(_BUCKET_SEGMENTS * (reach + 1) // 2)
-    anchors = cells.send(corpus.texts, partial(_send_anchors, length=length, reach=reach, buckets=buckets))
+    anchors = cells.send(corpus.texts, partial(_send_anchors, length=length, reach=reach), buckets)
     shared = cells.by_bucket(anchors, _shared_anchors, "anchor bigint, doc_id bigint, start int, length int")
     places = F.collect_list(F.struct("anchor", "start", "length")).alias("shared")
     shared = shared.repartition("doc_id").groupBy("doc_id").agg(places)
@@ -172,8 +172,8 @@ def _send_anchors(chunk: pa.RecordBatch, length: int, reach: int, buckets: int)
     settled = segments[is_repeated[which[heads]]]
     reports = cells.records_of(_ANCHOR, anchor=distinct[is_repeated], twice=True)
     sent = np.concatenate([segments[~is_repeated[which[heads]]], reports])
-    yield cells.pack(sent, cells.bucket_of(sent["anchor"].astype(np.uint64), buckets))
-    yield cells.pack(settled, cells.bucket_of(mix(settled["doc_id"]), buckets), settled=True)
+    yield cells.post(sent, cells.bucket_of(sent["anchor"].astype(np.uint64), buckets), buckets)
+    yield cells.post(settled, cells.bucket_of(mix(settled["doc_id"]), buckets), buckets, settled=True)
 
 
 def _shared_anchors(bucket: pa.Table) -> pa.Table:
