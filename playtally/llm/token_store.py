@@ -43,6 +43,8 @@ _MANIFEST = "manifest.json"
 _SPARK_HASH_SEED = 42
 _TOKENS_AT_ONCE = 2 << 20
 _SMALLEST_SHARD_BYTES = 1 << 20
+# Spark's names for file systems that PyArrow knows under another.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
 @dataclass(frozen=True)
@@ -223,7 +225,8 @@ def _resolve(folder: str) -> tuple[FileSystem, str]:
     address = urlparse(folder)
     if address.scheme in ("", "file"):
         return LocalFileSystem(), os.path.abspath(address.path if address.scheme else folder)
-    return FileSystem.from_uri(folder)
+    scheme, _, location = folder.partition(":")
+    return FileSystem.from_uri(f"{_ARROW_SCHEMES.get(scheme, scheme)}:{location}")
 
 
 def _reading(folder: str, name: str) -> pa.NativeFile:

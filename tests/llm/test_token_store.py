@@ -1,12 +1,14 @@
 """The minimal perfect hash function and the binary token store."""
 
 import zlib
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
+from pyarrow.fs import LocalFileSystem
 from tokenizers import Tokenizer
 
-from playtally.llm import queries
+from playtally.llm import queries, token_store
 from playtally.llm.arrays import mix
 from playtally.llm.perfect_hash import bucket_of, find_pilots, slot_of
 from playtally.llm.token_store import TokenStore, write_token_store
@@ -63,6 +65,15 @@ def test_an_empty_table_gives_an_empty_store_that_is_not_overwritten(spark, tmp_
         write_token_store(frame(spark, [(1, "a")]), str(tmp_path), path)
 
 
+@pytest.mark.parametrize("in_spark, in_arrow", [("s3a", "s3"), ("s3", "s3"), ("hdfs", "hdfs")])
+def test_a_store_opens_under_the_address_that_spark_uses(tmp_path, monkeypatch, in_spark, in_arrow):
+    # A made-up address, behind which stands a local folder.
+    mounts = {f"{in_arrow}://lake/store": (LocalFileSystem(), str(tmp_path))}
+    monkeypatch.setattr(token_store, "FileSystem", SimpleNamespace(from_uri=mounts.get))
+    (tmp_path / "manifest.json").write_text('{"id_type": "<u2", "end_id": 2, "shard_tokens": [0], "part_keys": [0]}')
+    assert TokenStore.open(f"{in_spark}://lake/store").end_id == 2
+
+
 def test_the_query_reads_back_what_the_library_gives(spark, data_dir, path):
     expected = [(*place, zlib.crc32(ids)) for *place, ids in laid_out(stored_texts(data_dir), path, [2])]
     assert_same_rows(queries.stored_tokens(spark, data_dir), expected)
