@@ -11,7 +11,7 @@ from playtally.llm.queries import WORD_TOKENIZER
 from playtally.llm.tokenizing import tokenizer_file
 from playtally.sources.scratch import materialize
 from tests.compare import assert_same_rows, rows_of
-from tests.llm.samples import frame, with_clashing_columns
+from tests.llm.samples import frame, prose, with_clashing_columns
 
 ORIGINAL, RESPACED, EDITED, DIGITS, MISSING = range(1_000_000, 1_000_005)
 
@@ -64,6 +64,24 @@ def test_every_mixed_row_is_encoded(tables):
     assert_same_rows(tables["bpe"].select("doc_id", "ids"), expected)
 
 
+@pytest.mark.parametrize(
+    "name, expected",
+    [
+        ("language_id", [1, 1, 4, 5, None]),
+        ("exact_dedup", [1, 2, 4]),
+        ("near_dedup", [1, 2, 4]),
+        ("source_mix", [1, 1, 4, 4, 5]),
+        ("bpe", [1, 1, 2, 3, 4, 5, None]),
+    ],
+)
+def test_each_stage_takes_odd_rows_that_no_earlier_stage_has_cleaned(spark, data_dir, name, expected):
+    long = (1, prose("long", 30_000), "en", "a")
+    rows = [long, long, (2, None), (3, "", "en", "a"), (4, "the same words"), (5, "the same words", "en", "a")]
+    docs = frame(spark, [*rows, (None, "no id", "en", "a")]).withColumn("n_chars", F.lit(None).cast("bigint"))
+    result = dict(corpus_pipeline.STAGES)[name](spark, with_clashing_columns(docs), data_dir)
+    assert_same_rows(materialize(result, name).select("doc_id"), [(doc_id,) for doc_id in expected])
+
+
 def test_an_empty_table_runs_through(spark, data_dir, tmp_path):
     documents(spark, data_dir).limit(0).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
