@@ -4,6 +4,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# A job or micro-batch generates more classes than the 100 that Spark keeps, and would compile them again each time.
+# A process has one session, so the compiler need not look for classes through a loader of that session's own.
+_REUSE_GENERATED_CODE = {"spark.sql.codegen.cache.maxEntries": "5000", "spark.sql.artifact.isolation.enabled": "false"}
+
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session in UTC. Without ``master``, the cluster's own settings decide where it runs."""
@@ -12,6 +16,6 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config(map=dict(settings or {}))
+        .config(map=_REUSE_GENERATED_CODE | dict(settings or {}))
     )
     return (builder.master(master) if master else builder).getOrCreate()
