@@ -6,7 +6,7 @@
 4. Slots are joined with blocks on that index.
 
 Only ids and counts are shuffled until `mixed_blocks` or `mixed_documents` fetches the texts. No step puts the
-documents or blocks of one source in one task. Windows without a partition see one row per source.
+documents, blocks or shard counts of one source in one task. Windows without a partition see one row per source.
 """
 
 from collections.abc import Sequence
@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playtally.llm.corpus import one_row_per_id, replayable
-from playtally.llm.words import count_words, split_words
+from playtally.llm.words import count_words, single_spaced
 from playtally.operators.joins import left_join
 from playtally.operators.ordering import ascending
 from playtally.operators.ranking import running_total
@@ -24,7 +24,7 @@ from playtally.sources.scratch import materialize
 from playtally.sources.sizing import shuffle_partitions
 
 _SWAP_STEPS = 32
-_TICKET_CELLS = 4_096
+_MIN_TICKET_CELLS = 4_096
 
 
 @dataclass(frozen=True)
@@ -50,6 +50,7 @@ class Mix:
     docs: DataFrame
     sizes: DataFrame
     spans: DataFrame
+    block_words: int
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float] = (3, 1, 2)) -> DataFrame:
@@ -84,6 +85,7 @@ def mix_sources(docs: DataFrame, weights: DataFrame, options: MixOptions = MixOp
         docs,
         placed.select("doc_id", "source", "size", "source_size", "target"),
         spans.select("shard", "slot", "source", "epoch", "offset", "doc_id", "first_word", "words"),
+        options.block_words,
     )
 
 
@@ -98,10 +100,10 @@ def mixed_blocks(mix: Mix) -> DataFrame:
 
     Blocks are full but for the last of each source's epochs.
     """
-    rows = _with_spans(mix, ["doc_id"]).select("spans", _words_by_span().alias("tokens"))
-    placed = rows.select(F.inline(F.arrays_zip("spans", "tokens"))).select("spans.*", "tokens")
-    in_order = F.array_sort(F.collect_list(F.struct("offset", "tokens")))
-    return placed.groupBy("shard", "slot", "source").agg(F.flatten(in_order["tokens"]).alias("tokens"))
+    rows = _with_spans(mix, ["doc_id"]).select("spans", _span_texts(mix.block_words).alias("text"))
+    placed = rows.select(F.inline(F.arrays_zip("spans", "text"))).select("spans.*", "text")
+    in_order = F.array_sort(F.collect_list(F.struct("offset", "text")))["text"]
+    return placed.groupBy("shard", "slot", "source").agg(F.split(F.array_join(in_order, " "), " ").alias("tokens"))
 
 
 def mixed_documents(mix: Mix) -> DataFrame:
@@ -111,7 +113,7 @@ def mixed_documents(mix: Mix) -> DataFrame:
     """
     rows = _with_spans(mix, ["doc_id", "epoch"])
     partly = F.aggregate("spans.words", F.lit(0).cast("bigint"), lambda total, words: total + words) < F.col("size")
-    taken = F.when(partly, F.array_join(F.flatten(_words_by_span()), " "))
+    taken = F.when(partly, F.array_join(_span_texts(mix.block_words), " "))
     return rows.select(F.col("row").withField("text", F.coalesce(taken, "row.text")).alias("row")).select("row.*")
 
 
@@ -194,8 +196,10 @@ def _shard_counts(sources: DataFrame, options: MixOptions) -> DataFrame:
     """
     spark, per_shard = sources.sparkSession, options.shard_blocks
     sources = sources.where("draws > 0")
-    tickets = sources.agg(F.sum("draws")).first()[0] or 0
-    cell_width, first, ticket = tickets // _TICKET_CELLS + 1, F.col("first_ticket"), F.col("ticket")
+    tickets, n_sources = sources.agg(F.coalesce(F.sum("draws"), F.lit(0)), F.count("*")).first()
+    # With a cell per source or more, a ticket is tried against only a few holders on average.
+    cell_width = tickets // max(n_sources, _MIN_TICKET_CELLS) + 1
+    first, ticket = F.col("first_ticket"), F.col("ticket")
     last = first + F.col("draws") - 1
     holders = sources.withColumn("cell", F.explode(F.sequence(_div(first, cell_width), _div(last, cell_width))))
 
@@ -205,12 +209,16 @@ def _shard_counts(sources: DataFrame, options: MixOptions) -> DataFrame:
         F.pmod(F.xxhash64(F.lit(options.seed), "id"), F.lit(max(tickets, 1))).alias("ticket"),
     )
     drawn = drawn.withColumn("cell", _div(ticket, cell_width)).join(holders, "cell").where(ticket.between(first, last))
-    counts = materialize(drawn.groupBy("key", "draws", "shard").count(), "draws")
+    counts = drawn.groupBy("key", "draws", "shard").count()
+    counts = running_total(counts, ascending("key", "shard"), "count", "position", "running", "overall")
+    totals = counts.groupBy("key").agg(F.sum("count").alias("won"), F.count("*").alias("shards"))
 
-    granted = counts.withColumn("before", _before("count", Window.partitionBy("key").orderBy("shard")))
+    starts = totals.select("key", "shards", _before("won", Window.orderBy("key")).alias("start"))
+    granted = left_join(counts, starts, ["key"], rows_per_key="shards")
+    granted = granted.withColumn("before", F.col("running") - F.col("count") - F.col("start"))
     granted = granted.withColumn("count", F.least("count", F.col("draws") - F.col("before")))
 
-    owed = sources.join(counts.groupBy("key").agg(F.sum("count").alias("before")), "key", "left").fillna(0, "before")
+    owed = sources.join(totals.select("key", F.col("won").alias("before")), "key", "left").fillna(0, "before")
     owed = owed.withColumn("count", F.col("draws") - F.col("before")).where("count > 0")
     owed = owed.withColumn("place", _before("count", Window.orderBy("key")))
     owed = owed.withColumn("turn", F.explode(F.sequence(F.lit(0), F.col("count") - 1)))
@@ -254,10 +262,20 @@ def _with_spans(mix: Mix, keys: list[str]) -> DataFrame:
     return mix.docs.select("doc_id", F.struct("*").alias("row")).join(spans.hint("merge"), "doc_id")
 
 
-def _words_by_span() -> Column:
-    """The words of each of the ``spans``. Passing the text's words as a lambda's argument splits it only once."""
+def _span_texts(length: int) -> Column:
+    """The words of each of the ``spans``, joined by spaces.
 
-    def cut(words: Column) -> Column:
-        return F.transform("spans", lambda span: F.slice(words, span["first_word"] + 1, span["words"]))
+    The text is cut into blocks and never into words, a list of which would take many times its memory. A dot stands
+    in for each word that its first block takes from earlier documents.
+    """
+    first = F.col("spans")[0]
+    lead = F.pmod(first["offset"] - first["first_word"], F.lit(length)).cast("int")
+    aligned = F.concat(F.repeat(F.lit(". "), lead), F.ltrim(single_spaced(F.col("row.text"))))
+    in_blocks = F.regexp_extract_all(aligned, F.lit(f"(?:[^ ]+ ?){{1,{length}}}+"), 0)
+
+    def text_of(span: Column, blocks: Column) -> Column:
+        own = F.substr(blocks[_div(span["first_word"] + lead, length)], (2 * span["offset"] + 1).cast("int"))
+        return F.call_function("substring_index", own, F.lit(" "), span["words"].cast("int"))
 
-    return F.transform(F.array(split_words(F.col("row.text"))), cut)[0]
+    # As a lambda's argument, the blocks are cut only once.
+    return F.transform(F.array(in_blocks), lambda blocks: F.transform("spans", lambda span: text_of(span, blocks)))[0]

@@ -7,19 +7,16 @@ from pyspark.sql import functions as F
 
 from playtally.llm.arrays import ODD, binary_array, bytes_of, eight_bytes, mix, offsets_of, ranges
 
-_WORD = r"[^\x20\x09-\x0D]+"
+_UP_TO_WORD_END = r"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+"
 # Every run of white space but a lone space, which is right as it is.
 _UNTIDY_SPACE = r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]"
 
 
-def split_words(text: Column) -> Column:
-    """The words of a text; null has none."""
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(_WORD), 0)
-
-
 def count_words(text: Column) -> Column:
     """The number of words as a bigint; 0 for null."""
-    return F.size(split_words(text)).cast("bigint")
+    # A byte per word takes far less memory than a list of them. One more word at the end swallows trailing space.
+    marks = F.regexp_replace(F.concat(F.coalesce(text, F.lit("")), F.lit(" .")), _UP_TO_WORD_END, ".")
+    return (F.octet_length(marks) - 1).cast("bigint")
 
 
 def single_spaced(text: Column) -> Column:

@@ -1,5 +1,6 @@
 """Mixing sources to target weights."""
 
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -95,6 +96,16 @@ def test_blocks_and_documents_hold_exactly_the_taken_words(mix):
     assert all(text == originals[n] for n, text in docs if text.split() == originals[n].split())
 
 
+@pytest.mark.parametrize("block_words", [3, 20_000])
+def test_only_ascii_white_space_separates_tokens(spark, block_words):
+    texts = ["\t . a\r\n. ", " \x0b", "no\xa0break \x00 \x1f\u3000 😀\x0c日本", None, "..", " w  " * 25_000, "end\n"]
+    docs = frame(spark, list(enumerate(texts)))
+    mix = mix_sources(docs, cyclic_weights(docs), MixOptions(volume=1, block_words=block_words))
+    words = [word.decode() for text in texts for word in (text or "").encode().split()]
+    blocks = [words[start : start + block_words] for start in range(0, len(words), block_words)]
+    assert sorted(block.tokens for block in mixed_blocks(mix).collect()) == sorted(blocks)
+
+
 def test_a_shards_counts_vary_like_multinomial_draws(mix):
     slots = mix.spans.select("shard", "slot", "source").distinct().toPandas()
     assert slots["slot"].max() == 63
@@ -111,6 +122,11 @@ def test_the_mix_ignores_partitioning_and_runs_no_python(spark, mix, as_if_large
     assert not any(step in plan for step in ("Python", "Arrow", "Cartesian", "NestedLoop"))
 
 
+def test_no_window_gathers_a_source(mix):
+    plan = mix.spans._jdf.queryExecution().optimizedPlan().toString()
+    assert set(re.findall(r"windowspecdefinition\((\w+)#\d+L?,", plan)) == {"_slice", "shard"}
+
+
 def test_a_source_without_weight_gives_nothing(spark):
     docs = frame(spark, [(1, "a b c", "en", "wanted"), (2, "d e f g h", "en", "unlisted"), (3, "i", "en", "zero")])
     weights = spark.sql("VALUES ('wanted', 0.5), ('zero', 0.0), ('absent', 9.0)").toDF("source", "weight")
