@@ -26,6 +26,7 @@ _FEATURES = 1 << _FEATURE_BITS
 _ODD = np.uint32(0x9E3779B1)
 _NO_GRAM = np.uint32(0xFFFFFFFF)
 _CHUNK_BYTES = 128 << 10
+_PIECE_CHARACTERS = 128 << 10
 _EXCERPT_WORDS = 6
 _CALIBRATION_EVERY = 5
 
@@ -169,6 +170,24 @@ def _inverse_document_frequencies(labelled: DataFrame) -> np.ndarray:
 def _gram_counts(texts: pa.Array) -> SparseRows:
     """How often each hashed n-gram occurs in each text, in lower case and with a space at both ends."""
     padded = [f" {text} " for text in pc.utf8_lower(texts).to_pylist()]
+    # A text that is too long for a chunk arrives alone.
+    is_long = len(padded) == 1 and len(padded[0]) > _PIECE_CHARACTERS
+    return _count_in_pieces(padded[0]) if is_long else _count_at_once(padded)
+
+
+def _count_in_pieces(text: str) -> SparseRows:
+    counts = np.zeros(_FEATURES, np.int64)
+    for start in range(0, len(text), _PIECE_CHARACTERS):
+        # A piece reaches into the next to complete its last n-grams. Those wholly in the overlap are taken off again.
+        piece = text[start : start + _PIECE_CHARACTERS + _LONGEST_GRAM - 1]
+        features, found, offsets = _count_at_once([piece, piece[_PIECE_CHARACTERS:]])
+        found[offsets[1] :] *= -1
+        np.add.at(counts, features, found)
+    features = np.flatnonzero(counts)
+    return SparseRows(features.astype(np.uint32), counts[features], np.array([0, len(features)]))
+
+
+def _count_at_once(padded: list[str]) -> SparseRows:
     lengths = np.fromiter(map(len, padded), np.int64, len(padded))
     points = np.frombuffer(("".join(padded) + " " * _LONGEST_GRAM).encode("utf-32-le"), "<u4")
     row_bits = np.arange(len(padded) + 1, dtype=np.uint32) << _FEATURE_BITS

@@ -1,5 +1,6 @@
 """The FTRL learner, temperature scaling and language identification."""
 
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -47,6 +48,26 @@ def test_gram_counts_equal_counting_by_hand():
         assert sorted(counts[start:end]) == sorted(grams.values())
 
 
+@pytest.mark.parametrize("piece", [1, 2, 3, 7])
+def test_a_text_counts_the_same_in_pieces(monkeypatch, piece):
+    texts = [pa.array(["Abab 日本日本😀 abc ABC"[:length]]) for length in range(19)]
+    at_once = [language_id._gram_counts(text) for text in texts]
+    monkeypatch.setattr(language_id, "_PIECE_CHARACTERS", piece)
+    for text, expected in zip(texts, at_once):
+        assert all(map(np.array_equal, language_id._gram_counts(text), expected))
+
+
+def test_counting_a_long_text_takes_only_a_few_copies_of_it():
+    texts = pa.array(["some words of a long text " * 400_000])
+    tracemalloc.start()
+    try:
+        language_id._gram_counts(texts)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 4 * texts.nbytes
+
+
 def test_the_query_is_accurate_on_held_out_documents(spark, larger_data_dir):
     truth = documents(spark, larger_data_dir).select("doc_id", "lang")
     rows = queries.predicted_languages(spark, larger_data_dir).join(truth, "doc_id").collect()
