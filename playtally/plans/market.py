@@ -14,7 +14,9 @@ from playtally.operators.ranking import running_total
 from playtally.operators.reshaping import at_every_level, by_dimension
 from playtally.operators.totals import attach_totals, sum_by, total_by
 from playtally.schema import LABELS, MEASURES, REGIONS
+from playtally.sources.sizing import partitions_for
 
+_CUBE_ENTRIES_PER_TASK = 500_000
 _SHARES = {
     "name": "title_share",
     "publisher": "publisher_share",
@@ -68,7 +70,9 @@ def sales_cube(sales: DataFrame, dimensions: Sequence[str] = ("year", "platform"
     """
     cells = sales.groupBy(*dimensions).agg(F.count("*").alias("rows"), F.sum("global_sales").alias("sales"))
     # Once a title's few distinct cells sit in one partition, no level needs a shuffle to count it once.
-    titles = sales.select("name", *dimensions).distinct().repartition("name")
+    # Spark would size the partitions for the cells, but a task holds each of them once per level.
+    partitions = partitions_for(sales.sparkSession, sales.count() * 2 ** len(dimensions), _CUBE_ENTRIES_PER_TASK)
+    titles = sales.select("name", *dimensions).distinct().repartition(partitions, "name")
     grand_total = sales.sparkSession.range(1).selectExpr(f"{2 ** len(dimensions) - 1} AS level", "0 AS rows")
     return (
         at_every_level(titles, dimensions)

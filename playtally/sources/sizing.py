@@ -11,6 +11,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def partitions_for(spark: SparkSession, rows: int, rows_per_task: int) -> int:
+    """Enough tasks for all cores to have work and for none to get much more than ``rows_per_task`` of the rows."""
+    return max(spark.sparkContext.defaultParallelism, -(-rows // rows_per_task))
+
+
 def estimated_bytes(rows: DataFrame) -> int:
     """Spark's size estimate for ``rows``, which runs no job."""
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()

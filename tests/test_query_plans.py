@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from playtally.plans import market as market_plans
 from playtally.plans import reports as report_plans
 from playtally.queries import curation, market, quality, reports
 from playtally.queries.inputs import repaired_sales
@@ -99,3 +100,10 @@ def test_groups_are_cut_down_before_the_shuffle(spark, data_dir, plan_of, query)
 )
 def test_whole_tables_pass_through_no_single_task_cross_join_or_python(spark, data_dir, plan_of, query):
     assert not re.search("SinglePartition|Cartesian|NestedLoop|EvalPython|InPandas", plan_of(query(spark, data_dir)))
+
+
+@pytest.mark.parametrize("titles", [300, 900])
+def test_the_cube_counts_more_titles_in_more_tasks(spark, plan_of, tmp_path, monkeypatch, titles):
+    monkeypatch.setattr(market_plans, "_CUBE_ENTRIES_PER_TASK", 8)
+    folder = write_dataset(tmp_path, [sale(f"Title {number}") for number in range(titles)])
+    assert re.search(rf"hashpartitioning\(name#\d+, {titles}\)", plan_of(market.sales_cube(spark, folder)))
