@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from playtally.operators.components import connected_components
+from playtally.operators.components import connected_components, smallest_linked
 from playtally.operators.joins import left_join
 from playtally.sources.scratch import materialize
 
@@ -47,18 +47,6 @@ def by_tile(tiles: DataFrame, compare: Callable[[pa.Table], pa.Table], schema: s
     return tiles.groupBy("group", "tile").applyInArrow(lambda table: compare(table), schema)
 
 
-def smallest_linked(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """For each of the nodes 0 to ``count - 1``, the smallest node that links connect it with."""
-    roots = np.arange(count)
-    while len(left):
-        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
-        while (roots != (higher := roots[roots])).any():
-            roots = higher
-        apart = roots[left] != roots[right]
-        left, right = roots[left[apart]], roots[right[apart]]
-    return roots
-
-
 def classes_of(links: DataFrame) -> DataFrame:
     """``node`` and ``root``, the smallest id of its class, for every linked id that is not a root.
 

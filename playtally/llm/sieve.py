@@ -4,10 +4,11 @@ The partners' keys are hashed into a bitmap of a fixed 8 MB, which is broadcast.
 partner and stays where it is. The others go through an ordinary join, so the bitmap never decides a result.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-_PAGE_BITS = 32_768
+from playtally.operators import sieve
+
 _PAGES = 2_048
 
 
@@ -16,16 +17,7 @@ def sift(rows: DataFrame, wanted: DataFrame, key: str) -> tuple[DataFrame, DataF
 
     ``wanted`` should be a stored table. If it has more rows than the bitmap has bits, all rows may match.
     """
-    if wanted.count() > _PAGES * _PAGE_BITS:
-        return rows, rows.limit(0)
-    marks = wanted.select(_page(F.col(key)).alias("page"), _bit(F.col(key)).alias("bit")).distinct()
-    bitmap = marks.repartition("page").groupBy("page").agg(F.bitmap_construct_agg("bit").alias("bits"))
-
-    wrapped = rows.select(F.struct("*").alias("row"), _page(rows[key]).alias("page"), _bit(rows[key]).alias("bit"))
-    byte = F.conv(F.hex(F.col("bits").substr(F.shiftright("bit", 3) + 1, F.lit(1))), 16, 10).cast("int")
-    is_set = F.getbit(byte, F.col("bit") % 8).eqNullSafe(1)
-    tested = wrapped.join(F.broadcast(bitmap), "page", "left")
-    return tested.where(is_set).select("row.*"), tested.where(~is_set).select("row.*")
+    return sieve.sift(rows, wanted, key, pages=_PAGES)
 
 
 def with_notes(docs: DataFrame, notes: DataFrame, how: str = "left") -> DataFrame:
@@ -41,11 +33,3 @@ def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     suspects, others = sift(docs, unwanted, "doc_id")
     wrapped = suspects.select("doc_id", F.struct("*").alias("row"))
     return wrapped.join(unwanted.select("doc_id"), "doc_id", "left_anti").select("row.*").union(others)
-
-
-def _page(key: Column) -> Column:
-    return F.pmod(F.shiftright(F.xxhash64(key.cast("string")), 32), F.lit(_PAGES))
-
-
-def _bit(key: Column) -> Column:
-    return F.pmod(F.xxhash64(key.cast("string")), F.lit(_PAGE_BITS)).cast("int")

@@ -4,14 +4,28 @@ The method is that of Kiveris et al., "Connected Components in MapReduce and Bey
 edges, and the number of steps grows with the logarithm of a chain's length.
 """
 
+import sys
+from collections.abc import Iterator
 from itertools import cycle
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from playtally.operators.joins import attach_aggregates
+from playtally.operators.joins import attach_aggregates, left_join
 from playtally.sources.scratch import materialize
 
+# Tasks carry this module's code with them, so executors need no copy of it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_LINKS_PER_TASK = 1_000_000
+_BYTES_AT_ONCE = 64 << 20
+# A pass that leaves a greater share of the links is not worth repeating.
+_MAX_SHARE_LEFT = 0.9
+
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     """``node`` and ``root``, the smallest node of its component, for every linked node that is not a root."""
@@ -23,6 +37,68 @@ def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
         edges = step(edges)
 
 
+def contracted_components(links: DataFrame, left: str, right: str) -> DataFrame:
+    """`connected_components` for links that may form long chains, each step of which would shuffle them all.
+
+    Every task first merges what its own range of the links connects. Only the links between those pieces go on.
+    """
+    edges = _stored_edges(links, left, right)
+    return _contract(edges, edges.count())
+
+
+def smallest_linked(count: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """For each of the nodes 0 to ``count - 1``, the smallest node that links connect it with."""
+    roots = np.arange(count)
+    while len(left):
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while (roots != (higher := roots[roots])).any():
+            roots = higher
+        apart = roots[left] != roots[right]
+        left, right = roots[left[apart]], roots[right[apart]]
+    return roots
+
+
+def _stored_edges(links: DataFrame, left: str, right: str) -> DataFrame:
+    edges = links.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("root"))
+    return materialize(edges.where("node != root").distinct(), "edges")
+
+
+def _contract(edges: DataFrame, count: int) -> DataFrame:
+    ranges = edges.repartitionByRange(count // _LINKS_PER_TASK + 1, "root", "node")
+    pieces = materialize(ranges.mapInArrow(_merge_locally, edges.schema), "pieces")
+    nodes = pieces.groupBy("node").agg(F.min("root").alias("root"), (F.min("root") < F.max("root")).alias("shared"))
+    nodes = materialize(nodes, "nodes")
+    shared = nodes.where("shared").select("node", F.col("root").alias("lowest"))
+    if shared.isEmpty():
+        return nodes.where("node != root").drop("shared")
+
+    bridges = _stored_edges(pieces.join(shared, "node"), "root", "lowest")
+    remaining = bridges.count()
+    shrinks = remaining <= _MAX_SHARE_LEFT * count
+    upper = _contract(bridges, remaining) if shrinks else connected_components(bridges, "node", "root")
+    placed = left_join(nodes.drop("shared"), upper.toDF("root", "top"), ["root"], stored=True)
+    return materialize(placed.select("node", F.coalesce("top", "root").alias("root")).where("node != root"), "roots")
+
+
+def _merge_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held, size = [], 0
+    for batch in batches:
+        held.append(batch)
+        if (size := size + batch.nbytes) >= _BYTES_AT_ONCE:
+            yield _stars(held)
+            held, size = [], 0
+    if held:
+        yield _stars(held)
+
+
+def _stars(edges: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """Every node of the edges, with the smallest node that they connect it with."""
+    ends = pa.concat_arrays([batch[end] for end in ("node", "root") for batch in edges])
+    nodes = ends.unique().sort()
+    numbers = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
+    return pa.record_batch({"node": nodes, "root": nodes.take(smallest_linked(len(nodes), *numbers))})
+
+
 def _both_ways(edges: DataFrame) -> DataFrame:
     return edges.selectExpr("stack(2, node, root, root, node) AS (node, neighbour)")
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playtally.functions.predicates import all_of, present
+from playtally.operators.sieve import sift
 from playtally.sources.scratch import materialize
 from playtally.sources.sizing import collect_if_small, fits_broadcast
 
@@ -49,6 +50,14 @@ def left_join(
     return rows.join(lookup, keys, "left").select(*rows.columns, *added)
 
 
+def sparse_left_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """`left_join` with a stored ``lookup`` that few rows match. The rows are read twice, and most skip the shuffle."""
+    if fits_broadcast(lookup):
+        return left_join(rows, lookup, keys, stored=True)
+    likely, others = sift(rows, lookup, *keys, reused=True)
+    return left_join(likely, lookup, keys, stored=True).unionByName(others, allowMissingColumns=True)
+
+
 def anti_join(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key does not occur in ``unwanted``. Rows with a null key stay."""
     marks = unwanted.select(*keys).distinct().withColumn("_unwanted", F.lit(True))

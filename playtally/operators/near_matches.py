@@ -6,12 +6,25 @@ insertion if one is a remainder of the other. A remainder can be reached in only
 letter of the alphabet, so no group that meets on one is ever large.
 """
 
+import sys
+from collections.abc import Iterator
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from playtally.sources.sizing import shuffle_partitions
+from playtally.sources.sizing import partitions_for
 
-_BLOCK = 64
+# Tasks carry this module's code with them, so executors need no copy of it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+_REMAINDER = np.dtype([("hash", "<u8"), ("id", "<i8"), ("position", "<i4")])
+_REMAINDERS_PER_BUCKET = 1_500_000
+_CHARACTERS_AT_ONCE = 500_000
 
 
 def one_edit_links(texts: DataFrame, column: str) -> DataFrame:
@@ -20,14 +33,16 @@ def one_edit_links(texts: DataFrame, column: str) -> DataFrame:
     An edit inserts, deletes or replaces one code point and never touches an ASCII digit. Texts that meet in a
     remainder are all linked to one of them, so the links grow with the texts and not with their pairs.
     """
-    # A fixed number of partitions, because Spark would size them for the texts and not for their remainders.
-    partitions = shuffle_partitions(texts.sparkSession)
-    texts = texts.select(F.col(column).alias("text"), F.xxhash64(column).alias("id")).repartition(partitions, "id")
+    texts = texts.select(F.col(column).alias("text"), F.xxhash64(column).alias("id")).dropna()
     text, position, meeting = F.col("text"), F.col("position"), Window.partitionBy("remainder")
+    remainders = texts.agg(F.sum(F.length(text) + 1)).first()[0] or 0
+    buckets = partitions_for(texts.sparkSession, remainders, _REMAINDERS_PER_BUCKET)
 
-    # Hashes keep the big shuffle narrow. A collision only lets a false candidate through to the exact step.
-    met = _hashed_remainders(texts).withColumn("met", F.min("id").over(meeting) != F.max("id").over(meeting))
-    candidates = met.where("met").select("id", "position").join(texts, "id")
+    # Hashes, many to a row, keep the big shuffle cheap. A collision only lets a false candidate through to the
+    # exact step.
+    hashed = texts.mapInArrow(partial(_send_remainders, buckets=buckets), "bucket int, remainders binary")
+    met = hashed.repartition(buckets, "bucket").groupBy("bucket").applyInArrow(_meet, "id bigint, position int")
+    candidates = met.join(texts, "id")
 
     exact = candidates.withColumn("remainder", _remainder(text, position))
     shorter = F.min(F.when(position == 0, text)).over(meeting)
@@ -35,37 +50,64 @@ def one_edit_links(texts: DataFrame, column: str) -> DataFrame:
     return exact.select("text", F.coalesce(shorter, same_length).alias("partner")).where(text != F.col("partner"))
 
 
-def _hashed_remainders(texts: DataFrame) -> DataFrame:
-    """``id``, ``position`` and a hash of the ``remainder``, for position 0 and all that hold no digit.
+def _send_remainders(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        portions = np.cumsum(pc.binary_length(batch["text"]).to_numpy()) // _CHARACTERS_AT_ONCE
+        for start, size in zip(*_runs(portions)):
+            remainders = _hashed_remainders(batch.slice(start, size))
+            targets = (remainders["hash"] % np.uint64(buckets)).astype(np.int32)
+            order = np.argsort(targets)
+            heads, _ = _runs(targets[order])
+            parts = [part.tobytes() for part in np.split(remainders.take(order), heads[1:])]
+            yield pa.record_batch({"bucket": targets[order[heads]], "remainders": pa.array(parts, pa.binary())})
+
+
+def _hashed_remainders(texts: pa.RecordBatch) -> np.ndarray:
+    """The remainders at position 0 and at all positions that hold no digit.
 
-    A text is taken block by block, and what lies around a block is hashed once for all its positions. That
-    keeps a long text from being read in full for each of its characters. The whole text is hashed anew for each
-    block, cut as a remainder of that block would be.
+    A hash adds up one number per character and place. Two running sums, for the characters where they are and one
+    place earlier, therefore give those of all remainders without reading a long text for each of its characters.
     """
-    text, start, block, offset = F.col("text"), F.col("start"), F.col("block"), F.col("offset")
-
-    def around(width: int) -> Column:
-        return F.xxhash64(F.left(text, start), F.substr(text, start + width + 1))
-
-    blocks = texts.withColumn("start", F.explode(F.sequence(F.lit(0), F.length(text), F.lit(_BLOCK)))).select(
-        "id",
-        "start",
-        F.substring(text, start + 1, _BLOCK).alias("block"),
-        around(_BLOCK).alias("around"),
-        F.xxhash64(around(_BLOCK - 1), F.substring(text, start + 1, _BLOCK - 1)).alias("whole"),
-    )
-    deletes = offset > 0
-    return (
-        blocks.withColumn("offset", F.explode(F.sequence(F.lit(0), F.length(block))))
-        .where(~(deletes & F.substring(block, offset, 1).between("0", "9")))
-        .select(
-            "id",
-            F.when(deletes, start + offset).otherwise(0).alias("position"),
-            F.when(deletes, F.xxhash64("around", _remainder(block, offset)))
-            .otherwise(F.col("whole"))
-            .alias("remainder"),
-        )
-    )
+    points = np.frombuffer("".join(texts["text"].to_pylist()).encode("utf-32-le"), "<u4")
+    ids, lengths = texts["id"].to_numpy(), pc.utf8_length(texts["text"]).to_numpy()
+    ends, owners = np.cumsum(lengths), np.repeat(np.arange(len(texts)), lengths)
+    starts = ends - lengths
+    places = np.arange(len(points)) - starts[owners]
+    staying, moved = _running_hash(points, places + 1), _running_hash(points, places)
+
+    deleted = np.flatnonzero((points < ord("0")) | (points > ord("9")))
+    owners = owners[deleted]
+    shortened = staying[deleted] - moved[deleted + 1] + (moved[ends] - staying[starts])[owners]
+    remainders = np.zeros(len(texts) + len(deleted), _REMAINDER)
+    remainders["hash"] = np.concatenate([staying[ends] - staying[starts], shortened])
+    remainders["id"] = np.concatenate([ids, ids[owners]])
+    remainders["position"][len(texts) :] = places[deleted] + 1
+    return remainders
+
+
+def _running_hash(points: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """The sums, from that of none, of the SplitMix64 hashes of each code point with its position."""
+    bits = positions.astype(np.uint64) << np.uint64(32) | points
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1)):
+        bits = (bits ^ bits >> np.uint64(shift)) * np.uint64(factor)
+    return np.concatenate([np.zeros(1, np.uint64), np.cumsum(bits)])
+
+
+def _meet(bucket: pa.Table) -> pa.Table:
+    """``id`` and ``position`` of the remainders whose hash another text has too."""
+    remainders = np.frombuffer(b"".join(bucket["remainders"].to_pylist()), _REMAINDER)
+    remainders = remainders.take(np.argsort(remainders["hash"]))
+    (heads, sizes), ids = _runs(remainders["hash"]), remainders["id"]
+    met = np.repeat(np.minimum.reduceat(ids, heads) != np.maximum.reduceat(ids, heads), sizes)
+    return pa.table({"id": ids[met], "position": remainders["position"][met]})
+
+
+def _runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where each run of equal values starts, and its length."""
+    is_head = np.ones(len(values), bool)
+    is_head[1:] = values[1:] != values[:-1]
+    heads = np.flatnonzero(is_head)
+    return heads, np.diff(heads, append=len(values))
 
 
 def _remainder(text: Column, position: Column) -> Column:

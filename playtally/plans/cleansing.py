@@ -5,6 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from playtally.operators.sieve import sift
 from playtally.plans.cleaning import apply_types, fill_missing_regions, fill_missing_years, one_row_per_release, repair
 from playtally.plans.curation import curate
 from playtally.plans.titles import unify_labels
@@ -31,9 +32,12 @@ def cleanse_catalog(landed: DataFrame, table: str, folder: str | None = None) ->
     numbered = unify_labels(landed.select(*COLUMNS, F.struct(*COLUMNS).alias("landed")))
     numbered = fill_missing_regions(apply_types(numbered)).withColumn("number", F.monotonically_increasing_id())
     numbered = materialize(numbered, "unified")
-    survivors = materialize(one_row_per_release(repair(fill_missing_years(numbered)), "landed"), "survivors")
+    survivors = one_row_per_release(repair(fill_missing_years(numbered, rescan=True)), "landed", rescan=True)
 
-    removed = numbered.join(survivors, "number", "left_anti")
+    # Only numbers are compared, so the landed text of nearly all survivors stays where it is.
+    lost = numbered.select("number").join(survivors.select("number").hint("merge"), "number", "left_anti")
+    lost = materialize(lost, "removed")
+    removed = sift(numbered, lost, "number")[0].join(lost.hint("merge"), "number", "left_semi")
     review = removed.select("landed.*", *(F.col(key).alias(f"release_{key}") for key in RELEASE_KEY))
     catalog = curate(survivors, carry=["row_count"])
     return Cleansed(replace_table(catalog, table, folder), replace_table(review, f"{table}_review", folder))

@@ -7,8 +7,8 @@ from playtally.functions.franchise import franchise_name, match_key, possible_ba
 from playtally.functions.labels import fold
 from playtally.functions.measures import row_sum
 from playtally.functions.predicates import present
-from playtally.operators.components import connected_components
-from playtally.operators.joins import left_join
+from playtally.operators.components import contracted_components
+from playtally.operators.joins import attach_aggregates, left_join, sparse_left_join
 from playtally.operators.near_matches import one_edit_links
 from playtally.operators.ordering import highest
 from playtally.operators.ranking import global_rank
@@ -25,15 +25,21 @@ def variant_clusters(rows: DataFrame) -> DataFrame:
     """
     counted = rows.where(present("name")).groupBy("name").count()
     names = materialize(counted.withColumn("node", fold(F.col("name"))), "names")
-    roots = connected_components(one_edit_links(names.select("node").distinct(), "node"), "text", "partner")
-    members = left_join(names, roots, ["node"], stored=True).withColumn("root", F.coalesce("root", "node")).drop("node")
-    clusters = members.groupBy("root").agg(
-        F.min(F.struct(-F.col("count"), "name"))["name"].alias("cluster_name"),
-        F.count("*").alias("cluster_size"),
-        F.sum("count").alias("cluster_rows"),
-    )
-    # Most names stand alone, and those have nothing to look up.
-    return left_join(members, clusters.where(F.col("cluster_size") > 1), ["root"], "cluster_size").select(
+    nodes = materialize(names.groupBy("node").count(), "forms")
+    roots = contracted_components(one_edit_links(nodes, "node"), "text", "partner")
+
+    # Most names stand alone, and those have nothing to add up or look up.
+    heads = roots.select("root").union(nodes.where("count > 1").select("node"))
+    placed = roots.union(heads.select("root", "root")).groupBy("node").agg(F.min("root").alias("root"))
+    placed = materialize(placed, "placed")
+    members = materialize(sparse_left_join(names, placed, ["node"]).where(present("root")).drop("node"), "members")
+    of_cluster = {
+        "cluster_name": F.min(F.struct(-F.col("count"), "name"))["name"],
+        "cluster_size": F.count("*"),
+        "cluster_rows": F.sum("count"),
+    }
+    clustered = materialize(attach_aggregates(members, ["root"], of_cluster).select("name", *of_cluster), "clustered")
+    return sparse_left_join(names.drop("node"), clustered, ["name"]).select(
         "name",
         F.coalesce("cluster_name", "name").alias("cluster_name"),
         F.coalesce("cluster_size", F.lit(1)).alias("cluster_size"),
@@ -44,7 +50,7 @@ def variant_clusters(rows: DataFrame) -> DataFrame:
 def merge_spellings(rows: DataFrame) -> DataFrame:
     """The same rows, with every name replaced by the commonest name of its `variant_clusters` cluster."""
     corrections = variant_clusters(rows).where(F.col("name") != F.col("cluster_name")).select("name", "cluster_name")
-    corrected = left_join(rows, corrections, ["name"])
+    corrected = sparse_left_join(rows, materialize(corrections, "corrections"), ["name"])
     return corrected.withColumn("name", F.coalesce("cluster_name", "name")).drop("cluster_name")
 
 
@@ -56,7 +62,7 @@ def unify_labels(rows: DataFrame) -> DataFrame:
     unified = merge_spellings(rows)
     for dimension, table in corrections.items():
         lookup = table.select(F.col("label").alias(dimension), F.col("usual_label").alias("_usual"))
-        unified = left_join(unified, lookup, [dimension], stored=True)
+        unified = sparse_left_join(unified, lookup, [dimension])
         unified = unified.withColumn(dimension, F.coalesce("_usual", dimension)).drop("_usual")
     return unified
 
@@ -90,7 +96,7 @@ def franchises(sales: DataFrame, translations: DataFrame | None = None) -> DataF
     links = materialize(paired.select("node", "base", "derived").union(extended).where("node != base"), "links")
 
     derived = links.where("derived").select("node", "derived").distinct()
-    placed = left_join(names, connected_components(links, "node", "base"), ["node"], stored=True)
+    placed = left_join(names, contracted_components(links, "node", "base"), ["node"], stored=True)
     placed = left_join(placed, derived, ["node"]).withColumn("series", F.coalesce("root", "node"))
     return placed.select("name", "stem", "series", present("derived").alias("derived"))
 

@@ -85,3 +85,11 @@ def test_the_catalog_equals_plain_python(spark, request, folder):
     unify(rows)
     fill(rows)
     assert_same_rows(cleanse_sales_catalog(spark, folder), curated_survivors(rows))
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_the_catalog_is_the_same_when_no_lookup_fits_a_broadcast(spark, messy_dir):
+    rows = apply_types(landed_sales(spark, messy_dir)).toArrow().to_pylist()
+    unify(rows)
+    fill(rows)
+    assert_same_rows(cleanse_sales_catalog(spark, messy_dir), curated_survivors(rows))

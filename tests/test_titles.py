@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from playtally.functions.franchise import franchise_name
+from playtally.operators import components, near_matches
 from playtally.operators.components import connected_components
 from playtally.operators.near_matches import one_edit_links
 from playtally.operators.reshaping import with_doubles
@@ -60,6 +61,35 @@ def test_components_of_long_chains_stars_and_loops(spark):
     assert_same_rows(connected_components(frame(spark, links, "a bigint, b bigint"), "a", "b"), expected)
 
 
+@pytest.mark.parametrize("share_left", [0, 0.9])
+def test_pieces_that_several_tasks_merged_are_joined(spark, monkeypatch, share_left):
+    monkeypatch.setattr(components, "_LINKS_PER_TASK", 60)
+    monkeypatch.setattr(components, "_MAX_SHARE_LEFT", share_left)
+    rng = random.Random(4)
+    nodes = [f"{rng.choice('aé～🎲')}{number}" for number in range(300)]
+    links = [*zip(nodes[:99], nodes[1:]), *(tuple(rng.choices(nodes[100:], k=2)) for _ in range(80))]
+    roots = {node: min(members) for node, members in components_of(nodes, links).items()}
+    found = components.contracted_components(frame(spark, links, "a string, b string"), "a", "b")
+    assert_same_rows(found, [(node, root) for node, root in roots.items() if node != root])
+
+
+def test_a_long_chain_of_misspellings_takes_no_more_passes_than_a_short_one(spark, monkeypatch):
+    passes, store = Counter(), components.materialize
+    for length in (2, 200):
+        monkeypatch.setattr(components, "materialize", lambda *args, n=length: passes.update([n]) or store(*args))
+        names = ["a" * changed + "b" * (200 - changed) for changed in range(length)]
+        clusters = variant_clusters(frame(spark, [(name,) for name in names], "name string"))
+        assert_same_rows(clusters, [(name, names[-1], length, length) for name in names])
+    assert passes[200] == passes[2]
+
+
+def test_names_that_are_hashed_in_different_portions_meet(spark, monkeypatch):
+    monkeypatch.setattr(near_matches, "_CHARACTERS_AT_ONCE", 7)
+    names = ["mossroad", "saga1", "", None, "saga2", "é", "mosroad"]
+    links = one_edit_links(frame(spark, [(name,) for name in names], "name string").coalesce(1), "name")
+    assert set(rows_of(links)) == {("mossroad", "mosroad"), ("é", "")}
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_clusters_of_odd_names(spark):
     rng = random.Random(5)
