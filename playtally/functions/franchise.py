@@ -16,17 +16,16 @@ _EDITION = (
 # Arabic numbers, years and Roman numerals up to 39, optionally after "Part" or the like.
 _SEQUEL = r"(?:(?:part|episode|vol\.?|volume) )?(?:\d{1,4}|(?=[ivx])x{0,3}(?:ix|iv|v?i{0,3}))"
 
-# Applied in this order. None of the cuts can take the first word, so some name is always left.
-_REWRITES = (
-    # Trademark signs and irregular spaces.
-    (r"[™®©]", ""),
-    (r"[\h\v]++", " "),
-    (r"^ | $", ""),
+# Trademark signs and irregular spaces.
+_TIDYING = ((r"[™®©]", ""), (r"[\h\v]++", " "), (r"^ | $", ""))
+# Applied in this order. None of the cuts can take the first word, so some name is always left. Each names the
+# characters that it can start with, which rules out most places in a title at once.
+_CUTS = (
     # A subtitle, a bracketed remark or the further contents of a bundle.
-    (r"(?<=\S)(?: ?: | [-–—+/] | ?[(\[]).*", ""),
+    r"(?=[ :(\[])(?<=\S)(?: ?: | [-–—+/] | ?[(\[]).*",
     # A customary edition, then sequel numbers and reissue words in any mix.
-    (rf"(?i)(?<=\S),? (?:{_EDITION}) edition\b.*", ""),
-    (rf"(?i)(?<=\S),? (?:{_REISSUE}|{_SEQUEL})(?:(?:,| &| and)? (?:{_REISSUE}|{_SEQUEL})(?![^ ,]))*+$", ""),
+    rf"(?=[, ])(?i)(?<=\S),? (?:{_EDITION}) edition\b.*",
+    rf"(?=[, ])(?i)(?<=\S),? (?:{_REISSUE}|{_SEQUEL})(?:(?:,| &| and)? (?:{_REISSUE}|{_SEQUEL})(?![^ ,]))*+$",
 )
 
 _ACCENTED = [letter for letter in map(chr, range(0xC0, 0x250)) if not unicodedata.is_normalized("NFD", letter)]
@@ -34,8 +33,13 @@ _ACCENTED = [letter for letter in map(chr, range(0xC0, 0x250)) if not unicodedat
 
 def franchise_name(title: Column) -> Column:
     """The title without what is sure to tell one entry of a series from another."""
-    for pattern, replacement in _REWRITES:
-        title = F.regexp_replace(title, pattern, replacement)
+    tidied = title
+    for pattern, replacement in _TIDYING:
+        tidied = F.regexp_replace(tidied, pattern, replacement)
+    is_tidy = title.rlike(r"^(?! )[ -~]*+(?<! )\z") & ~title.contains("  ")
+    title = F.when(is_tidy, title).otherwise(tidied)
+    for pattern in _CUTS:
+        title = F.regexp_replace(title, pattern, "")
     return title
 
 
@@ -45,12 +49,17 @@ def possible_bases(title: Column, stem: Column) -> Column:
     They are its first words if it is some edition, the words before a number inside it, and the Latin name in
     brackets after a name in another script.
     """
-    words = F.split(F.regexp_extract(stem, r"(?i)^([^,]+?) edition\b", 1), " ")
+
+    def extract(text: Column, pattern: str, worth_trying: Column) -> Column:
+        return F.when(~worth_trying, "").otherwise(F.regexp_extract(text, pattern, 1))
+
+    is_edition = stem.rlike(" (?i)edition")
+    words = F.split(extract(stem, r"(?i)^([^,]+?) edition\b", is_edition), " ")
     beginnings = F.transform(words, lambda _, index: F.array_join(F.slice(words, 1, index + 1), " "))
     others = F.array(
-        F.regexp_extract(stem, r"(?i)^(.+?),(?: [^,]*)? edition\b", 1),
+        extract(stem, r"(?i)^(.+?),(?: [^,]*)? edition\b", stem.contains(",")),
         F.regexp_extract(stem, rf"(?i)^(.+?),? {_SEQUEL},? ", 1),
-        F.regexp_extract(title, rf"^(?=[^(]*?{_OTHER_SCRIPT})[^(]++\((\p{{IsLatin}}[^(),]*+)\)", 1),
+        extract(title, rf"^(?=[^(]*?{_OTHER_SCRIPT})[^(]++\((\p{{IsLatin}}[^(),]*+)\)", title.contains("(")),
     )
     return F.array_remove(F.concat(beginnings, others), "")
 
@@ -58,6 +67,7 @@ def possible_bases(title: Column, stem: Column) -> Column:
 def match_key(name: Column) -> Column:
     """The name without case, Latin accents, spaces, punctuation and a leading "The"; as it is if nothing is left."""
     plain = "".join(unicodedata.normalize("NFD", letter)[0] for letter in _ACCENTED)
-    unaccented = F.translate(F.lower(name), "".join(_ACCENTED), plain)
+    lower, is_ascii = F.lower(name), F.octet_length(name) == F.length(name)
+    unaccented = F.when(is_ascii, lower).otherwise(F.translate(lower, "".join(_ACCENTED), plain))
     letters = F.regexp_replace(unaccented, r"^the |[\x{300}-\x{36F}\p{P}\p{Z}]+", "")
     return F.coalesce(F.nullif(letters, F.lit("")), name)

@@ -12,6 +12,7 @@ from playtally.operators.joins import attach_aggregates, left_join, sparse_left_
 from playtally.operators.near_matches import one_edit_links
 from playtally.operators.ordering import highest
 from playtally.operators.ranking import global_rank
+from playtally.operators.sieve import sift
 from playtally.plans.quality import spelling_variants
 from playtally.schema import LABELS, REGIONS, TRANSLATION_SCHEMA
 from playtally.sources.scratch import materialize, materialize_each
@@ -87,17 +88,20 @@ def franchises(sales: DataFrame, translations: DataFrame | None = None) -> DataF
 
     guesses = names.select("node", F.explode(possible_bases(F.col("name"), F.col("stem"))).alias("base"))
     guesses = guesses.select("node", match_key(franchise_name(F.col("base"))).alias("base"))
-    known = names.groupBy(F.col("node").alias("base")).count()
-    found = left_join(materialize(guesses, "bases"), known, ["base"]).where(present("count"))
+    guesses = materialize(guesses, "bases")
+    known = sift(names.select(F.col("node").alias("base")), guesses, "base")[0].groupBy("base").count()
+    found = left_join(guesses, known, ["base"]).where(present("count"))
     extended = found.groupBy("node").agg(F.max(F.struct(F.length("base"), "base"))["base"], F.lit(True))
 
-    others = names.select(F.col("name").alias("other"), F.col("node").alias("base"))
-    paired = left_join(translated.union(misspelt).join(names, "name"), others, ["other"], stored=True)
+    pairs = materialize(translated.union(misspelt), "pairs")
+    mentioned = pairs.select(F.explode(F.array("name", "other")).alias("name"))
+    nodes = materialize(sift(names.select("name", "node"), mentioned, "name")[0], "mentioned")
+    paired = left_join(pairs.join(nodes, "name"), nodes.toDF("other", "base"), ["other"], stored=True)
     links = materialize(paired.select("node", "base", "derived").union(extended).where("node != base"), "links")
 
     derived = links.where("derived").select("node", "derived").distinct()
-    placed = left_join(names, contracted_components(links, "node", "base"), ["node"], stored=True)
-    placed = left_join(placed, derived, ["node"]).withColumn("series", F.coalesce("root", "node"))
+    linked = materialize(contracted_components(links, "node", "base").join(derived, "node", "full"), "linked")
+    placed = sparse_left_join(names, linked, ["node"]).withColumn("series", F.coalesce("root", "node"))
     return placed.select("name", "stem", "series", present("derived").alias("derived"))
 
 
@@ -131,4 +135,5 @@ def franchise_leaderboard(sales: DataFrame, translations: DataFrame | None = Non
         total.alias("total_sales"),
         F.col("best.name").alias("best_title"),
     )
-    return global_rank(shown, highest("total_sales", "franchise"), "position").select("position", *shown.columns)
+    ranked = global_rank(materialize(shown, "series"), highest("total_sales", "franchise"), "position")
+    return ranked.select("position", *shown.columns)
