@@ -82,13 +82,17 @@ def busiest(counted: DataFrame, count: str, least: float, *ties: str) -> DataFra
     return counted.where(F.col(count) >= least).orderBy(F.desc(count), *ties).limit(MAX_HOT_KEYS)
 
 
+def sampled_hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys that a sample shows to be busy. They are collected, so that every use sees the same ones."""
+    sampled = rows.select(*keys).sample(_SAMPLE_FRACTION, seed=1).groupBy(*keys).count()
+    return collect_if_small(busiest(sampled, "count", MIN_HOT_ROWS * _SAMPLE_FRACTION).select(*keys), MAX_HOT_KEYS)
+
+
 def _hot_entries(rows: DataFrame, lookup: DataFrame, keys: list[str], rows_per_key: str | None) -> DataFrame:
     """One row per busy key, with nulls for a key that ``lookup`` lacks. Every use gives the same keys."""
     if rows_per_key:
         return busiest(lookup, rows_per_key, MIN_HOT_ROWS, *keys)
-    sampled = rows.select(*keys).sample(_SAMPLE_FRACTION, seed=1).groupBy(*keys).count()
-    # Collected, so that both joins see the same keys.
-    hot_keys = collect_if_small(busiest(sampled, "count", MIN_HOT_ROWS * _SAMPLE_FRACTION).select(*keys), MAX_HOT_KEYS)
+    hot_keys = sampled_hot_keys(rows, keys)
     listed = lookup.join(F.broadcast(hot_keys), keys, "left_semi")
     return hot_keys.join(F.broadcast(listed), keys, "left")
 

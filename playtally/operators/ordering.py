@@ -1,6 +1,6 @@
 """Sort orders as plain values, so that one order can drive a sort, a window or a cut-off."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -35,6 +35,7 @@ def highest(column: str, *ties: str) -> list[SortKey]:
     return [SortKey(column, descending=True), *ascending(*ties)]
 
 
-def sort_columns(order: Order) -> list[Column]:
-    """The order as arguments for ``orderBy``."""
-    return [_SORT_FUNCTIONS[key.descending, key.nulls_first](key.column) for key in order]
+def sort_columns(order: Order, computed: Mapping[str, Column] | None = None) -> list[Column]:
+    """The order as arguments for ``orderBy``. ``computed`` supplies the columns that the table lacks."""
+    columns = computed or {}
+    return [_SORT_FUNCTIONS[key.descending, key.nulls_first](columns.get(key.column, key.column)) for key in order]

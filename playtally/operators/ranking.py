@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from playtally.functions.arrays import number_array
 from playtally.operators.joins import MAX_HOT_KEYS, busiest
 from playtally.operators.ordering import Order, ascending, sort_columns
+from playtally.operators.packing import Packing
 from playtally.sources.scratch import materialize
 from playtally.sources.sizing import collect_if_small
 
@@ -21,9 +22,12 @@ from playtally.sources.sizing import collect_if_small
 LARGE_GROUP_ROWS = 10_000
 
 
-def global_rank(rows: DataFrame, order: Order, out: str) -> DataFrame:
-    """Number all rows 1 to n in ``order`` as the bigint ``out``. Tied rows get consecutive numbers."""
-    sliced = _sort_into_slices(rows, order)
+def global_rank(rows: DataFrame, order: Order, out: str, packing: Packing | None = None) -> DataFrame:
+    """Number all rows 1 to n in ``order`` as the bigint ``out``. Tied rows get consecutive numbers.
+
+    Rows that come in a ``packing`` are unpacked once they have crossed the shuffle.
+    """
+    sliced = _sort_into_slices(rows, order, packing)
     return sliced.withColumn(out, _position(_summarise(sliced))).drop("_slice", "_row")
 
 
@@ -111,12 +115,18 @@ def _neighbours_by_slices(rows: DataFrame, keys: list[str], order: Order, carry:
     )
 
 
-def _sort_into_slices(rows: DataFrame, order: Order) -> DataFrame:
+def _sort_into_slices(rows: DataFrame, order: Order, packing: Packing | None = None) -> DataFrame:
     # The input partition is the last sort key, so that a flood of equal rows can be cut into several
     # slices. A random salt would do that too, but would differ when a task is retried.
-    ordered = rows.withColumn("_origin", F.spark_partition_id()).orderBy(*sort_columns(order), "_origin")
+    traced = rows.withColumn("_origin", F.spark_partition_id())
+    if packing is None:
+        ordered = traced.orderBy(*sort_columns(order), "_origin")
+    else:
+        dealt = traced.repartitionByRange(packing.lead, *sort_columns(order, packing.range_keys), "_origin")
+        unpacked = packing.unpack(dealt.withColumn("_lead", packing.lead))
+        ordered = unpacked.sortWithinPartitions("_lead", *sort_columns(order), "_origin").drop("_lead")
     marks = {"_slice": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}
-    return materialize(ordered.withColumns(marks).drop("_origin"), "sorted")
+    return materialize(ordered.withColumns(marks).drop("_origin"), "sorted", compression="zstd")
 
 
 def _summarise(sliced: DataFrame, *aggregates: Column) -> list[Row]:

@@ -39,5 +39,5 @@ def cleanse_catalog(landed: DataFrame, table: str, folder: str | None = None) ->
     lost = materialize(lost, "removed")
     removed = sift(numbered, lost, "number")[0].join(lost.hint("merge"), "number", "left_semi")
     review = removed.select("landed.*", *(F.col(key).alias(f"release_{key}") for key in RELEASE_KEY))
-    catalog = curate(survivors, carry=["row_count"])
+    catalog = curate(survivors, carry=["row_count"], source=numbered)
     return Cleansed(replace_table(catalog, table, folder), replace_table(review, f"{table}_review", folder))

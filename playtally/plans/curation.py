@@ -3,20 +3,25 @@
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from playtally.operators.joins import sampled_hot_keys
 from playtally.operators.ordering import highest
+from playtally.operators.packing import Packing
 from playtally.operators.ranking import global_rank
-from playtally.operators.totals import join_totals, stored_totals
+from playtally.operators.totals import join_totals, stored_totals, total_by
 from playtally.plans.cleaning import repair
+from playtally.plans.packed_sales import packed_total, sales_packing
 from playtally.schema import COLUMNS, GROUP_TOTALS, REGIONS
+from playtally.sources.scratch import materialize
 
 # Best seller first. Ties go by the supplied rank and then by every other column, so that only rows that
 # are the same throughout can swap places.
 RANK_ORDER = highest("global_sales", "rank", "name", "platform", "year", "genre", "publisher", *REGIONS)
-# The large publishers hold most rows and can be served where those are stored. Titles need a shuffle of all rows.
-_JOIN_ORDER = ("publisher", "platform", "genre", "name")
+# The large publishers hold most rows and can be served where those are stored.
+_JOIN_ORDER = ("publisher", "platform", "genre")
+_TITLE_TOTAL = GROUP_TOTALS["name"]
 
 
 class Curation(NamedTuple):
@@ -26,23 +31,45 @@ class Curation(NamedTuple):
     totals: dict[str, DataFrame]
 
 
-def rerank(repaired: DataFrame) -> DataFrame:
-    """Replace the supplied rank by the row's position, 1 to n, in `RANK_ORDER`."""
-    return global_rank(repaired, RANK_ORDER, "rank")
+def rerank(repaired: DataFrame, packing: Packing | None = None) -> DataFrame:
+    """Replace the supplied rank by the row's position, 1 to n, in `RANK_ORDER`, and undo the rows' ``packing``."""
+    return global_rank(repaired, RANK_ORDER, "rank", packing)
 
 
-def curate(typed: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+def curate(typed: DataFrame, carry: Sequence[str] = (), source: DataFrame | None = None) -> DataFrame:
     """Repair and rerank the rows, and attach their title's, publisher's, platform's and genre's totals.
 
-    Ranking writes the rows once. The totals are read from that copy, so no text is parsed again for them.
-    The columns in ``carry`` are kept and come last.
+    The rows are shuffled twice, packed: by title for that total, and by rank. Ranking writes them once, and the other
+    totals are read from that copy. The columns in ``carry`` are kept and come last. ``source`` is a cheaper table in
+    which to spot the busiest names; it only affects the balance.
     """
-    return curation(typed, carry).rows
+    return _with_label_totals(_rank_with_title_totals(typed, carry, source), carry).rows
 
 
 def curation(typed: DataFrame, carry: Sequence[str] = ()) -> Curation:
     """The result of `curate` together with its totals, for reports that can use them again."""
-    ranked = rerank(repair(typed).select(*COLUMNS, *carry))
+    ranked = _rank_with_title_totals(typed, carry)
+    rows, totals = _with_label_totals(ranked, carry)
+    return Curation(rows, totals | stored_totals(ranked, {"name": _TITLE_TOTAL}, REGIONS))
+
+
+def _rank_with_title_totals(typed: DataFrame, carry: Sequence[str], source: DataFrame | None = None) -> DataFrame:
+    repaired = repair(typed).select(*COLUMNS, *carry)
+    packing = sales_packing(repaired, crowded=F.isnull(_TITLE_TOTAL))
+
+    # The rows of a busy name are scattered, so that no task gets them all, and receive their total afterwards.
+    busy = sampled_hot_keys(typed if source is None else source, ["name"]).withColumn("_busy", F.lit(True))
+    salt = F.when(F.col("_busy") | F.isnull("name"), F.hash(F.spark_partition_id(), "rank", "_figures"))
+    salted = packing.pack(repaired).join(F.broadcast(busy), "name", "left").withColumn("_salt", salt).drop("_busy")
+    total = F.when(F.isnull("_salt"), packed_total(repaired, Window.partitionBy("name", "_salt")))
+    ranked = rerank(salted.repartition("name", "_salt").withColumn(_TITLE_TOTAL, total).drop("_salt"), packing)
+
+    of_busy = total_by(ranked.join(F.broadcast(busy), "name", "left_semi"), "name", REGIONS, "_total")
+    completed = ranked.join(F.broadcast(materialize(of_busy, "busy")), "name", "left")
+    return completed.withColumn(_TITLE_TOTAL, F.coalesce(_TITLE_TOTAL, "_total")).drop("_total")
+
+
+def _with_label_totals(ranked: DataFrame, carry: Sequence[str]) -> Curation:
     totals = stored_totals(ranked, {key: GROUP_TOTALS[key] for key in _JOIN_ORDER}, REGIONS)
     return Curation(join_totals(ranked, totals, rescan=True).select(*COLUMNS, *GROUP_TOTALS.values(), *carry), totals)
 
