@@ -58,10 +58,14 @@ def sparse_left_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) ->
     return left_join(likely, lookup, keys, stored=True).unionByName(others, allowMissingColumns=True)
 
 
-def anti_join(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key does not occur in ``unwanted``. Rows with a null key stay."""
+def anti_join(rows: DataFrame, unwanted: DataFrame, keys: Sequence[str], rescan: bool = False) -> DataFrame:
+    """The rows whose key does not occur in ``unwanted``. Rows with a null key stay.
+
+    ``rescan`` says that ``rows`` are cheap to read twice. Most of those that stay then skip the shuffle.
+    """
     marks = unwanted.select(*keys).distinct().withColumn("_unwanted", F.lit(True))
-    return left_join(rows, marks, keys).where(F.isnull("_unwanted")).drop("_unwanted")
+    marked = sparse_left_join(rows, materialize(marks, "unwanted"), keys) if rescan else left_join(rows, marks, keys)
+    return marked.where(F.isnull("_unwanted")).drop("_unwanted")
 
 
 def attach_aggregates(

@@ -47,7 +47,7 @@ def apply_revisions(landed: DataFrame, revisions: DataFrame) -> DataFrame:
 
     ``revision_id`` names the revision that supplied a row. Applying the same feed again changes nothing.
     """
-    untouched = anti_join(landed, revisions, RELEASE_KEY)
+    untouched = anti_join(landed, revisions, RELEASE_KEY, rescan=True)
     return untouched.unionByName(_restated(revisions), allowMissingColumns=True)
 
 
@@ -74,7 +74,8 @@ def refresh_curated(table: VersionedTable, landed: DataFrame, revisions: DataFra
     It is rebuilt and not patched: one revision can move the rank of every row, and the supplied ranks that
     break ties are only found in the landed rows.
     """
-    table.replace(curate(apply_types(apply_revisions(landed, revisions))))
+    names = landed.select("name").union(revisions.select("name"))
+    table.replace(curate(apply_types(apply_revisions(landed, revisions)), source=names))
 
 
 def changed_totals(landed: DataFrame, revisions: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ def merge_sales_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
 def recurate_after_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the curated table and bring its rows, ranks and totals up to date with the revisions."""
     curated = curate(typed_sales(spark, data_dir))
-    table = VersionedTable(spark, new_folder(spark, "curated"), curated.schema)
+    table = VersionedTable(spark, new_folder(spark, "curated"), curated.schema, compression="zstd")
     table.replace(curated)
     revisions.refresh_curated(table, landed_sales(spark, data_dir), revision_feed(spark, data_dir))
     return with_doubles(table.read())

@@ -34,6 +34,7 @@ class VersionedTable:
     ``combine`` folds a snapshot and later changes into the table's rows, for instance by keeping the
     newest row of each key. It must give the same result whether it is applied once or in stages.
     Without it, changes are simply further rows. Snapshots have a subfolder for each value of ``partition_by``.
+    ``compression`` is the Parquet codec of new versions; by default, the session's.
     """
 
     spark: SparkSession
@@ -42,6 +43,7 @@ class VersionedTable:
     combine: Combine | None = None
     snapshot_every: int = 20
     partition_by: str | None = None
+    compression: str | None = None
 
     def read(self, where: Column | None = None) -> DataFrame:
         """The table as it is now; empty if nothing has been written. ``where`` picks rows before they are combined."""
@@ -92,5 +94,5 @@ class VersionedTable:
         folder = f"{self.root}/{number:010d}-{kind}-{uuid.uuid4().hex[:12]}"
         partitioned = self.partition_by and kind == "snapshot"
         writer = partitioned_writer(rows, self.partition_by) if partitioned else rows.write
-        writer.options(**storage.MARK_SUCCESS).parquet(folder)
+        writer.options(**storage.MARK_SUCCESS).parquet(folder, compression=self.compression)
         return folder
