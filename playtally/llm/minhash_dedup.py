@@ -2,9 +2,13 @@
 
 Signatures come from improved consistent weighted sampling (Ioffe, 2010) and are cut into bands. Two documents that
 agree on a band are *candidates*, and are linked if their exact weighted Jaccard similarity reaches the threshold.
+
+Both are done under two weightings, TF-IDF and plain counts, and either can link a pair. The more near copies a text
+has, the less IDF gives to what they share and the more to each one's edits, so alone it would break up large groups.
+
 The classes are those of all such links, yet a bucket's pairs are never spelled out:
 
-1. Exact copies are folded into one document, and one that shares too little weight with all others together is
+1. Exact copies are folded into one document, and one that shares too few shingles with all others together is
    known to stand alone.
 2. Each member of a bucket is compared with the bucket's *hub*, its most typical member. That joins nearly all.
 3. Where a bucket still holds several classes, those outside the hub's class are compared with all others, in tiles.
@@ -30,13 +34,16 @@ from playtally.operators.joins import attach_aggregates, left_join
 from playtally.sources.scratch import materialize
 
 _ENTRIES_AT_ONCE = 256
+# Per weighting, the columns with the weights of a document's shared shingles and with that of all its others.
+_WEIGHTINGS = (("weights", "private"), ("counts", "private_count"))
 
 
 @dataclass(frozen=True)
 class MinHashOptions:
     """With the defaults, a pair exactly at the threshold becomes a candidate with probability 0.9999.
 
-    ``tile_shingles`` bounds the memory of one comparison task and does not affect the result.
+    Each weighting has ``bands`` bands. ``tile_shingles`` bounds the memory of one comparison task and does not affect
+    the result.
     """
 
     threshold: float = 0.8
@@ -104,27 +111,33 @@ def weighted_samples(features: np.ndarray, weights: np.ndarray, samples: int) ->
     return signature
 
 
-def _sign(batches: Iterator[pa.RecordBatch], options: MinHashOptions) -> Iterator[pa.RecordBatch]:
+def _band_keys(batch: pa.RecordBatch, shared: str, private: str, options: MinHashOptions) -> np.ndarray:
+    """One row of band keys per document, under one weighting."""
     samples = options.bands * options.band_samples
+    (shingles, offsets), (weights, _) = lists_of(batch["shingles"]), lists_of(batch[shared])
+    own_weights, own_features = batch[private].to_numpy(), mix(batch["id"].to_numpy()).astype(np.int64)
+    signatures = np.empty((len(batch), samples), np.uint64)
+    for row, (start, end) in enumerate(zip(offsets, offsets[1:])):
+        # Shingles that no other document has can never agree, so one feature of their weight stands for them.
+        features = np.append(shingles[start:end], own_features[row])
+        values = np.append(weights[start:end], own_weights[row])
+        signatures[row] = weighted_samples(features[values > 0], values[values > 0], samples)
+    return mix(signatures + mix(np.arange(samples))).reshape(-1, options.bands, options.band_samples).sum(axis=2)
+
+
+def _sign(batches: Iterator[pa.RecordBatch], options: MinHashOptions) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        (shingles, offsets), (weights, _) = lists_of(batch["shingles"]), lists_of(batch["weights"])
-        private, own_features = batch["private"].to_numpy(), mix(batch["id"].to_numpy()).astype(np.int64)
-        signatures = np.empty((len(batch), samples), np.uint64)
-        for row, (start, end) in enumerate(zip(offsets, offsets[1:])):
-            # Shingles that no other document has can never agree, so one feature of their weight stands for them.
-            features = np.append(shingles[start:end], own_features[row])
-            values = np.append(weights[start:end], private[row])
-            signatures[row] = weighted_samples(features[values > 0], values[values > 0], samples)
-        keys = mix(signatures + mix(np.arange(samples))).reshape(-1, options.band_samples).sum(axis=1)
-        bands = list_array(keys.astype(np.int64), np.arange(len(batch) + 1) * options.bands)
-        yield pa.record_batch({"id": batch["id"], "load": np.diff(offsets), "private": private, "bands": bands})
+        keys = np.hstack([_band_keys(batch, *weighting, options) for weighting in _WEIGHTINGS])
+        bands = list_array(keys.ravel().astype(np.int64), np.arange(len(batch) + 1) * keys.shape[1])
+        loads = np.diff(lists_of(batch["shingles"])[1])
+        yield pa.record_batch({"id": batch["id"], "load": loads, "private": batch["private"], "bands": bands})
 
 
 def _classes(vectors: DataFrame, options: MinHashOptions, space: Workspace) -> DataFrame:
     schema = "id bigint, load bigint, private double, bands array<bigint>"
     signed = vectors.mapInArrow(partial(_sign, options=options), schema)
     signed = space.table(signed, "signatures")
-    members = signed.select("id", "load", "private", F.explode("bands").alias("band"))
+    members = signed.select("id", "load", "private", F.explode(F.array_distinct("bands")).alias("band"))
     of_bucket = {"hub": F.min(F.struct("private", "id"))["id"], "size": F.count("*")}
     members = space.table(attach_aggregates(members, ["band"], of_bucket).where("size > 1"), "members")
 
@@ -146,9 +159,12 @@ def _classes(vectors: DataFrame, options: MinHashOptions, space: Workspace) -> D
 
 def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:
     """Links between the labels of candidates that prove similar. Members already connected are not compared."""
-    (shingles, offsets), (weights, _) = lists_of(tile["shingles"]), lists_of(tile["weights"])
+    shingles, offsets = lists_of(tile["shingles"])
     bands, lengths = lists_of(tile["bands"])[0].reshape(len(tile), -1), np.diff(offsets)
-    totals = np.add.reduceat(weights, offsets[:-1]) + tile["private"].to_numpy()
+    weightings = []
+    for shared, private in _WEIGHTINGS:
+        weights = lists_of(tile[shared])[0]
+        weightings.append((weights, np.add.reduceat(weights, offsets[:-1]) + tile[private].to_numpy()))
     vocabulary, columns = np.unique(shingles, return_inverse=True)
     given, is_right = tile["label"].to_numpy(), tile["right"].to_numpy()
     labels, own = given.copy(), np.zeros(len(vocabulary))
@@ -157,9 +173,12 @@ def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:
         others = np.flatnonzero(is_right & (labels != labels[row]))
         others = others[(bands[others] == bands[row]).any(axis=1)]
         entries, own_entries = ranges(offsets[others], lengths[others]), slice(offsets[row], offsets[row + 1])
-        own[columns[own_entries]] = weights[own_entries]
-        common = np.add.reduceat(np.minimum(own[columns[entries]], weights[entries]), offsets_of(lengths[others])[:-1])
+        places, starts, similar = columns[entries], offsets_of(lengths[others])[:-1], np.zeros(len(others), bool)
+        for weights, totals in weightings:
+            own[columns[own_entries]] = weights[own_entries]
+            common = np.add.reduceat(np.minimum(own[places], weights[entries]), starts)
+            similar |= common >= threshold * (totals[row] + totals[others] - common)
         own[columns[own_entries]] = 0
-        joined = labels[[row, *others[common >= threshold * (totals[row] + totals[others] - common)]]]
+        joined = labels[[row, *others[similar]]]
         labels[np.isin(labels, joined)] = joined.min()
     return pa.table({"node": given[given != labels], "root": labels[given != labels]})

@@ -58,7 +58,7 @@ def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's class of near copies, by a weighted Jaccard similarity of 0.8 over five-word shingles."""
+    """Each document's class of near copies, by a Jaccard similarity of 0.8 over five-word shingles, TF-IDF or plain."""
     return find_near_copies(documents(spark, data_dir))
 
 

@@ -20,24 +20,28 @@ from playtally.llm.tokenizing import readable_text
 from playtally.llm.words import Words
 
 _BUCKET_TEXT_BYTES = 4 << 20
+_VECTORS = (
+    "doc_id bigint, shingles array<bigint>, weights array<double>, private double, "
+    "counts array<int>, private_count double"
+)
 
 # ``texts`` counts the texts that hold the shingle: in the chunk on the way out, and in the corpus on the way home.
 _POSTING = np.dtype([("shingle", "<u8"), ("home", "<i8"), ("row", "<u2"), ("count", "<u4"), ("texts", "<u8")])
 
 
 def shared_vectors(corpus: Corpus, words: int, min_share: float) -> DataFrame:
-    """The vectors of the documents that have at least ``min_share`` of their weight in shingles found elsewhere.
+    """The vectors of the documents that share at least ``min_share`` of their shingles with others.
 
     A shingle is ``words`` consecutive words in lower case, or the whole of a shorter text. Its weight is its count
     times ``1 + ln((1 + documents) / (1 + documents with it))``. Returns ``doc_id``, the ascending hashes of its
-    shared ``shingles``, their ``weights``, and the ``private`` weight of all its other shingles.
+    shared ``shingles``, their ``weights`` and ``counts``, and the ``private`` weight and ``private_count`` of all its
+    other shingles. Those weigh most, so a document never shares more of its weight than of its shingles.
     """
     texts, buckets = corpus.texts.select("doc_id", readable_text()), corpus.parts(_BUCKET_TEXT_BYTES)
     postings = cells.send(texts, partial(_send_postings, width=words), buckets)
     answers = cells.by_bucket(postings, partial(_count_texts, homes=buckets), cells.CELLS, buckets)
     weigh = partial(_weigh, documents=corpus.documents, min_share=min_share)
-    schema = "doc_id bigint, shingles array<bigint>, weights array<double>, private double"
-    return cells.by_bucket(cells.delivered(answers, buckets), weigh, schema)
+    return cells.by_bucket(cells.delivered(answers, buckets), weigh, _VECTORS)
 
 
 def _shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -103,9 +107,9 @@ def _weigh(home: pa.Table, documents: int, min_share: float) -> pa.Table:
         return 1 + np.log((1 + documents) / (1 + texts))
 
     weights = shared["count"] * idf(shared["texts"])
-    shared_weight = np.bincount(shared["row"], weights, len(totals))
-    private = (totals["count"] - np.bincount(shared["row"], shared["count"], len(totals))) * idf(1)
-    qualifies = (shared_weight > 0) & (shared_weight >= min_share * (shared_weight + private))
+    shared_count = np.bincount(shared["row"], shared["count"], len(totals))
+    private_count = totals["count"].astype(np.float64) - shared_count
+    qualifies = (shared_count > 0) & (shared_count >= min_share * totals["count"])
 
     entries = np.flatnonzero(qualifies[shared["row"]])
     shingles, rows = shared["shingle"][entries].astype(np.int64), shared["row"][entries]
@@ -115,6 +119,8 @@ def _weigh(home: pa.Table, documents: int, min_share: float) -> pa.Table:
             "doc_id": totals["shingle"][qualifies].astype(np.int64),
             "shingles": list_array(shingles[order], offsets),
             "weights": list_array(weights[entries[order]], offsets),
-            "private": private[qualifies],
+            "private": private_count[qualifies] * idf(1),
+            "counts": list_array(shared["count"][entries[order]].astype(np.int32), offsets),
+            "private_count": private_count[qualifies],
         }
     )

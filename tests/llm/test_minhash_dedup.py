@@ -30,7 +30,8 @@ def brute_force(texts, threshold=0.8):
 
     roots = {text: doc_id for doc_id, text in sorted(normalised.items(), reverse=True)}
     for one, other in {pair for sharing in holders.values() for pair in combinations(sharing, 2)}:
-        if weight(counts[one] & counts[other]) >= threshold * weight(counts[one] | counts[other]):
+        both, either = counts[one] & counts[other], counts[one] | counts[other]
+        if weight(both) >= threshold * weight(either) or both.total() >= threshold * either.total():
             joined = {roots[one], roots[other]}
             roots = {text: min(joined) if root in joined else root for text, root in roots.items()}
     return [(doc_id, roots[text], doc_id == roots[text]) for doc_id, text in normalised.items()]
@@ -72,11 +73,30 @@ def test_links_that_avoid_the_hubs_are_found_in_small_tiles(spark, as_if_large):
         family.append(edited(draw.choice(family), number, draw.choice([1, 2, 3])))
     draw.shuffle(family)
     texts = {number: " ".join(words) for number, words in enumerate(family)}
+    assert sum(kept for _, _, kept in brute_force(texts)) == 1
+
+    # With more edits, a family falls into many classes.
+    looser = [made_up_words("looser", 150)]
+    for number in range(90):
+        looser.append(edited(draw.choice(looser), 100 + number, draw.choice([2, 3, 4])))
+    draw.shuffle(looser)
+    texts |= {number: " ".join(words) for number, words in enumerate(looser, len(family))}
     expected = brute_force(texts)
     assert 5 < sum(kept for _, _, kept in expected) < 80
     assert_same_rows(find_near_copies(frame(spark, texts.items()), MinHashOptions(tile_shingles=3_000)), expected)
 
 
+@pytest.mark.parametrize("copies", [20, 400])
+def test_near_copies_are_found_however_many_there_are(spark, copies):
+    # Two edits leave at least 136 of 146 shingles, a plain similarity of 0.87 with the original.
+    base = made_up_words("base", 150)
+    group = [" ".join(words) for words in (base, *(edited(base, number, 2) for number in range(copies)))]
+    texts = dict(enumerate(group + [prose(("apart", number), 150) for number in range(20)]))
+    classes = {doc_id: 0 if doc_id < len(group) else doc_id for doc_id in texts}
+    expected = [(doc_id, class_id, doc_id == class_id) for doc_id, class_id in classes.items()]
+    assert_same_rows(find_near_copies(frame(spark, texts.items())), expected)
+
+
 def test_one_document_of_each_class_stays_with_its_columns(spark):
     text = prose("text", 100)
     docs = with_clashing_columns(frame(spark, [(2, text), (1, text + " more"), (1, text + " more"), (3, "other")]))
